@@ -30,7 +30,8 @@ typed AS (
          THEN TRY_CAST(trim(response_time) AS INTEGER) END AS response_time,
     CASE WHEN regexp_full_match(trim(rating), '[+-]?[0-9]+')
          THEN TRY_CAST(trim(rating) AS INTEGER) END AS rating,
-    date_text, source_file, line_no, received_at
+    date_text, source_file, line_no, received_at,
+    complaint_parts.response_time AS response_time_text, complaint_parts.rating AS rating_text
   FROM complaint_parts
 ),
 customer_parts AS (

@@ -31,8 +31,14 @@ def duckdb_result(folder: str, sql: str) -> list[dict]:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if not hasattr(v, "__len__") or isinstance(v, str):
+        try:
+            if pd.isna(v):
+                return None
+        except (TypeError, ValueError):
+            pass
     if isinstance(v, float):
         if math.isnan(v):
             return None
