@@ -137,4 +137,54 @@ modes AS (
   SELECT product, mode, avg_rating,
     CAST(row_number() OVER (PARTITION BY lower(product) ORDER BY avg_rating DESC, mode, product) AS INTEGER) AS priority
   FROM mr
+),
+req AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY session_id ORDER BY requested_at, request_id) AS seq,
+    CASE WHEN regexp_full_match(menu_option, '[+-]?[0-9]+') THEN TRY_CAST(menu_option AS INTEGER) END AS option,
+    CASE WHEN regexp_full_match(rate_text, '[+-]?[0-9]+') THEN TRY_CAST(rate_text AS INTEGER) END AS rate_num
+  FROM report_requests
+),
+req_steps AS (
+  SELECT *, CASE WHEN option = 5 THEN rate_num END AS new_rate,
+    NOT coalesce(option IN (1, 2, 3, 4) OR (option = 5 AND rate_num IS NOT NULL), false) AS ends
+  FROM req
+),
+req_state AS (
+  SELECT *,
+    min(CASE WHEN ends THEN seq END) OVER (PARTITION BY session_id) AS first_end,
+    coalesce(last_value(new_rate IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 10) AS rate_in_effect
+  FROM req_steps
+),
+replay AS (
+  SELECT request_id, session_id, CAST(seq AS INTEGER) AS seq, option, status,
+    CAST(CASE WHEN status = 'served' AND option = 1 THEN rate_in_effect
+              WHEN status = 'rate_changed' THEN new_rate END AS INTEGER) AS rate_pct,
+    product_text, month_text
+  FROM (
+    SELECT *, CASE WHEN seq > first_end THEN 'after_exit' WHEN ends THEN 'ended'
+                   WHEN option IN (1, 2, 3) THEN 'served' WHEN option = 4 THEN 'folders_changed'
+                   ELSE 'rate_changed' END AS status
+    FROM req_state
+  )
+),
+served_parts AS (
+  SELECT request_id, option, rate_pct, lower(trim(product_text)) AS product_arg,
+    string_split(trim(month_text), '/') AS parts
+  FROM replay WHERE status = 'served'
+),
+served_args AS (
+  SELECT request_id, option, rate_pct, product_arg,
+    CASE WHEN len(parts) >= 2 AND m_num BETWEEN 1 AND 12 AND y_num IS NOT NULL AND (y_len <= 2 OR y_len = 4)
+              AND (CASE WHEN y_len <= 2 THEN y_num + CASE WHEN y_num < 70 THEN 2000 ELSE 1900 END ELSE y_num END) >= 1
+         THEN make_date(CASE WHEN y_len <= 2 THEN y_num + CASE WHEN y_num < 70 THEN 2000 ELSE 1900 END ELSE y_num END, m_num, 1)
+    END AS month_arg
+  FROM (
+    SELECT *,
+      CASE WHEN regexp_full_match(trim(parts[1]), '[+-]?[0-9]+') THEN TRY_CAST(trim(parts[1]) AS INTEGER) END AS m_num,
+      CASE WHEN regexp_full_match(trim(parts[2]), '[+-]?[0-9]+') THEN TRY_CAST(trim(parts[2]) AS INTEGER) END AS y_num,
+      length(regexp_extract(trim(parts[2]), '^[+-]?([0-9]+)$', 1)) AS y_len
+    FROM served_parts
+  )
 )
