@@ -1,0 +1,67 @@
+"""Per-group state functions for the streaming jobs.
+
+They run in Python workers on pandas batches of one group's rows.  The module
+depends on pandas only and is shipped to the workers by value, so the jobs
+also run where the package is not installed on the executors.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+
+
+def count_on_time(key, pdfs, state):
+    """Hold a product-month's on-time count until its due time, then emit it once.
+
+    Late rows are emitted as increments as they arrive and never held.
+    """
+    product, month = key
+    if state.hasTimedOut:
+        (held,) = state.get
+        state.remove()
+        yield pd.DataFrame({"product": [product], "month": [month], "kind": ["on_time"], "n": [held]})
+        return
+    on_time = 0
+    late = 0
+    due = None
+    for pdf in pdfs:
+        on_time += int((~pdf["is_late"]).sum())
+        late += int(pdf["is_late"].sum())
+        due = pdf["due_at"].iloc[0]
+    if late:
+        yield pd.DataFrame({"product": [product], "month": [month], "kind": ["late"], "n": [late]})
+    if on_time:
+        held = (state.get[0] if state.exists else 0) + on_time
+        state.update((held,))
+        state.setTimeoutTimestamp(int(pd.Timestamp(due).timestamp() * 1000))
+
+
+def watch_breach(key, pdfs, state):
+    """Running count per product-month; alert once on the (expected + 1)-th row.
+
+    Rows of a micro-batch are taken in receipt order; the count before the
+    batch comes from the checkpointed state.
+    """
+    product, month = key
+    count, alerted = state.get if state.exists else (0, 0)
+    frames = [pdf[["received_at", "expected"]] for pdf in pdfs]
+    batch = pd.concat(frames) if frames else pd.DataFrame(columns=["received_at", "expected"])
+    if batch.empty:
+        return
+    expected = int(batch["expected"].iloc[0])
+    times = batch["received_at"].sort_values(kind="stable").reset_index(drop=True)
+    n = len(times)
+    breach_at = None
+    if not alerted and count + n > expected:
+        breach_at = times.iloc[expected - count]
+        alerted = 1
+    state.update((count + n, alerted))
+    yield pd.DataFrame(
+        {
+            "product": [product],
+            "month": [month],
+            "expected": [expected],
+            "breach_at": [breach_at],
+            "n": [n],
+        }
+    )
