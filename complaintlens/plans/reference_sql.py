@@ -28,6 +28,11 @@ def reference_sql(name: str) -> str | None:
     body = _text(name)
     if body is None:
         return None
+    return with_common(body)
+
+
+def with_common(body: str) -> str:
+    """``body`` (more named expressions and a SELECT, or a SELECT) after the shared ones."""
     common = _text("common").strip().rstrip(",")
     body = body.strip()
     joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
