@@ -14,6 +14,7 @@ from complaintlens.functions.dates import (
     month_index,
     parse_month_argument,
     unix_day,
+    with_month,
 )
 from complaintlens.functions.formatting import two_decimals_text
 
@@ -29,5 +30,6 @@ __all__ = [
     "month_index",
     "parse_month_argument",
     "unix_day",
+    "with_month",
     "two_decimals_text",
 ]

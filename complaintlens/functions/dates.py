@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from complaintlens.functions.text import whole_number
 
 _MICROS_PER_DAY = 86_400_000_000
+_WHOLE = r"^[+-]?[0-9]+$"
 
 
 def _year(token: Column) -> Column:
@@ -39,6 +40,39 @@ def _month_from_tokens(parts: Column, min_tokens: int, month_at: int, year_at: i
     return F.when(ok, F.make_date(year, month, F.lit(1)))
 
 
+def with_month(
+    df,
+    text_col: str,
+    out: str,
+    min_tokens: int,
+    month_at: int,
+    year_at: int,
+):
+    """Add column ``out``: the month parsed from ``text_col`` split on ``/``.
+
+    Same rule as :func:`month_from_date_text`, computed in stages (tokens,
+    numbers, year, month) so that each token is trimmed, matched and cast
+    once per row and the projections stay small enough for whole-stage code
+    generation.
+    """
+    tmp = [f"__{out}_{k}" for k in ("parts", "mt", "yt", "m", "y", "yl", "year")]
+    parts, mt, yt, m, y, yl, year = (F.col(t) for t in tmp)
+    staged = (
+        df.withColumn(tmp[0], F.split(F.col(text_col), "/"))
+        .withColumn(tmp[1], F.trim(F.get(parts, month_at)))
+        .withColumn(tmp[2], F.trim(F.get(parts, year_at)))
+        .withColumn(tmp[3], F.when(mt.rlike(_WHOLE), mt.try_cast("int")))
+        .withColumn(tmp[4], F.when(yt.rlike(_WHOLE), yt.try_cast("int")))
+        .withColumn(tmp[5], F.length(F.regexp_replace(yt, "^[+-]", "")))
+        .withColumn(
+            tmp[6],
+            F.when(yl <= 2, y + F.when(y < 70, F.lit(2000)).otherwise(F.lit(1900))).when(yl == 4, y),
+        )
+    )
+    ok = (F.size(parts) >= min_tokens) & m.between(1, 12) & (year >= 1)
+    return staged.withColumn(out, F.when(ok, F.make_date(year, m, F.lit(1)))).drop(*tmp)
+
+
 def month_from_date_text(c: str | Column = "date_text") -> Column:
     """First day of the month of an ``M/d/yy`` date; the day is ignored.
 

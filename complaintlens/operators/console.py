@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from complaintlens.functions import month_from_month_text, strict_whole_number
+from complaintlens.functions import strict_whole_number, with_month
 
 DEFAULT_RATE_PCT = 10
 
@@ -78,10 +78,13 @@ def served(replay: DataFrame, option: int) -> DataFrame:
     ``product_arg`` is the trimmed, lower-cased product; ``month_arg`` the
     trimmed ``M/yy`` month (NULL if unreadable).
     """
-    return replay.where((F.col("status") == SERVED) & (F.col("option") == option)).select(
+    chosen = replay.where((F.col("status") == SERVED) & (F.col("option") == option)).withColumn(
+        "__month_text", F.trim("month_text")
+    )
+    return with_month(chosen, "__month_text", "month_arg", 2, 0, 1).select(
         "request_id",
         "option",
         "rate_pct",
         F.lower(F.trim("product_text")).alias("product_arg"),
-        month_from_month_text(F.trim("month_text")).alias("month_arg"),
+        "month_arg",
     )

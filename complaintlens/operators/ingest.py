@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.functions import (
+    with_month,
     is_present,
-    month_from_date_text,
-    month_from_month_text,
     present_text,
     product_key,
     whole_number,
@@ -49,9 +48,9 @@ def typed_complaints(raw: DataFrame) -> DataFrame:
     a valid ``M/d/yy``); texts are exact or NULL; numbers are whole numbers or
     NULL.  Projection only: no shuffle.
     """
-    return raw.select(
+    return with_month(raw, "date_text", "month", 3, 0, 2).select(
         present_text("complaint_id").alias("complaint_id"),
-        month_from_date_text("date_text").alias("month"),
+        "month",
         present_text("mode").alias("mode"),
         present_text("product").alias("product"),
         present_text("feature").alias("feature"),
@@ -84,14 +83,14 @@ def mode_complaints(typed: DataFrame) -> DataFrame:
     return typed.where(usable_for("mode"))
 
 
-def _field_failure(field: str) -> Column:
+def _field_failure(field: str, month_col: str) -> Column:
     """Reason a raw field fails, NULL when it is usable."""
     raw_name = "date_text" if field == "month" else field
     raw = F.col(raw_name)
     missing = F.lit(f"{field}_missing")
     invalid = F.lit(f"{field}_invalid")
     if field == "month":
-        parsed = month_from_date_text(raw)
+        parsed = F.col(month_col)
     elif field in ("response_time", "rating"):
         parsed = whole_number(raw)
     else:
@@ -99,10 +98,18 @@ def _field_failure(field: str) -> Column:
     return F.when(~is_present(raw), missing).when(parsed.isNull(), invalid)
 
 
-def reject_reason(report: str) -> Column:
-    """First failing field among those ``report`` needs, over raw complaint rows."""
+def reject_reason(report: str, month_col: str = "month") -> Column:
+    """First failing field among those ``report`` needs, over raw complaint rows.
+
+    ``month_col`` holds the parsed month (see :func:`with_parsed_month`).
+    """
     needs = REPORT_NEEDS[report]
-    return F.coalesce(*[_field_failure(f) for f in FIELD_ORDER if f in needs])
+    return F.coalesce(*[_field_failure(f, month_col) for f in FIELD_ORDER if f in needs])
+
+
+def with_parsed_month(raw: DataFrame, out: str = "month") -> DataFrame:
+    """Raw complaint rows with the parsed complaint month added as ``out``."""
+    return with_month(raw, "date_text", out, 3, 0, 2)
 
 
 def complaint_rejects(raw: DataFrame) -> DataFrame:
@@ -118,7 +125,8 @@ def complaint_rejects(raw: DataFrame) -> DataFrame:
         ]
     )
     return (
-        raw.select("source_file", "line_no", "received_at", F.explode(failures).alias("f"))
+        with_parsed_month(raw)
+        .select("source_file", "line_no", "received_at", F.explode(failures).alias("f"))
         .where(F.col("f.reason").isNotNull())
         .select("source_file", "line_no", "received_at", "f.report", "f.reason")
     )
@@ -137,7 +145,8 @@ def _lookup_reason(checks: list[tuple[str, Column, Column | None]]) -> Column:
 
 def active_customer_rows(raw: DataFrame) -> DataFrame:
     """Raw customer rows with parsed ``month``, ``count`` and a ``reason`` (NULL if usable)."""
-    month = month_from_month_text("month_text")
+    raw = with_month(raw, "month_text", "__month", 2, 0, 1)
+    month = F.col("__month")
     count = whole_number("active_customers")
     reason = _lookup_reason(
         [

@@ -11,15 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from complaintlens.functions import (
-    month_from_date_text,
-    present_text,
-    unix_day,
-)
+from complaintlens.functions import present_text, unix_day
 from complaintlens.operators.ingest import (
     active_customer_rows,
     reject_reason,
     service_cost_rows,
+    with_parsed_month,
 )
 from complaintlens.sources.tables import COMPLAINT_FIELDS, RAW_COMPLAINTS
 
@@ -77,7 +74,9 @@ def source_file_quality(raw: DataFrame) -> DataFrame:
         reject_reason(report).isNotNull().alias(f"{report}_reject")
         for report in ("stability", "feature", "mode")
     ]
-    distinct = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n")).select("*", *flags)
+    distinct = with_parsed_month(
+        raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    ).select("*", *flags)
     return distinct.groupBy("source_file").agg(
         F.sum("n").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -151,14 +150,14 @@ def product_name_variants(raw: DataFrame) -> DataFrame:
 
 def late_arrivals(raw: DataFrame, min_days: int = 30) -> DataFrame:
     """Rows received ``min_days`` or more days after their complaint month ended."""
-    month = month_from_date_text("date_text")
     next_month_day = F.unix_date(F.add_months(F.col("month"), 1))
     return (
-        raw.select(
+        with_parsed_month(raw)
+        .select(
             "source_file",
             "line_no",
             present_text("product").alias("product"),
-            month.alias("month"),
+            "month",
             "received_at",
         )
         .where(F.col("month").isNotNull())

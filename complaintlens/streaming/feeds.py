@@ -20,8 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from complaintlens.functions import month_from_date_text, present_text, unix_day
-from complaintlens.operators.ingest import reject_reason
+from complaintlens.functions import present_text, unix_day
+from complaintlens.operators.ingest import reject_reason, with_parsed_month
 from complaintlens.sources.tables import RAW_COMPLAINTS
 from pyspark import cloudpickle
 
@@ -64,7 +64,7 @@ def daily_intake_stream(spark: SparkSession, feed: DataFrame, sink: str, checkpo
 
     An update-mode aggregation keyed by day; the state is one row per day.
     """
-    agg = feed.groupBy(F.window("received_at", "1 day").alias("w")).agg(
+    agg = with_parsed_month(feed).groupBy(F.window("received_at", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.collect_set("source_file").alias("file_set"),
         F.count(F.when(reject_reason("stability").isNotNull(), 1)).alias("stability_rejects"),
@@ -166,9 +166,9 @@ def complaint_counts_stream(
     by reading the unemitted remainder at the end of the feed.
     """
     rows = (
-        feed.select(
+        with_parsed_month(feed).select(
             present_text("product").alias("product"),
-            month_from_date_text("date_text").alias("month"),
+            "month",
             "received_at",
         )
         .where(F.col("product").isNotNull() & F.col("month").isNotNull())
@@ -220,9 +220,9 @@ def standard_breaches_stream(
     alert and adds the counts.
     """
     rows = (
-        feed.select(
+        with_parsed_month(feed).select(
             present_text("product").alias("product"),
-            month_from_date_text("date_text").alias("month"),
+            "month",
             "received_at",
         )
         .where(F.col("product").isNotNull() & F.col("month").isNotNull())
