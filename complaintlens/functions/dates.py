@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 from complaintlens.functions.text import whole_number
 
 _MICROS_PER_DAY = 86_400_000_000
-_WHOLE = r"^[+-]?[0-9]+$"
+
+
+def _digit_count(trimmed: Column) -> Column:
+    """Digits in a signed whole-number token (its length without the sign)."""
+    signed = F.substring(trimmed, 1, 1).isin("+", "-")
+    return F.length(trimmed) - F.when(signed, 1).otherwise(0)
 
 
 def _year(token: Column) -> Column:
     """Year from a token under the century rule, NULL when invalid."""
     trimmed = F.trim(token)
-    digits = F.regexp_extract(trimmed, r"^[+-]?([0-9]+)$", 1)
     value = whole_number(token)
-    n = F.length(digits)
+    n = _digit_count(trimmed)
     return (
         F.when(value.isNull(), None)
         .when(n <= 2, F.when(value < 70, value + 2000).otherwise(value + 1900))
@@ -61,16 +65,21 @@ def with_month(
         df.withColumn(tmp[0], F.split(F.col(text_col), "/"))
         .withColumn(tmp[1], F.trim(F.get(parts, month_at)))
         .withColumn(tmp[2], F.trim(F.get(parts, year_at)))
-        .withColumn(tmp[3], F.when(mt.rlike(_WHOLE), mt.try_cast("int")))
-        .withColumn(tmp[4], F.when(yt.rlike(_WHOLE), yt.try_cast("int")))
-        .withColumn(tmp[5], F.length(F.regexp_replace(yt, "^[+-]", "")))
+        .withColumn(tmp[3], whole_number(mt))
+        .withColumn(tmp[4], whole_number(yt))
+        .withColumn(tmp[5], _digit_count(yt))
         .withColumn(
             tmp[6],
             F.when(yl <= 2, y + F.when(y < 70, F.lit(2000)).otherwise(F.lit(1900))).when(yl == 4, y),
         )
     )
     ok = (F.size(parts) >= min_tokens) & m.between(1, 12) & (year >= 1)
-    return staged.withColumn(out, F.when(ok, F.make_date(year, m, F.lit(1)))).drop(*tmp)
+    month = F.when(ok, F.make_date(year, m, F.lit(1)))
+    # The month leaves the stages through a one-row generator.  Filters on it
+    # (every report filters on a valid month) then stay above the stages:
+    # pushed below them, the optimizer would inline every stage into the
+    # filter condition, repeating each token parse many times per row.
+    return staged.select("*", F.explode(F.array(month)).alias(out)).drop(*tmp)
 
 
 def month_from_date_text(c: str | Column = "date_text") -> Column:

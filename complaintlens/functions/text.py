@@ -10,8 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign followed by decimal digits, nothing else.
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+
+
+def _sign_and_digits(t: Column) -> Column:
+    """Cheap guard for ``try_cast``: first char a digit or sign, last char a digit.
+
+    ``try_cast`` to int already rejects everything but an optional sign and
+    ASCII digits once it has stripped surrounding white space; this guard
+    rejects that white space (and any other leading or trailing character),
+    so together they accept exactly a sign and digits, without a regular
+    expression per row.
+    """
+    first = F.substring(t, 1, 1)
+    last = F.substring(t, -1, 1)
+    return (first.between("0", "9") | first.isin("+", "-")) & last.between("0", "9")
 
 
 def _col(c: str | Column) -> Column:
@@ -37,13 +49,13 @@ def whole_number(c: str | Column) -> Column:
     32-bit range - gives NULL.
     """
     trimmed = F.trim(_col(c))
-    return F.when(trimmed.rlike(_WHOLE_NUMBER), trimmed.try_cast("int"))
+    return F.when(_sign_and_digits(trimmed), trimmed.try_cast("int"))
 
 
 def strict_whole_number(c: str | Column) -> Column:
     """Like :func:`whole_number` but without trimming: ``' 2'`` is not a number."""
     c = _col(c)
-    return F.when(c.rlike(_WHOLE_NUMBER), c.try_cast("int"))
+    return F.when(_sign_and_digits(c), c.try_cast("int"))
 
 
 def product_key(c: str | Column = "product") -> Column:
