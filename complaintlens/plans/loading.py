@@ -106,21 +106,28 @@ def load_inputs(spark: SparkSession, folder: str, store: str | None = None) -> D
     customers = ingest_active_customers(spark, folder, f"{base}/active_customers")
     costs = ingest_service_costs(spark, folder, f"{base}/service_costs")
 
-    def summary(name: str, raw: DataFrame, stored: DataFrame, rejected: DataFrame | None) -> DataFrame:
-        read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        kept = stored.agg(F.count(F.lit(1)).alias("rows_stored"))
-        if rejected is None:
-            bad = spark.range(1).select(F.lit(0).cast("bigint").alias("rows_rejected"))
-        else:
-            bad = rejected.agg(F.count(F.lit(1)).alias("rows_rejected"))
-        return read.crossJoin(kept).crossJoin(bad).select(F.lit(name).alias("table_name"), "*")
-
     customer_rejects = spark.read.parquet(f"{base}/active_customers/rejects")
     cost_rejects = spark.read.parquet(f"{base}/service_costs/rejects")
-    return (
-        summary("complaint_records", tables.complaint_records(spark, folder), complaints, None)
-        .unionByName(summary("active_customer_counts", tables.active_customer_counts(spark, folder), customers, customer_rejects))
-        .unionByName(summary("service_cost_rates", tables.service_cost_rates(spark, folder), costs, cost_rejects))
+    parts = [
+        ("complaint_records", tables.complaint_records(spark, folder), "rows_read"),
+        ("complaint_records", complaints, "rows_stored"),
+        ("active_customer_counts", tables.active_customer_counts(spark, folder), "rows_read"),
+        ("active_customer_counts", customers, "rows_stored"),
+        ("active_customer_counts", customer_rejects, "rows_rejected"),
+        ("service_cost_rates", tables.service_cost_rates(spark, folder), "rows_read"),
+        ("service_cost_rates", costs, "rows_stored"),
+        ("service_cost_rates", cost_rejects, "rows_rejected"),
+    ]
+    # One tagged row per input row, summed per table in a single aggregate.
+    tagged = None
+    for name, df, measure in parts:
+        rows = df.select(
+            F.lit(name).alias("table_name"),
+            *[F.lit(1 if m == measure else 0).alias(m) for m in ("rows_read", "rows_stored", "rows_rejected")],
+        )
+        tagged = rows if tagged is None else tagged.unionByName(rows)
+    return tagged.groupBy("table_name").agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in ("rows_read", "rows_stored", "rows_rejected")]
     )
 
 

@@ -29,6 +29,12 @@ def build_session(app_name: str = "complaintlens", master: str | None = None) ->
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streaming state (seen rows, per-month counts) grows with the feed:
+        # keep it in RocksDB on local disk, checkpointed to the shared folder.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 
