@@ -72,10 +72,83 @@ def with_unit_cost(features: DataFrame, costs: DataFrame, default_cost: int = 10
     )
 
 
+def service_cost(avg_response_time: Column, unit_cost: Column) -> Column:
+    """Cost of servicing a feature: mean response time x cost per unit of it."""
+    return avg_response_time * unit_cost
+
+
+def rating_per_cost(avg_rating: Column, avg_cost: Column) -> Column:
+    """Ratio of the averages; NULL when the cost is 0."""
+    return F.when(avg_cost != 0, avg_rating / avg_cost)
+
+
 def _pct(num: Column, den: Column) -> Column:
     return F.round(F.when(den != 0, num / den * 100), 6)
 
 
+def rating_shortfall_pct(rating: Column, mean: Column) -> Column:
+    """``(mean - rating) / mean x 100``, 6 decimals; positive is worse, NULL on a zero mean."""
+    return _pct(mean - rating, mean)
+
+
+def cost_excess_pct(cost: Column, mean: Column) -> Column:
+    """``(cost - mean) / mean x 100``, 6 decimals; positive is worse, NULL on a zero mean."""
+    return _pct(cost - mean, mean)
+
+
+def _group() -> Window:
+    return Window.partitionBy("product_key", "month")
+
+
+def with_product_means(features: DataFrame) -> DataFrame:
+    """``mean_rating`` and ``mean_cost``: unweighted means over a product's features in a month."""
+    w = _group()
+    return features.withColumn("mean_rating", F.avg("avg_rating").over(w)).withColumn(
+        "mean_cost", F.avg("avg_cost").over(w)
+    )
+
+
+def with_deviations(features: DataFrame) -> DataFrame:
+    """Rating shortfall and cost excess of each feature against its product's means."""
+    means = with_product_means(features)
+    return means.withColumn(
+        "rating_shortfall_pct", rating_shortfall_pct(F.col("avg_rating"), F.col("mean_rating"))
+    ).withColumn("cost_excess_pct", cost_excess_pct(F.col("avg_cost"), F.col("mean_cost")))
+
+
+def best_feature(features: DataFrame) -> DataFrame:
+    """Flag ``is_best``: the highest rating per cost above 0 in each (product_key, month).
+
+    A feature with zero cost and a positive rating scores infinitely high; ties
+    go to the smallest feature name by byte order.  Spark evaluates the
+    ``row_number`` over each small group after one shuffle on its key.
+    """
+    score = F.when((F.col("avg_cost") == 0) & (F.col("avg_rating") > 0), F.lit(float("inf"))).otherwise(
+        F.col("rating_per_cost")
+    )
+    order = _group().orderBy(F.col("_score").desc_nulls_last(), F.col("feature").asc())
+    return (
+        features.withColumn("_score", score)
+        .withColumn("is_best", (F.row_number().over(order) == 1) & F.coalesce(F.col("_score") > 0, F.lit(False)))
+        .drop("_score")
+    )
+
+
+def hot_spots(report: DataFrame) -> DataFrame:
+    """Features rated below (``low_rating``) or costing above (``high_cost``) the means.
+
+    Both tests are strict; a NULL deviation is neither.  The best feature can
+    be a hot spot too.
+    """
+    low = F.coalesce(F.col("rating_shortfall_pct") > 0, F.lit(False))
+    high = F.coalesce(F.col("cost_excess_pct") > 0, F.lit(False))
+    return (
+        report.withColumn("low_rating", low)
+        .withColumn("high_cost", high)
+        .where(F.col("low_rating") | F.col("high_cost"))
+    )
+
+
 def feature_report(
     typed: DataFrame,
     costs: DataFrame,
@@ -90,45 +163,37 @@ def feature_report(
     """
     rows = for_month(for_product_key(feature_complaints(typed), product), month)
     joined = with_unit_cost(feature_averages(rows), costs, default_cost)
-    avg_cost = F.col("avg_response_time") * F.col("unit_cost")
-    w = Window.partitionBy("product_key", "month")
-    score = F.when((F.col("avg_cost") == 0) & (F.col("avg_rating") > 0), F.lit(float("inf"))).otherwise(
-        F.col("rating_per_cost")
-    )
-    best_order = w.orderBy(F.col("score").desc_nulls_last(), F.col("feature").asc())
-    return (
-        joined.withColumn("avg_cost", avg_cost)
-        .withColumn("rating_per_cost", F.when(F.col("avg_cost") != 0, F.col("avg_rating") / F.col("avg_cost")))
-        .withColumn("mean_rating", F.avg("avg_rating").over(w))
-        .withColumn("mean_cost", F.avg("avg_cost").over(w))
-        .withColumn("rating_shortfall_pct", _pct(F.col("mean_rating") - F.col("avg_rating"), F.col("mean_rating")))
-        .withColumn("cost_excess_pct", _pct(F.col("avg_cost") - F.col("mean_cost"), F.col("mean_cost")))
-        .withColumn("score", score)
-        .withColumn("is_best", (F.row_number().over(best_order) == 1) & F.coalesce(F.col("score") > 0, F.lit(False)))
-        .select(*REPORT_COLUMNS)
+    costed = joined.withColumn("avg_cost", service_cost(F.col("avg_response_time"), F.col("unit_cost"))).withColumn(
+        "rating_per_cost", rating_per_cost(F.col("avg_rating"), F.col("avg_cost"))
     )
+    return best_feature(with_deviations(costed)).select(*REPORT_COLUMNS)
+
+
+def selection_size(typed: DataFrame, product: str, month: str | _dt.date | None = None) -> DataFrame:
+    """Complaints the feature report would use for a product (and month).
+
+    Tells an unknown product or month (0) from a real, possibly empty-looking,
+    result.
+    """
+    rows = for_month(for_product_key(feature_complaints(typed), product), month)
+    return rows.agg(F.count(F.lit(1)).alias("matching"))
 
 
 def hot_spot_findings(report: DataFrame) -> DataFrame:
     """A sentence per feature rated below or costing above its product's monthly mean."""
-    low = F.coalesce(F.col("rating_shortfall_pct") > 0, F.lit(False))
-    high = F.coalesce(F.col("cost_excess_pct") > 0, F.lit(False))
     finding = F.concat_ws(
         ", ",
         F.when(
-            low,
+            F.col("low_rating"),
             F.concat(F.col("feature"), F.lit(" is rated "), two_decimals_text("rating_shortfall_pct"), F.lit("% less than average")),
         ),
         F.when(
-            high,
+            F.col("high_cost"),
             F.concat(F.col("feature"), F.lit(" costs "), two_decimals_text("cost_excess_pct"), F.lit("% more than average")),
         ),
     )
-    return (
-        report.withColumn("low_rating", low)
-        .withColumn("high_cost", high)
-        .where(F.col("low_rating") | F.col("high_cost"))
-        .select("product_key", "month", "feature", "low_rating", "high_cost", finding.alias("finding"))
+    return hot_spots(report).select(
+        "product_key", "month", "feature", "low_rating", "high_cost", finding.alias("finding")
     )
 
 

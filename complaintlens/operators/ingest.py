@@ -70,6 +70,29 @@ def usable_for(report: str) -> Column:
     return cond
 
 
+def dated_rows(typed: DataFrame) -> DataFrame:
+    """Rows with a valid complaint month (the channel report does not need one)."""
+    return typed.where(F.col("month").isNotNull())
+
+
+def split_rejects(typed: DataFrame, required: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Split typed rows into those with every ``required`` field and the rest.
+
+    The rest carry ``reason``: ``<field>_missing_or_invalid`` for the first
+    required field that is NULL.  Nothing stops at a bad row.
+    """
+    ok = F.lit(True)
+    for field in required:
+        ok = ok & F.col(field).isNotNull()
+    reason = F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f"{f}_missing_or_invalid")) for f in required])
+    return typed.where(ok), typed.where(~ok).withColumn("reason", reason)
+
+
+def one_per_key(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """One row per key holding the largest ``value``: repeated rows never add up."""
+    return df.groupBy(*keys).agg(F.max(value).alias(value))
+
+
 def stability_complaints(typed: DataFrame) -> DataFrame:
     return typed.where(usable_for("stability"))
 
@@ -172,11 +195,8 @@ def active_customers_lookup(raw: DataFrame) -> DataFrame:
     x months), so joins against it are broadcast by adaptive execution once its
     real size is known.
     """
-    return (
-        active_customer_rows(raw)
-        .where(F.col("reason").isNull())
-        .groupBy("product", "month")
-        .agg(F.max("active_customers").alias("active_customers"))
+    return one_per_key(
+        active_customer_rows(raw).where(F.col("reason").isNull()), ["product", "month"], "active_customers"
     )
 
 
@@ -214,11 +234,8 @@ def service_cost_rows(raw: DataFrame) -> DataFrame:
 
 def service_costs_lookup(raw: DataFrame) -> DataFrame:
     """One row per (lower-cased product, exact feature): the largest usable cost."""
-    return (
-        service_cost_rows(raw)
-        .where(F.col("reason").isNull())
-        .groupBy("product_key", "feature")
-        .agg(F.max("unit_cost").alias("unit_cost"))
+    return one_per_key(
+        service_cost_rows(raw).where(F.col("reason").isNull()), ["product_key", "feature"], "unit_cost"
     )
 
 

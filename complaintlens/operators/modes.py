@@ -40,10 +40,19 @@ def mode_report(typed: DataFrame, product: str | None = None) -> DataFrame:
     of the full report.  The filter is on the ranking's partition key, so
     Catalyst pushes it below the window.
     """
-    ranked = rank_modes(mode_ratings(typed)).select(*REPORT_COLUMNS)
-    if product is not None:
-        ranked = ranked.where(F.lower("product") == F.lower(F.lit(product.strip(" "))))
-    return ranked
+    return for_product(rank_modes(mode_ratings(typed)).select(*REPORT_COLUMNS), product)
+
+
+def for_product(df: DataFrame, product: str | None) -> DataFrame:
+    """Rows whose product, lower-cased, equals the trimmed, lower-cased argument."""
+    if product is None:
+        return df
+    return df.where(F.lower("product") == F.lower(F.lit(product.strip(" "))))
+
+
+def selection_size(typed: DataFrame, product: str) -> DataFrame:
+    """Complaints the channel report would use for a product; 0 means unknown."""
+    return for_product(mode_complaints(typed), product).agg(F.count(F.lit(1)).alias("matching"))
 
 
 def mode_share(typed: DataFrame) -> DataFrame:

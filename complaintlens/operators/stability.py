@@ -52,12 +52,20 @@ def complaint_counts(typed: DataFrame) -> DataFrame:
 
 
 def complaint_baseline(typed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Full outer join of complaint counts and customer counts on (product, month).
+    """Complaint counts against customer counts per (product, month).
+
+    The rate does not enter yet, so one grid serves any rate.
+    """
+    return actual_vs_expected(complaint_counts(typed), customers)
+
+
+def actual_vs_expected(counts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Full outer join of complaint counts and customer counts on exact (product, month).
 
     ``actual`` is 0 without complaints; ``active_customers`` is NULL without a
-    customer row.  The rate does not enter yet, so one grid serves any rate.
+    customer row.  Both sides are already one row per key, so the join never
+    multiplies rows.
     """
-    counts = complaint_counts(typed)
     return counts.join(customers, ["product", "month"], "full").select(
         "product",
         "month",

@@ -83,3 +83,66 @@ def read_tab_separated(spark: SparkSession, path: str, schema: StructType) -> Da
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+# -- the three inputs as CSV files ---------------------------------------------
+
+_INPUT_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "enforceSchema": "true",
+}
+
+
+def _read_by_position(spark: SparkSession, path: str, names: list[str], escape: str = '"') -> DataFrame:
+    """All-text columns named by position; the header line is skipped, never trusted.
+
+    Permissive mode keeps short rows (missing fields NULL) and long rows
+    (extra fields ignored).
+    """
+    from pyspark.sql.types import StringType, StructField
+
+    schema = StructType([StructField(n, StringType()) for n in names])
+    return spark.read.schema(schema).options(**_INPUT_CSV_OPTIONS).option("escape", escape).csv(path)
+
+
+def read_complaints(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
+    """Complaint CSV files (Id, Date, Mode, Product, Feature, ResponseTime, Rating).
+
+    Returns the raw complaint table: the seven text fields, the file each row
+    came from as ``source_file``, and the file's modification time as
+    ``received_at``.  CSV files carry no line numbers, so ``line_no`` is NULL
+    (use the upload-line parser when line numbers matter).
+    """
+    from pyspark.sql import functions as F
+
+    from complaintlens.sources.tables import COMPLAINT_FIELDS
+
+    rows = _read_by_position(spark, path, list(COMPLAINT_FIELDS), escape)
+    return rows.select(
+        *COMPLAINT_FIELDS,
+        F.col("_metadata.file_name").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+
+
+def read_active_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Customer-count CSV files (Product, ActiveCustomer, Month) as raw text columns."""
+    return _read_by_position(spark, path, ["product", "active_customers", "month_text"])
+
+
+def read_service_costs(spark: SparkSession, path: str) -> DataFrame:
+    """Service-cost CSV files (Product, Feature, Cost) as raw text columns."""
+    return _read_by_position(spark, path, ["product", "feature", "unit_cost"])
+
+
+def write_mode_ratings(ratings: DataFrame, path: str) -> str:
+    """``product_mode``, a tab and the mean rating per line, for all products."""
+    return write_tab_separated(ratings.select("product_mode", "avg_rating"), path, overwrite=True)
