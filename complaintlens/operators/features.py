@@ -265,3 +265,20 @@ def costliest_features(typed: DataFrame, costs: DataFrame, top: int = 3, default
     )
     w = Window.partitionBy("product_key").orderBy(F.col("total_cost").desc(), F.col("feature").asc())
     return totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+
+
+def feature_cost_trend(report: DataFrame) -> DataFrame:
+    """Service cost per complaint of each feature against the calendar month before.
+
+    ``avg_cost`` (mean response time x unit cost) is the cost of servicing one
+    complaint about the feature; ``change_pct`` compares it with the same
+    feature's cost in the month just before, NULL without that month or with
+    a zero cost then.
+    """
+    w = Window.partitionBy("product_key", "feature").orderBy(month_index("month")).rangeBetween(-1, -1)
+    prev = F.col("prev_avg_cost")
+    return (
+        report.select("product_key", "month", "feature", "avg_cost")
+        .withColumn("prev_avg_cost", F.max("avg_cost").over(w))
+        .withColumn("change_pct", F.when(prev != 0, (F.col("avg_cost") - prev) / prev * 100))
+    )

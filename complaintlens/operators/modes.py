@@ -107,3 +107,36 @@ def mode_ratings_lines(typed: DataFrame) -> DataFrame:
     return mode_ratings(typed).select(
         F.concat_ws("_", "product", "mode").alias("product_mode"), "avg_rating"
     )
+
+
+def channel_mix_shift(typed: DataFrame) -> DataFrame:
+    """Each channel's share of a product's monthly complaints and its move since last month.
+
+    Rows with a present product and channel and a valid month count; repeats
+    count.  ``share_change`` is in percentage points against the same channel
+    in the calendar month just before; when the channel had no complaints
+    then but the product had, the earlier share is 0; when the product had no
+    complaints that month at all, the change is NULL.
+    """
+    from complaintlens.functions import month_index
+
+    rows = typed.where(F.col("product").isNotNull() & F.col("mode").isNotNull() & F.col("month").isNotNull())
+    counts = rows.groupBy("product", "month", "mode").agg(F.count(F.lit(1)).alias("complaints"))
+    totals = counts.groupBy("product", "month").agg(F.sum("complaints").alias("month_total"))
+    shares = counts.join(totals, ["product", "month"]).withColumn(
+        "share", F.col("complaints") / F.col("month_total")
+    )
+    prev_totals = totals.select(
+        "product", F.add_months("month", 1).alias("month"), F.lit(True).alias("had_prev_month")
+    )
+    by_channel = Window.partitionBy("product", "mode").orderBy(month_index("month")).rangeBetween(-1, -1)
+    prev_share = F.coalesce(F.max("share").over(by_channel), F.lit(0.0))
+    return (
+        shares.join(prev_totals, ["product", "month"], "left")
+        .withColumn(
+            "prev_share",
+            F.when(F.col("had_prev_month"), prev_share),
+        )
+        .withColumn("share_change", (F.col("share") - F.col("prev_share")) * 100)
+        .select("product", "month", "mode", "complaints", "share", "prev_share", "share_change")
+    )

@@ -134,9 +134,20 @@ def costliest_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.costliest_features(typed_complaints(spark, folder), service_costs(spark, folder))
 
 
+def feature_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Service cost per complaint of each feature, month on month."""
+    return features.feature_cost_trend(feature_report(spark, folder))
+
+
 # -- channels ----------------------------------------------------------------
 
 
+def channel_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each channel's share of a product's monthly complaints moves."""
+    return modes.channel_mix_shift(typed_complaints(spark, folder))
+
+
+
 def mode_report(spark: SparkSession, folder: str, product: str | None = None) -> DataFrame:
     """Support channels per product ranked by mean rating."""
     return modes.mode_report(typed_complaints(spark, folder), product)

@@ -23,7 +23,7 @@ def _text(name: str) -> str | None:
         return None
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The full statement for job ``name``, or None when plain SQL cannot state it."""
     body = _text(name)
     if body is None:

@@ -6,7 +6,7 @@ import pytest
 
 from complaintlens.operators import console
 from complaintlens.plans import console as console_jobs
-from complaintlens.plans.reference_sql import reference_sql
+from complaintlens.plans.result_sql import result_sql
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
 
 JOBS = [
@@ -23,11 +23,12 @@ JOBS = [
 def test_job_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     df = getattr(console_jobs, name)(spark, folder)
-    expected = duckdb_result(folder, reference_sql(name))
+    expected = duckdb_result(folder, result_sql(name))
     assert_same_rows(spark_rows(df), expected, df.columns)
 
 
 def test_replay_walks_each_session(spark):
+    # Made-up console requests for the test, one session per situation.
     t = dt.datetime(2020, 1, 1)
     rows = [
         (1, 1, t, "1", None, None, None),

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from complaintlens.plans import loading, quality
-from complaintlens.plans.reference_sql import reference_sql
+from complaintlens.plans.result_sql import result_sql
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
 
 JOBS = {
@@ -29,7 +29,7 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, odd_dir, name):
     df = JOBS[name](spark, odd_dir)
-    expected = duckdb_result(odd_dir, reference_sql(name))
+    expected = duckdb_result(odd_dir, result_sql(name))
     assert_same_rows(spark_rows(df), expected, df.columns)
 
 

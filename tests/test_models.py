@@ -7,12 +7,12 @@ import pandas as pd
 
 from complaintlens.operators import learning
 from complaintlens.plans import models
-from complaintlens.plans.reference_sql import reference_sql, with_common
+from complaintlens.plans.result_sql import result_sql, with_common
 from tests.compare import duckdb_result
 
 
 def test_groups_match_union_find(spark, odd_dir):
-    costs = duckdb_result(odd_dir, reference_sql("ingest_service_costs"))
+    costs = duckdb_result(odd_dir, result_sql("ingest_service_costs"))
     parent = {}
 
     def find(a):
@@ -39,6 +39,7 @@ def test_groups_match_union_find(spark, odd_dir):
 
 
 def test_groups_follow_chains(spark):
+    # Made-up cost rows for the test: a chain a-b-c-d and a lone product e.
     rows = [("a", "f1", 5), ("b", "f1", 5), ("b", "f2", 5), ("c", "f2", 5), ("c", "f3", 5), ("d", "f3", 5), ("e", "f9", 5)]
     costs = spark.createDataFrame(rows, "product_key string, feature string, unit_cost int")
     from complaintlens.operators.graph import connected_product_groups
@@ -67,6 +68,7 @@ def _report(spark, series):
 
 
 def test_clusters_group_same_shapes(spark):
+    # Made-up monthly complaint counts for the test.
     series = {
         "rising": [1, 2, 3, 4, 5, 6],
         "rising_big": [10, 20, 30, 40, 50, 60],

@@ -3,7 +3,7 @@
 import pytest
 
 from complaintlens.plans import reports
-from complaintlens.plans.reference_sql import reference_sql
+from complaintlens.plans.result_sql import result_sql
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
 
 JOBS = [
@@ -35,6 +35,8 @@ JOBS = [
     "rating_distribution",
     "rating_response_correlation",
     "product_month_scorecard",
+    "feature_cost_trend",
+    "channel_mix_shift",
 ]
 
 
@@ -43,7 +45,7 @@ JOBS = [
 def test_job_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     df = getattr(reports, name)(spark, folder)
-    sql = reference_sql(name)
+    sql = result_sql(name)
     assert sql is not None
     expected = duckdb_result(folder, sql)
     got = spark_rows(df)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from complaintlens.plans import reports
-from complaintlens.plans.reference_sql import with_common
+from complaintlens.plans.result_sql import with_common
 from tests.compare import duckdb_result
 
 

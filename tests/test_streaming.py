@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from complaintlens.plans import streams
 from complaintlens.plans.inputs import active_customers
-from complaintlens.plans.reference_sql import reference_sql
+from complaintlens.plans.result_sql import result_sql
 from complaintlens.sources.tables import RAW_COMPLAINTS
 from complaintlens.streaming import feeds
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
@@ -32,7 +32,7 @@ def _work():
 def test_job_matches_sql(spark, odd_dir, name):
     job = getattr(streams, name)
     df = job(spark, odd_dir) if name == "complaint_bursts" else job(spark, odd_dir, _work())
-    expected = duckdb_result(odd_dir, reference_sql(name))
+    expected = duckdb_result(odd_dir, result_sql(name))
     assert_same_rows(spark_rows(df), expected, df.columns)
 
 
@@ -59,7 +59,7 @@ def test_counts_over_many_batches(spark, small_dir, split_feed):
         F.col("key.product").alias("product"), F.col("key.month").alias("month"),
         F.lit("on_time").alias("kind"), F.col("value.groupState.on_time").alias("n"))
     got = feeds.final_counts(emitted, held)
-    expected = duckdb_result(small_dir, reference_sql("streaming_complaint_counts"))
+    expected = duckdb_result(small_dir, result_sql("streaming_complaint_counts"))
     assert_same_rows(spark_rows(got), expected, got.columns)
 
 
@@ -70,7 +70,7 @@ def test_breaches_over_many_batches(spark, small_dir, split_feed):
     expected_tbl = stability.with_stability(active_customers(spark, small_dir).withColumn("actual", F.lit(0)), 10).select(
         "product", "month", "expected")
     got = feeds.standard_breaches_stream(spark, _stream(spark, split_feed), expected_tbl, f"{work}/out", f"{work}/ck")
-    expected = duckdb_result(small_dir, reference_sql("streaming_standard_breaches"))
+    expected = duckdb_result(small_dir, result_sql("streaming_standard_breaches"))
     assert_same_rows(spark_rows(got), expected, got.columns)
 
 
@@ -79,7 +79,7 @@ def test_incremental_load_is_independent_of_batches_and_restarts(spark, small_di
     first = feeds.incremental_load_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck")
     rows1 = spark_rows(first)
     again = feeds.incremental_load_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck")
-    expected = duckdb_result(small_dir, reference_sql("incremental_complaint_load"))
+    expected = duckdb_result(small_dir, result_sql("incremental_complaint_load"))
     assert_same_rows(rows1, expected, first.columns)
     assert_same_rows(spark_rows(again), expected, again.columns)
 
@@ -88,4 +88,4 @@ def test_dedup_restart_adds_nothing(spark, small_dir, split_feed):
     work = _work()
     first = feeds.dedup_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck").count()
     second = feeds.dedup_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck").count()
-    assert first == second == len(duckdb_result(small_dir, reference_sql("streaming_dedup")))
+    assert first == second == len(duckdb_result(small_dir, result_sql("streaming_dedup")))
