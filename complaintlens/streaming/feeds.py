@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from complaintlens.functions import present_text, unix_day
 from complaintlens.operators.ingest import reject_reason, with_parsed_month
+from complaintlens.operators.joins import broadcast_if_small
 from complaintlens.sources.tables import RAW_COMPLAINTS
 from pyspark import cloudpickle
 
@@ -213,9 +214,10 @@ def standard_breaches_stream(
 ) -> DataFrame:
     """Alert once per product-month when its complaints exceed the tolerated number.
 
-    ``expected`` is the (small, fixed-size) table of tolerated numbers per
-    product and month; the stream is joined to it and only product-months with
-    a tolerated number are watched.  Each micro-batch emits the alert (if it
+    ``expected`` is the table of tolerated numbers per product and month (one
+    row per customer-count row, so its size is fixed by the lookup); it is
+    broadcast after its size is checked, and only product-months with a
+    tolerated number are watched.  Each micro-batch emits the alert (if it
     happens in that batch) and the batch's count; the final result keeps the
     alert and adds the counts.
     """
@@ -226,7 +228,7 @@ def standard_breaches_stream(
             "received_at",
         )
         .where(F.col("product").isNotNull() & F.col("month").isNotNull())
-        .join(F.broadcast(expected.where(F.col("expected").isNotNull())), ["product", "month"])
+        .join(broadcast_if_small(expected.where(F.col("expected").isNotNull())), ["product", "month"])
     )
     watched = rows.groupBy("product", "month").applyInPandasWithState(
         state_functions.watch_breach, _BREACH_OUT, _BREACH_STATE, "append", GroupStateTimeout.NoTimeout
