@@ -34,8 +34,9 @@ def write_report(
     return path
 
 
-def read_stored(spark: SparkSession, path: str, format: str = "parquet", schema=None) -> DataFrame:
-    reader = spark.read.format(format)
+def read_stored(spark: SparkSession, path: str, format: str = "parquet", schema=None, **options: str) -> DataFrame:
+    """Read a stored report back, with the same format options it was written with."""
+    reader = spark.read.format(format).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

@@ -89,3 +89,20 @@ def test_dedup_restart_adds_nothing(spark, small_dir, split_feed):
     first = feeds.dedup_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck").count()
     second = feeds.dedup_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck").count()
     assert first == second == len(duckdb_result(small_dir, result_sql("streaming_dedup")))
+
+
+def test_counts_restart_neither_loses_nor_double_counts(spark, small_dir, split_feed):
+    work = _work()
+
+    def final():
+        emitted = feeds.complaint_counts_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck")
+        held = spark.read.format("statestore").load(f"{work}/ck").select(
+            F.col("key.product").alias("product"), F.col("key.month").alias("month"),
+            F.lit("on_time").alias("kind"), F.col("value.groupState.on_time").alias("n"))
+        return spark_rows(feeds.final_counts(emitted, held))
+
+    first = final()
+    second = final()
+    expected = duckdb_result(small_dir, result_sql("streaming_complaint_counts"))
+    assert_same_rows(first, expected, ["product", "month", "on_time", "late"])
+    assert_same_rows(second, expected, ["product", "month", "on_time", "late"])
