@@ -162,7 +162,12 @@ def feature_report(
     so the slice equals the same rows of the full report.
     """
     rows = for_month(for_product_key(feature_complaints(typed), product), month)
-    joined = with_unit_cost(feature_averages(rows), costs, default_cost)
+    return feature_report_from_averages(feature_averages(rows), costs, default_cost)
+
+
+def feature_report_from_averages(averages: DataFrame, costs: DataFrame, default_cost: int = 10) -> DataFrame:
+    """The feature report from per-feature averages (``avg_rating``, ``avg_response_time``)."""
+    joined = with_unit_cost(averages, costs, default_cost)
     costed = joined.withColumn("avg_cost", service_cost(F.col("avg_response_time"), F.col("unit_cost"))).withColumn(
         "rating_per_cost", rating_per_cost(F.col("avg_rating"), F.col("avg_cost"))
     )

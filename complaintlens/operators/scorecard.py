@@ -1,0 +1,95 @@
+"""One line per product and month combining the three reports.
+
+The three reports need different subsets of the complaint rows, but all of
+them reduce the rows to counts and sums.  The scorecard therefore reads the
+complaint table once: it reduces the rows to a cube at the
+(product, month, channel, feature) grain carrying, per cell, the counts and
+rating / response-time sums each report needs.  The cube is checkpointed to
+the shared folder, and the three reports are derived from it with small
+aggregates.  The cube is bounded by products x months x channels x
+features, however many complaints there are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from complaintlens.operators import features, modes, stability
+from complaintlens.session import shared_root
+
+
+def complaint_cube(typed: DataFrame) -> DataFrame:
+    feature_ok = (
+        F.col("month").isNotNull()
+        & F.col("feature").isNotNull()
+        & F.col("response_time").isNotNull()
+        & F.col("rating").isNotNull()
+    )
+    mode_ok = F.col("mode").isNotNull() & F.col("rating").isNotNull()
+    return (
+        typed.where(F.col("product").isNotNull())
+        .groupBy("product", "month", "mode", "feature")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(feature_ok, 1)).alias("feature_n"),
+            F.sum(F.when(feature_ok, F.col("rating").cast("bigint"))).alias("feature_rating_sum"),
+            F.sum(F.when(feature_ok, F.col("response_time").cast("bigint"))).alias("feature_time_sum"),
+            F.count(F.when(mode_ok, 1)).alias("mode_n"),
+            F.sum(F.when(mode_ok, F.col("rating").cast("bigint"))).alias("mode_rating_sum"),
+        )
+    )
+
+
+def _ratio(num: str, den: str):
+    return F.sum(num).cast("double") / F.sum(den).cast("double")
+
+
+def product_month_scorecard(typed: DataFrame, customers: DataFrame, costs: DataFrame, rate_pct: int = 10) -> DataFrame:
+    shared_root(typed.sparkSession)  # checkpoint() writes to the shared folder
+    cube = complaint_cube(typed).checkpoint()
+
+    counts = (
+        cube.where(F.col("month").isNotNull())
+        .groupBy("product", "month")
+        .agg(F.sum("n").cast("bigint").alias("actual"))
+    )
+    report = stability.with_stability(stability.actual_vs_expected(counts, customers), rate_pct)
+
+    averages = (
+        cube.where(F.col("feature_n") > 0)
+        .groupBy(F.lower("product").alias("product_key"), "month", "feature")
+        .agg(
+            _ratio("feature_rating_sum", "feature_n").alias("avg_rating"),
+            _ratio("feature_time_sum", "feature_n").alias("avg_response_time"),
+        )
+    )
+    feat = features.feature_report_from_averages(averages, costs)
+    per_month = feat.groupBy("product_key", "month").agg(
+        F.max(F.when(F.col("is_best"), F.col("feature"))).alias("best_feature"),
+        F.count(F.when((F.col("rating_shortfall_pct") > 0) | (F.col("cost_excess_pct") > 0), 1)).alias("hot_spots"),
+    )
+
+    ratings = (
+        cube.where(F.col("mode_n") > 0)
+        .groupBy("product", "mode")
+        .agg(_ratio("mode_rating_sum", "mode_n").alias("avg_rating"))
+    )
+    # The best channel of an exact spelling is its row with the smallest priority.
+    top_mode = modes.rank_modes(ratings).groupBy("product").agg(F.min_by("mode", "priority").alias("top_mode"))
+
+    return (
+        report.withColumn("product_key", F.lower("product"))
+        .join(per_month, ["product_key", "month"], "left")
+        .join(top_mode, ["product"], "left")
+        .select(
+            "product",
+            "month",
+            "actual",
+            "stability_ratio",
+            "status",
+            "best_feature",
+            F.coalesce(F.col("hot_spots"), F.lit(0)).alias("hot_spots"),
+            "top_mode",
+        )
+    )
