@@ -4,10 +4,10 @@ The three reports need different subsets of the complaint rows, but all of
 them reduce the rows to counts and sums.  The scorecard therefore reads the
 complaint table once: it reduces the rows to a cube at the
 (product, month, channel, feature) grain carrying, per cell, the counts and
-rating / response-time sums each report needs.  The cube is checkpointed to
-the shared folder, and the three reports are derived from it with small
-aggregates.  The cube is bounded by products x months x channels x
-features, however many complaints there are.
+rating / response-time sums each report needs.  The three reports are
+derived from the cube with small aggregates over identical cube plans, so
+Spark computes the cube's shuffle once and reuses it.  The cube is bounded by
+products x months x channels x features, however many complaints there are.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.operators import features, modes, stability
-from complaintlens.session import shared_root
 
 
 def complaint_cube(typed: DataFrame) -> DataFrame:
@@ -46,15 +45,14 @@ def _ratio(num: str, den: str):
 
 
 def product_month_scorecard(typed: DataFrame, customers: DataFrame, costs: DataFrame, rate_pct: int = 10) -> DataFrame:
-    shared_root(typed.sparkSession)  # checkpoint() writes to the shared folder
-    cube = complaint_cube(typed).checkpoint()
+    cube = complaint_cube(typed)
 
-    counts = (
-        cube.where(F.col("month").isNotNull())
-        .groupBy("product", "month")
-        .agg(F.sum("n").cast("bigint").alias("actual"))
-    )
-    report = stability.with_stability(stability.actual_vs_expected(counts, customers), rate_pct)
+    # Rows without a month are dropped after the full outer join, where the
+    # filter cannot be pushed into the cube: all three parts then read the
+    # very same cube, whose shuffle Spark runs once and reuses.
+    counts = cube.groupBy("product", "month").agg(F.sum("n").cast("bigint").alias("actual"))
+    grid = stability.actual_vs_expected(counts, customers).where(F.col("month").isNotNull())
+    report = stability.with_stability(grid, rate_pct)
 
     averages = (
         cube.where(F.col("feature_n") > 0)

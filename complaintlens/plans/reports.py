@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import features, modes, scorecard, stability, statistics
+from complaintlens.operators import features, modes, stability, statistics
 from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints
 
 
@@ -206,9 +206,33 @@ def stratified_complaint_sample(spark: SparkSession, folder: str, k: int = 100,
 def product_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One line per product and month: stability, best feature, hot spots, top channel.
 
-    The complaint table is read once, into a small checkpointed cube from which
-    all three parts are derived.
+    The feature and channel parts are first reduced to one row per
+    (product_key, month) and per product, then left-joined to the report.
     """
-    return scorecard.product_month_scorecard(
-        typed_complaints(spark, folder), active_customers(spark, folder), service_costs(spark, folder)
+    report = stability_report(spark, folder)
+    feat = feature_report(spark, folder)
+    per_month = feat.groupBy("product_key", "month").agg(
+        F.max(F.when(F.col("is_best"), F.col("feature"))).alias("best_feature"),
+        F.count(F.when((F.col("rating_shortfall_pct") > 0) | (F.col("cost_excess_pct") > 0), 1)).alias("hot_spots"),
+    )
+    # The best channel of an exact spelling is its row with the smallest priority.
+    top_mode = (
+        mode_report(spark, folder)
+        .groupBy("product")
+        .agg(F.min_by("mode", "priority").alias("top_mode"))
+    )
+    return (
+        report.withColumn("product_key", F.lower("product"))
+        .join(per_month, ["product_key", "month"], "left")
+        .join(top_mode, ["product"], "left")
+        .select(
+            "product",
+            "month",
+            "actual",
+            "stability_ratio",
+            "status",
+            "best_feature",
+            F.coalesce(F.col("hot_spots"), F.lit(0)).alias("hot_spots"),
+            "top_mode",
+        )
     )
