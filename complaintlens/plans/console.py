@@ -25,9 +25,16 @@ def console_session_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serve_feature_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Each served feature request with its slice of the feature report."""
+    """Each served feature request with its slice of the feature report.
+
+    A slice is one whole (product_key, month) group of the report, so only
+    the complaint rows of requested groups are aggregated: the rows are
+    semi-joined to the (few) distinct requested keys first.
+    """
     requests = console.served(_replay(spark, folder), 2).where(F.col("month_arg").isNotNull())
-    report = features.feature_report(typed_complaints(spark, folder), service_costs(spark, folder))
+    keys = requests.select(F.col("product_arg").alias("product_key"), F.col("month_arg").alias("month")).distinct()
+    rows = feature_complaints(typed_complaints(spark, folder)).join(keys, ["product_key", "month"], "left_semi")
+    report = features.feature_report_from_averages(features.feature_averages(rows), service_costs(spark, folder))
     joined = requests.join(
         report,
         (report["product_key"] == requests["product_arg"]) & (report["month"] == requests["month_arg"]),
@@ -36,9 +43,20 @@ def serve_feature_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serve_mode_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Each served channel request with the ranking rows of its product."""
+    """Each served channel request with the ranking rows of its product.
+
+    Priorities are ranked among all spellings of a product that lower-case
+    alike, so the rows of requested products (in any spelling) are selected
+    before aggregation and ranked as whole groups.
+    """
     requests = console.served(_replay(spark, folder), 3)
-    report = modes.mode_report(typed_complaints(spark, folder))
+    keys = requests.select(F.col("product_arg").alias("product_key")).distinct()
+    rows = (
+        mode_complaints(typed_complaints(spark, folder))
+        .withColumn("product_key", F.lower("product"))
+        .join(keys, "product_key", "left_semi")
+    )
+    report = modes.rank_modes(modes.mode_ratings(rows)).select(*modes.REPORT_COLUMNS)
     joined = requests.join(report, F.lower(report["product"]) == requests["product_arg"])
     return joined.select("request_id", "product", "mode", "avg_rating", "priority")
 
