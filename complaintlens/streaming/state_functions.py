@@ -1,12 +1,14 @@
 """Per-group state functions for the streaming jobs.
 
-They run in Python workers on pandas batches of one group's rows.  The module
-depends on pandas only and is shipped to the workers by value, so the jobs
-also run where the package is not installed on the executors.
+They run in Python workers on pandas batches of one group's rows.  The
+module depends on numpy and pandas only and is shipped to the workers by
+value, so the jobs also run where the package is not installed on the
+executors.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 
 
@@ -39,21 +41,35 @@ def count_on_time(key, pdfs, state):
 def watch_breach(key, pdfs, state):
     """Running count per product-month; alert once on the (expected + 1)-th row.
 
-    Rows of a micro-batch are taken in receipt order; the count before the
-    batch comes from the checkpointed state.
+    The count before the micro-batch comes from the checkpointed state.  To
+    find the receipt time of the row that crosses the tolerated number, only
+    the ``need`` earliest receipt times of the batch are kept while its chunks
+    stream by (``need`` is how many more rows the month may take before it
+    crosses), so memory is bounded by the tolerated number, not by the rows.
     """
     product, month = key
     count, alerted = state.get if state.exists else (0, 0)
-    frames = [pdf[["received_at", "expected"]] for pdf in pdfs]
-    batch = pd.concat(frames) if frames else pd.DataFrame(columns=["received_at", "expected"])
-    if batch.empty:
+    expected = None
+    need = 0
+    earliest = None
+    n = 0
+    for pdf in pdfs:
+        if pdf.empty:
+            continue
+        if expected is None:
+            expected = int(pdf["expected"].iloc[0])
+            need = expected - count + 1 if not alerted else 0
+        n += len(pdf)
+        if need > 0:
+            times = pdf["received_at"].to_numpy()
+            earliest = times if earliest is None else np.concatenate([earliest, times])
+            if len(earliest) > need:
+                earliest = np.partition(earliest, need - 1)[:need]
+    if expected is None:
         return
-    expected = int(batch["expected"].iloc[0])
-    times = batch["received_at"].sort_values(kind="stable").reset_index(drop=True)
-    n = len(times)
     breach_at = None
-    if not alerted and count + n > expected:
-        breach_at = times.iloc[expected - count]
+    if need > 0 and n >= need:
+        breach_at = pd.Timestamp(earliest.max())
         alerted = 1
     state.update((count + n, alerted))
     yield pd.DataFrame(
