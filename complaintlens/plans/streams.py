@@ -76,6 +76,16 @@ def streaming_standard_breaches(spark: SparkSession, folder: str, work: str | No
     return feeds.standard_breaches_stream(spark, _feed(spark, folder), expected, sink, ckpt)
 
 
-def complaint_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Bursts of at least five complaints about one product, each within 30 minutes of the last."""
+def complaint_bursts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Bursts of at least five complaints about one product, each within 30 minutes of the last.
+
+    Read from the feed as a stream; ``complaint_bursts_batch`` gives the same
+    result from the stored table in one batch job.
+    """
+    sink, ckpt = _dirs(spark, "bursts", work)
+    return feeds.bursts_stream(spark, _feed(spark, folder), sink, ckpt)
+
+
+def complaint_bursts_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts computed from the stored complaint table in one batch job."""
     return bursts.complaint_bursts(tables.complaint_records(spark, folder), 30, 5)

@@ -244,3 +244,58 @@ def standard_breaches_stream(
         )
         .where(F.col("breach_at").isNotNull())
     )
+
+
+_BURST_OUT = StructType(
+    [
+        StructField("product", StringType()),
+        StructField("burst_start", TimestampType()),
+        StructField("burst_end", TimestampType()),
+        StructField("complaints", LongType()),
+    ]
+)
+_BURST_STATE = StructType(
+    [
+        StructField("start", TimestampType()),
+        StructField("end", TimestampType()),
+        StructField("rows", LongType()),
+    ]
+)
+
+
+def bursts_stream(
+    spark: SparkSession,
+    feed: DataFrame,
+    sink: str,
+    checkpoint: str,
+    min_rows: int = 5,
+    watermark_delay: str = "1 hour",
+) -> DataFrame:
+    """Bursts of complaints about one product, from the feed as it arrives.
+
+    Each product's open burst is held in checkpointed state and emitted once
+    closed.  The final result adds the bursts still open when the available
+    feed ends, read from the state store.
+    """
+    rows = (
+        feed.select(present_text("product").alias("product"), "received_at")
+        .where(F.col("product").isNotNull())
+        .withWatermark("received_at", watermark_delay)
+    )
+    emitted = rows.groupBy("product").applyInPandasWithState(
+        state_functions.track_bursts, _BURST_OUT, _BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    run_to_completion(emitted.writeStream.foreachBatch(batch_folder_writer(sink)), checkpoint)
+    closed = read_batches(spark, sink).select(*_BURST_OUT.fieldNames())
+    still_open = (
+        spark.read.format("statestore")
+        .load(checkpoint)
+        .select(
+            F.col("key.product").alias("product"),
+            F.col("value.groupState.start").alias("burst_start"),
+            F.col("value.groupState.end").alias("burst_end"),
+            F.col("value.groupState.rows").alias("complaints"),
+        )
+        .where(F.col("complaints") >= min_rows)
+    )
+    return closed.unionByName(still_open)

@@ -81,3 +81,63 @@ def watch_breach(key, pdfs, state):
             "n": [n],
         }
     )
+
+
+def track_bursts(key, pdfs, state, gap_ms=30 * 60 * 1000, min_rows=5):
+    """Cut one product's receipt times into bursts; keep the open burst in state.
+
+    A burst continues while each row comes at most ``gap_ms`` after the one
+    before.  Closed bursts of at least ``min_rows`` rows are emitted; the
+    last, still open burst is held (start, end, rows) until a later row falls
+    outside the gap or the event-time watermark passes its end plus the gap.
+    """
+    (product,) = key
+    columns = ["product", "burst_start", "burst_end", "complaints"]
+    if state.hasTimedOut:
+        start, end, rows = state.get
+        state.remove()
+        if rows >= min_rows:
+            yield pd.DataFrame({"product": [product], "burst_start": [start], "burst_end": [end], "complaints": [rows]})
+        return
+    chunks = [pdf["received_at"] for pdf in pdfs if not pdf.empty]
+    if not chunks:
+        return
+    times = pd.to_datetime(pd.concat(chunks, ignore_index=True)).sort_values(ignore_index=True)
+    gap = pd.Timedelta(milliseconds=gap_ms)
+    starts_new = times.diff() > gap
+    if state.exists:
+        open_start, open_end, open_rows = state.get
+        starts_new.iloc[0] = times.iloc[0] - pd.Timestamp(open_end) > gap
+    else:
+        open_start, open_end, open_rows = None, None, 0
+        starts_new.iloc[0] = True
+    segment = starts_new.cumsum()
+    bursts = (
+        pd.DataFrame({"t": times, "s": segment})
+        .groupby("s", sort=True)["t"]
+        .agg(["min", "max", "count"])
+        .reset_index(drop=True)
+    )
+    if not bool(starts_new.iloc[0]):
+        # The batch's first burst continues the burst held in state.
+        bursts.loc[0, "min"] = pd.Timestamp(open_start)
+        bursts.loc[0, "count"] += open_rows
+    elif open_rows >= min_rows:
+        yield pd.DataFrame(
+            {"product": [product], "burst_start": [open_start], "burst_end": [open_end], "complaints": [open_rows]}
+        )
+    closed = bursts.iloc[:-1]
+    closed = closed[closed["count"] >= min_rows]
+    if len(closed):
+        yield pd.DataFrame(
+            {
+                "product": product,
+                "burst_start": closed["min"].to_numpy(),
+                "burst_end": closed["max"].to_numpy(),
+                "complaints": closed["count"].astype("int64").to_numpy(),
+            }
+        )[columns]
+    last = bursts.iloc[-1]
+    state.update((last["min"], last["max"], int(last["count"])))
+    end_ms = int(pd.Timestamp(last["max"]).timestamp() * 1000) + gap_ms
+    state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))

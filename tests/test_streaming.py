@@ -31,7 +31,7 @@ def _work():
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, odd_dir, name):
     job = getattr(streams, name)
-    df = job(spark, odd_dir) if name == "complaint_bursts" else job(spark, odd_dir, _work())
+    df = job(spark, odd_dir, _work())
     expected = duckdb_result(odd_dir, result_sql(name))
     assert_same_rows(spark_rows(df), expected, df.columns)
 
@@ -106,3 +106,23 @@ def test_counts_restart_neither_loses_nor_double_counts(spark, small_dir, split_
     expected = duckdb_result(small_dir, result_sql("streaming_complaint_counts"))
     assert_same_rows(first, expected, ["product", "month", "on_time", "late"])
     assert_same_rows(second, expected, ["product", "month", "on_time", "late"])
+
+
+def test_bursts_stream_matches_sql_across_batches(spark, small_dir, split_feed):
+    work = _work()
+    got = feeds.bursts_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck")
+    expected = duckdb_result(small_dir, result_sql("complaint_bursts"))
+    assert_same_rows(spark_rows(got), expected, got.columns)
+
+
+def test_bursts_stream_single_batch(spark, odd_dir):
+    work = _work()
+    feed = spark.readStream.schema(RAW_COMPLAINTS).parquet(os.path.join(odd_dir, "complaint_records.parquet*"))
+    got = feeds.bursts_stream(spark, feed, f"{work}/out", f"{work}/ck")
+    expected = duckdb_result(odd_dir, result_sql("complaint_bursts"))
+    assert_same_rows(spark_rows(got), expected, got.columns)
+
+
+def test_batch_bursts_match_sql(spark, odd_dir):
+    df = streams.complaint_bursts_batch(spark, odd_dir)
+    assert_same_rows(spark_rows(df), duckdb_result(odd_dir, result_sql("complaint_bursts")), df.columns)
