@@ -60,3 +60,60 @@ def test_replay_walks_each_session(spark):
         9: (1, "folders_changed", None),
         10: (2, "ended", None),
     }
+
+
+def _walk(requests):
+    """Plain Python replay of one session's requests, in order."""
+    out, rate, ended = {}, 10, False
+    for seq, (rid, _, _, menu, rate_text) in enumerate(requests, start=1):
+        def whole(t):
+            if t is None or not t or not all(c.isdigit() for c in t.lstrip("+-")) or t.lstrip("+-") == "":
+                return None
+            v = int(t)
+            return v if -(2**31) <= v < 2**31 else None
+
+        option = whole(menu)
+        if ended:
+            out[rid] = (seq, option, "after_exit", None)
+            continue
+        new_rate = whole(rate_text) if option == 5 else None
+        if option in (1, 2, 3):
+            out[rid] = (seq, option, "served", rate if option == 1 else None)
+        elif option == 4:
+            out[rid] = (seq, option, "folders_changed", None)
+        elif option == 5 and new_rate is not None:
+            rate = new_rate
+            out[rid] = (seq, option, "rate_changed", new_rate)
+        else:
+            ended = True
+            out[rid] = (seq, option, "ended", None)
+    return out
+
+
+def test_replay_matches_a_plain_walk_over_long_sessions(spark):
+    import random
+
+    # Made-up console logs for the test: long sessions over many hours, with
+    # requests sharing a time, rate changes and exits.
+    rnd = random.Random(11)
+    rows, expected = [], {}
+    rid = 0
+    for session in range(1, 9):
+        t = dt.datetime(2021, 3, 1) + dt.timedelta(hours=session)
+        reqs = []
+        for _ in range(rnd.randint(1, 60)):
+            rid += 1
+            t += dt.timedelta(minutes=rnd.choice([0, 0, 5, 50, 130]))
+            menu = rnd.choice(["1", "1", "2", "3", "4", "5", "5", "9", "", " 2", "q"] + (["1"] * 20 if session < 4 else []))
+            rate_text = rnd.choice(["15", "-5", "0", "ten", " 8", "7"]) if menu == "5" else None
+            reqs.append((rid, session, t, menu, rate_text))
+        ordered = sorted(reqs, key=lambda r: (r[2], r[0]))
+        expected.update(_walk(ordered))
+        rows += [(r[0], r[1], r[2], r[3], None, None, r[4]) for r in reqs]
+    df = spark.createDataFrame(
+        rows,
+        "request_id bigint, session_id bigint, requested_at timestamp, menu_option string, "
+        "product_text string, month_text string, rate_text string",
+    )
+    got = {r.request_id: (r.seq, r.option, r.status, r.rate_pct) for r in console.session_replay(df).collect()}
+    assert got == expected
