@@ -75,11 +75,9 @@ def actual_vs_expected(counts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def int_div(x: Column, d: Column | int) -> Column:
-    """Integer division truncating toward zero, as SQL ``div`` does on bigints."""
+    """Exact integer division of bigints, truncating toward zero (SQL ``div``)."""
     d = d if isinstance(d, Column) else F.lit(d)
-    x = x.cast("bigint")
-    d = d.cast("bigint")
-    return ((x - x % d) / d).cast("bigint")
+    return F.call_function("div", x.cast("bigint"), d.cast("bigint"))
 
 
 def expected_complaints(active_customers: Column, rate_pct: Column | int) -> Column:
@@ -122,10 +120,6 @@ def stability_report(typed: DataFrame, customers: DataFrame, rate_pct: int = 10)
     return with_stability(complaint_baseline(typed, customers), rate_pct).select(*REPORT_COLUMNS)
 
 
-def _by_product() -> Window:
-    return Window.partitionBy("product").orderBy(month_index("month"))
-
-
 def report_axes(report: DataFrame) -> DataFrame:
     """Sorted distinct products (byte order) and months (by date), with positions.
 
