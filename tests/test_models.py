@@ -89,3 +89,15 @@ def test_forecast_extends_a_linear_trend(spark):
     assert got["lin"]["forecast"] == 11.0
     assert got["lin"]["forecast_month"] == dt.date(2013, 5, 1)
     assert got["one"]["forecast"] == 4.0 and got["one"]["method"] == "last_value"
+
+
+def test_outlook_compares_forecast_with_tolerated_number(spark):
+    # Made-up history and customer counts for the test.
+    report = _report(spark, {"up": [3, 5, 7, 9], "flat": [2, 2, 2, 2], "none": [1, 1]})
+    forecast = learning.volume_forecast(report)
+    customers = spark.createDataFrame(
+        [("up", dt.date(2013, 5, 1), 100), ("flat", dt.date(2013, 5, 1), 100)],
+        "product string, month date, active_customers bigint",
+    )
+    got = {r.product: (r.expected, r.outlook) for r in learning.stability_outlook(forecast, customers).collect()}
+    assert got == {"up": (10, "likely_over"), "flat": (10, "within"), "none": (None, "no_baseline")}
