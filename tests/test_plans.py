@@ -56,3 +56,10 @@ def test_windows_are_partitioned(spark, small_dir):
             if line.startswith("Arguments") and "windowspecdefinition" in line:
                 assert "windowspecdefinition(" in line and "specifiedwindowframe" in line
         assert "SinglePartition" not in text
+
+
+def test_serving_aggregates_only_requested_groups(spark, small_dir):
+    from complaintlens.plans import console
+
+    text = plan_text(console.serve_feature_requests(spark, small_dir))
+    assert "LeftSemi" in text
