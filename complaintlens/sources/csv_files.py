@@ -143,6 +143,21 @@ def read_service_costs(spark: SparkSession, path: str) -> DataFrame:
     return _read_by_position(spark, path, ["product", "feature", "unit_cost"])
 
 
+def plain_decimal(c):
+    """A double as plain decimal text (never scientific notation).
+
+    18 decimal places keep every double of a mean rating exact enough to read
+    back as the same double; trailing zeros are dropped (``4.0`` stays ``4.0``).
+    """
+    from pyspark.sql import functions as F
+
+    text = c.cast("decimal(38,18)").cast("string")
+    return F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", ".0")
+
+
 def write_mode_ratings(ratings: DataFrame, path: str) -> str:
-    """``product_mode``, a tab and the mean rating per line, for all products."""
-    return write_tab_separated(ratings.select("product_mode", "avg_rating"), path, overwrite=True)
+    """``product_mode``, a tab and the mean rating as a decimal per line, for all products."""
+    from pyspark.sql import functions as F
+
+    lines = ratings.select("product_mode", plain_decimal(F.col("avg_rating")).alias("avg_rating"))
+    return write_tab_separated(lines, path, overwrite=True)

@@ -63,3 +63,21 @@ def test_csv_export_round_trip_keeps_awkward_text(spark):
     csv_files.export_csv(df, out)
     back = csv_files.read_csv(spark, out, TYPED_COMPLAINTS)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_mode_ratings_written_as_plain_decimals(spark):
+    from pyspark.sql import functions as F
+
+    from complaintlens.plans.loading import MODE_RATINGS
+    from complaintlens.sources import csv_files
+
+    values = [4.0, 10 / 3, 5.0e-5, 0.0, 2.5, 1 / 7]
+    df = spark.createDataFrame([(f"P_{i}", v) for i, v in enumerate(values)], MODE_RATINGS)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "ratings")
+    csv_files.write_mode_ratings(df, out)
+    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".csv"))
+    assert "E" not in text and "e-" not in text
+    assert "P_0\t4.0\n" in text
+    back = {r.product_mode: r.avg_rating for r in csv_files.read_tab_separated(spark, out, MODE_RATINGS).collect()}
+    assert back == {f"P_{i}": v for i, v in enumerate(values)}
+    assert df.where(F.col("avg_rating").isNull()).count() == 0
