@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.llm import chat, decontaminate, jaccard_join, packing, page_text, quality, secret_scan, warc
+from complaintlens.llm import chat, decontaminate, jaccard_join, packing, page_text, passages, quality, secret_scan, warc
 from complaintlens.llm.common import read_table, tokenizer_file, with_row_key
 
 
@@ -61,6 +61,11 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | N
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
 def accepted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents fit for training with their chances of being poor or toxic."""
     judged = quality.judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
