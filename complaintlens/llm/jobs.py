@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.llm import chat, decontaminate, jaccard_join, packing, page_text, passages, quality, secret_scan, warc
+from complaintlens.llm import chat, decontaminate, jaccard_join, neighbours, packing, page_text, passages, quality, secret_scan, warc
 from complaintlens.llm.common import read_table, tokenizer_file, with_row_key
 
 
@@ -53,6 +53,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.similar_groups(docs).select("doc_id", "n_shingles", "component_id")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, one row per piece."""
     path = tokenizer_file("word_bpe_49k.json", tokenizer_folder)
