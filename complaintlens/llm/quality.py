@@ -133,7 +133,8 @@ def with_evidence(docs: DataFrame, model: Model) -> DataFrame:
     def evidence(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.log_odds(t or "") for t in texts], columns=list(HEADS), dtype=float)
 
-    return docs.withColumn("evidence", evidence(F.col("text")))
+    # Marked so that a filter on the outcome doesn't read the texts a second time.
+    return docs.withColumn("evidence", evidence.asNondeterministic()(F.col("text")))
 
 
 def _shrunk(total: Column, n: Column, prior: Column, strength: Column) -> Column:
