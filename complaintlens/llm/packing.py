@@ -20,24 +20,34 @@ from complaintlens.llm.common import map_partitions, stored
 #: Stored ids: little-endian, unsigned, four bytes each.
 ID_BYTES = 4
 #: Words whose ids a worker remembers; texts repeat most of their words.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
+#: Byte-level vocabularies spell each byte as a character: visible ones as themselves, the others from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SPELLED = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + k) for k, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
 class _WordIds(dict):
     """Ids of blank-separated words as bytes, encoded when first met.
 
     The tokenizers used for packing drop white space and never join tokens across it,
-    so a text's ids are its words' ids in a row.
+    so a text's ids are its words' ids in a row.  Nor do they join letters and signs.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(".,")
+        if letters.isalpha() and letters != word:
+            return self[letters] + self[word[len(letters) :]]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if letters.lower().isalpha() and max(letters) < "\u0250":  # Latin letters need no normalising but lower case
+            ids = [t.id for t in self.model.tokenize("".join(map(_SPELLED.__getitem__, letters.lower().encode())))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = found = np.array(ids, dtype="<u4").tobytes()
         return found
 
