@@ -1,11 +1,7 @@
 """Product groups: products linked, directly or through others, by a shared costed feature.
 
-The graph is kept bipartite (product_key - feature) so that no pair of
-products is ever materialised: a feature shared by many products is a single
-node.  Components are found by min-label propagation: every node repeatedly
-takes the smallest label among its neighbours' labels, which converges in a
-number of rounds proportional to the graph's diameter.  Each round is one join
-and one aggregate; lineage is cut with ``checkpoint()`` every few rounds.
+The graph has products and features as nodes, so no pair of products is ever made: a
+feature shared by many products is a single node.
 """
 
 from __future__ import annotations
@@ -13,29 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from complaintlens.session import shared_root
+from complaintlens.operators.components import connected_components
 
 
-def connected_product_groups(costs: DataFrame, checkpoint_every: int = 4, max_rounds: int = 1000) -> DataFrame:
+def connected_product_groups(costs: DataFrame) -> DataFrame:
     """One row per product_key: group_key (smallest product_key of its group), group_size."""
-    shared_root(costs.sparkSession)  # checkpoint() writes to the shared folder
-    edges = costs.select("product_key", "feature").distinct()
-    labels = edges.select("product_key").distinct().withColumn("label", F.col("product_key"))
-    for round_no in range(1, max_rounds + 1):
-        feature_labels = edges.join(labels, "product_key").groupBy("feature").agg(F.min("label").alias("flabel"))
-        proposed = edges.join(feature_labels, "feature").groupBy("product_key").agg(F.min("flabel").alias("plabel"))
-        new_labels = labels.join(proposed, "product_key", "left").select(
-            "product_key", F.least("label", F.coalesce("plabel", "label")).alias("label")
-        )
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        unchanged = new_labels.join(labels.withColumnRenamed("label", "old"), "product_key").where(
-            F.col("label") != F.col("old")
-        ).isEmpty()
-        labels = new_labels
-        if unchanged:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "product_key", F.col("label").alias("group_key"), "group_size"
+    product, feature = F.concat(F.lit("p"), "product_key"), F.concat(F.lit("f"), "feature")
+    edges = costs.select("product_key", product.alias("product"), feature.alias("feature")).distinct()
+    components = connected_components(edges, "product", "feature")
+    grouped = (
+        edges.select("product_key", "product").distinct()
+        .join(components, F.col("product") == F.col("node"), "left")
+        .select("product_key", F.coalesce("component", "product").alias("component"))
     )
+    groups = grouped.groupBy("component").agg(F.min("product_key").alias("group_key"), F.count(F.lit(1)).cast("int").alias("group_size"))
+    return grouped.join(groups, "component").select("product_key", "group_key", "group_size")
