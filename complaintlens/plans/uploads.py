@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +52,10 @@ def typed_upload_rows(parsed: DataFrame) -> DataFrame:
 def _committed(spark: SparkSession, store: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{store}/manifest")
-    except Exception:  # no load committed yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":  # no load committed yet
+            return None
+        raise
 
 
 def load_uploads(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:

@@ -24,12 +24,12 @@ _QUOTED_BODY = r'(?:[^"\\]|""|\\"?)*+'
 _QUOTED = rf'"{_QUOTED_BODY}"[^,]*+'
 _UNQUOTED = r'[^",][^,]*+'
 _FIELD = rf"(?:{_QUOTED}|{_UNQUOTED}|)"
-_WELL_QUOTED_LINE = rf"^(?s){_FIELD}(?:,{_FIELD})*$"
+_WELL_QUOTED_LINE = rf"^(?s){_FIELD}(?:,{_FIELD})*+$"
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return and, on line 1, a leading byte-order mark."""
-    no_cr = F.regexp_replace(line, r"\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
 
 
