@@ -103,15 +103,18 @@ def frequent_features(typed: DataFrame, support: float = 0.05) -> DataFrame:
 def stratified_sample(typed: DataFrame, k: int = 100, seed: int = 42) -> DataFrame:
     """Up to ``k`` rows per product_key, uniformly at random without replacement.
 
-    Each row gets a seeded random key; the ``k`` smallest keys per product
-    are kept.  The filter on ``row_number`` lets Spark insert a partial
+    Each row gets a key hashed from the seed, its values and, for equal rows, a
+    running number, so the same rows are drawn however the input is split; the ``k``
+    smallest keys per product are kept.  The filter on ``row_number`` lets Spark insert a partial
     per-partition top-k before the shuffle, so a hot product ships at most
     ``k`` rows per input partition.
     """
     rows = typed.where(F.col("product").isNotNull()).withColumn("product_key", product_key("product"))
     w = Window.partitionBy("product_key").orderBy("_u")
     return (
-        rows.withColumn("_u", F.rand(seed))
+        rows.withColumn("_row", F.xxhash64(F.lit(seed), *TYPED_COLUMNS))
+        .withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+        .withColumn("_u", F.xxhash64("_row", "_copy"))
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= k)
         .select("product_key", *TYPED_COLUMNS)
