@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from complaintlens.session import build_session
 from complaintlens.sources.store import write_report
@@ -26,14 +27,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     parser.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
     parser.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, e.g. rate_pct=12 or product=Checking"
+    )
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.rpartition(".")
     module = importlib.import_module(f"complaintlens.plans.{module_name}")
     job = getattr(module, function_name)
+    parameters = dict(x.split("=", 1) for x in args.set)
+    for name, value in parameters.items():
+        if "int" in str(inspect.signature(job).parameters[name].annotation):
+            parameters[name] = int(value)
     spark = build_session(master=args.master)
     options = {"header": "true"} if args.format == "csv" else {}
-    write_report(job(spark, args.folder), args.out, format=args.format, overwrite=args.overwrite, **options)
+    write_report(job(spark, args.folder, **parameters), args.out, format=args.format, overwrite=args.overwrite, **options)
 
 
 if __name__ == "__main__":

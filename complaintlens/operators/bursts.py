@@ -71,3 +71,17 @@ def complaint_bursts(raw: DataFrame, gap_minutes: int = 30, min_rows: int = 5) -
         .where(F.col("complaints") >= min_rows)
         .select("product", "burst_start", "burst_end", "complaints")
     )
+
+
+def merged_bursts(runs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Runs of one product that overlap or lie at most ``gap_minutes`` apart, made one."""
+    by_start = Window.partitionBy("product").orderBy("burst_start", "burst_end")
+    before = F.max("burst_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("burst_start") - F.unix_micros(before) > gap_minutes * 60_000_000
+    return (
+        runs.withColumn("starts", F.when(before.isNull() | apart, 1).otherwise(0))
+        .withColumn("burst", F.sum("starts").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("product", "burst")
+        .agg(F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("complaints").alias("complaints"))
+        .drop("burst")
+    )

@@ -37,10 +37,10 @@ def mode_report(typed: DataFrame, product: str | None = None) -> DataFrame:
     """Channels per product ranked by mean rating, best first.
 
     With ``product``, the rows of that product (any case) keep the priorities
-    of the full report.  The filter is on the ranking's partition key, so
-    Catalyst pushes it below the window.
+    of the full report: a product is ranked by itself, so the others are left
+    out before anything is counted.
     """
-    return for_product(rank_modes(mode_ratings(typed)).select(*REPORT_COLUMNS), product)
+    return rank_modes(mode_ratings(for_product(typed, product))).select(*REPORT_COLUMNS)
 
 
 def for_product(df: DataFrame, product: str | None) -> DataFrame:
@@ -50,11 +50,6 @@ def for_product(df: DataFrame, product: str | None) -> DataFrame:
     return df.where(F.lower("product") == F.lower(F.lit(product.strip(" "))))
 
 
-def selection_size(typed: DataFrame, product: str) -> DataFrame:
-    """Complaints the channel report would use for a product; 0 means unknown."""
-    return for_product(mode_complaints(typed), product).agg(F.count(F.lit(1)).alias("matching"))
-
-
 def mode_share(typed: DataFrame) -> DataFrame:
     """Share of each product's complaints that came through each channel."""
     rows = typed.where(F.col("product").isNotNull() & F.col("mode").isNotNull())

@@ -152,20 +152,17 @@ def month_columns(report: DataFrame) -> list[tuple[str, object]]:
     names up front, and the list is as long as the number of months.
     """
     rows = report.select("month").where(F.col("month").isNotNull()).distinct().orderBy("month").collect()
-    return [(r["month"].strftime("%-m/%y") if hasattr(r["month"], "strftime") else str(r["month"]), r["month"]) for r in rows]
+    months = [r["month"] for r in rows]
+    short = [m.strftime("%-m/%y") for m in months]
+    # Months a century apart share a short label; those get the full year.
+    return [(s if short.count(s) == 1 else f"{m.month}/{m.year}", m) for s, m in zip(short, months)]
 
 
 def stability_matrix(report: DataFrame, months: Sequence[tuple[str, object]] | None = None) -> DataFrame:
     """One row per product, one double column per month label, in calendar order."""
     months = list(months) if months is not None else month_columns(report)
-    labels = [label for label, _ in months]
-    pivoted = (
-        report.select("product", month_label("month").alias("label"), "stability_ratio")
-        .groupBy("product")
-        .pivot("label", labels)
-        .agg(F.first("stability_ratio"))
-    )
-    return pivoted.select("product", *[F.col(f"`{lab}`").cast("double").alias(lab) for lab in labels])
+    pivoted = report.groupBy("product").pivot("month", [m for _, m in months]).agg(F.first("stability_ratio"))
+    return pivoted.toDF("product", *[label for label, _ in months])
 
 
 def complaint_trend(report: DataFrame) -> DataFrame:

@@ -119,13 +119,17 @@ def load_inputs(spark: SparkSession, folder: str, store: str | None = None) -> D
         ("service_cost_rates", cost_rejects, "rows_rejected"),
     ]
     # One tagged row per input row, summed per table in a single aggregate.
-    tagged = None
+    # It starts from a row of zeros per table, so an empty table is listed too.
+    tagged = spark.createDataFrame(
+        [(name, 0, 0, 0) for name in ("complaint_records", "active_customer_counts", "service_cost_rates")],
+        "table_name string, rows_read int, rows_stored int, rows_rejected int",
+    )
     for name, df, measure in parts:
         rows = df.select(
             F.lit(name).alias("table_name"),
             *[F.lit(1 if m == measure else 0).alias(m) for m in ("rows_read", "rows_stored", "rows_rejected")],
         )
-        tagged = rows if tagged is None else tagged.unionByName(rows)
+        tagged = tagged.unionByName(rows)
     return tagged.groupBy("table_name").agg(
         *[F.sum(m).cast("bigint").alias(m) for m in ("rows_read", "rows_stored", "rows_rejected")]
     )

@@ -51,20 +51,9 @@ def incremental_complaint_load(spark: SparkSession, folder: str, work: str | Non
 
 
 def streaming_complaint_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Complaints per product and month from the feed, late rows counted apart.
-
-    The final result adds the counts emitted so far and the on-time counts
-    still held in the checkpointed state for months not yet due.
-    """
+    """Complaints per product and month from the feed, late rows counted apart."""
     sink, ckpt = _dirs(spark, "complaint_counts", work)
-    emitted = feeds.complaint_counts_stream(spark, _feed(spark, folder), sink, ckpt)
-    held = spark.read.format("statestore").load(ckpt).select(
-        F.col("key.product").alias("product"),
-        F.col("key.month").alias("month"),
-        F.lit("on_time").alias("kind"),
-        F.col("value.groupState.on_time").alias("n"),
-    )
-    return feeds.final_counts(emitted, held)
+    return feeds.complaint_counts_stream(spark, _feed(spark, folder), sink, ckpt)
 
 
 def streaming_standard_breaches(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

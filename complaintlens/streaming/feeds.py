@@ -8,25 +8,13 @@ again with the same folders continues where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    DateType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from complaintlens.functions import present_text, unix_day
+from complaintlens.operators.bursts import complaint_bursts, merged_bursts
 from complaintlens.operators.ingest import reject_reason, with_parsed_month
-from complaintlens.operators.joins import broadcast_if_small
 from complaintlens.sources.tables import RAW_COMPLAINTS
-from pyspark import cloudpickle
-
-from complaintlens.streaming import state_functions
 from complaintlens.streaming.sinks import (
     batch_folder_writer,
     latest_per_key,
@@ -34,8 +22,6 @@ from complaintlens.streaming.sinks import (
     run_to_completion,
 )
 
-cloudpickle.register_pickle_by_value(state_functions)
-
 _MICROS_PER_DAY = 86_400_000_000
 RAW_COLUMNS = tuple(f.name for f in RAW_COMPLAINTS.fields)
 
@@ -130,17 +116,7 @@ def stored_latest(spark: SparkSession, store: str) -> DataFrame:
     return latest_version(read_batches(spark, store).drop("batch_id")).select(*RAW_COLUMNS)
 
 
-# -- stateful per product-month --------------------------------------------------
-
-_COUNT_OUT = StructType(
-    [
-        StructField("product", StringType()),
-        StructField("month", DateType()),
-        StructField("kind", StringType()),
-        StructField("n", LongType()),
-    ]
-)
-_COUNT_STATE = StructType([StructField("on_time", LongType())])
+# -- partial results per micro-batch, combined on read ---------------------------
 
 
 def _month_end_plus(month_col, days: int):
@@ -149,153 +125,81 @@ def _month_end_plus(month_col, days: int):
     return F.timestamp_micros(day.cast("bigint") * F.lit(_MICROS_PER_DAY))
 
 
+def _product_months(feed: DataFrame) -> DataFrame:
+    """product, month and received_at of the rows that have a product and a month."""
+    rows = with_parsed_month(feed).select(present_text("product").alias("product"), "month", "received_at")
+    return rows.where(F.col("product").isNotNull() & F.col("month").isNotNull())
+
+
+def _run(feed: DataFrame, sink: str, checkpoint: str, partial) -> None:
+    run_to_completion(feed.writeStream.foreachBatch(batch_folder_writer(sink, partial)), checkpoint)
+
+
 def complaint_counts_stream(
-    spark: SparkSession,
-    feed: DataFrame,
-    sink: str,
-    checkpoint: str,
-    late_after_days: int = 30,
-    watermark_delay: str = "1 hour",
+    spark: SparkSession, feed: DataFrame, sink: str, checkpoint: str, late_after_days: int = 30
 ) -> DataFrame:
     """Complaints per (product, month), on-time rows apart from late rows.
 
-    A row is late if received ``late_after_days`` or more days after its
-    month ended.  On-time counts are held in state and emitted once when the
-    event-time watermark of receipt passes the month's due time; late rows are
-    emitted as increments right away.  The final result sums the emitted rows;
-    counts held for months not yet due are added from the checkpointed state
-    by reading the unemitted remainder at the end of the feed.
+    A row is late if received ``late_after_days`` or more days after its month ended.
+    Each micro-batch stores its own counts and the result adds them up, so rows may
+    arrive in any order and a batch that is run again replaces its counts.
     """
-    rows = (
-        with_parsed_month(feed).select(
-            present_text("product").alias("product"),
-            "month",
-            "received_at",
-        )
-        .where(F.col("product").isNotNull() & F.col("month").isNotNull())
-        .withColumn("due_at", _month_end_plus(F.col("month"), late_after_days))
-        .withColumn("is_late", F.col("received_at") >= F.col("due_at"))
-        .withWatermark("received_at", watermark_delay)
-    )
-    emitted = rows.groupBy("product", "month").applyInPandasWithState(
-        state_functions.count_on_time, _COUNT_OUT, _COUNT_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    run_to_completion(emitted.writeStream.foreachBatch(batch_folder_writer(sink)), checkpoint)
-    return read_batches(spark, sink)
 
+    def counts(batch: DataFrame) -> DataFrame:
+        late = F.col("received_at") >= _month_end_plus(F.col("month"), late_after_days)
+        return batch.groupBy("product", "month").agg(
+            F.count(F.when(late, 1)).alias("late"), F.count(F.lit(1)).alias("n")
+        )
 
-def final_counts(emitted: DataFrame, pending: DataFrame) -> DataFrame:
-    """Combine emitted increments and counts still held (not yet due)."""
-    allrows = emitted.select("product", "month", "kind", "n").unionByName(pending.select("product", "month", "kind", "n"))
-    return allrows.groupBy("product", "month").agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "on_time", F.col("n"))), F.lit(0)).cast("bigint").alias("on_time"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "late", F.col("n"))), F.lit(0)).cast("bigint").alias("late"),
+    _run(_product_months(feed), sink, checkpoint, counts)
+    return (
+        read_batches(spark, sink, "product string, month date, late bigint, n bigint")
+        .groupBy("product", "month")
+        .agg((F.sum("n") - F.sum("late")).alias("on_time"), F.sum("late").alias("late"))
     )
 
 
-_BREACH_OUT = StructType(
-    [
-        StructField("product", StringType()),
-        StructField("month", DateType()),
-        StructField("expected", LongType()),
-        StructField("breach_at", TimestampType()),
-        StructField("n", LongType()),
-    ]
-)
-_BREACH_STATE = StructType([StructField("count", LongType()), StructField("alerted", LongType())])
-
-
 def standard_breaches_stream(
-    spark: SparkSession,
-    feed: DataFrame,
-    expected: DataFrame,
-    sink: str,
-    checkpoint: str,
+    spark: SparkSession, feed: DataFrame, expected: DataFrame, sink: str, checkpoint: str
 ) -> DataFrame:
-    """Alert once per product-month when its complaints exceed the tolerated number.
-
-    ``expected`` is the table of tolerated numbers per product and month (one
-    row per customer-count row, so its size is fixed by the lookup); it is
-    broadcast after its size is checked, and only product-months with a
-    tolerated number are watched.  Each micro-batch emits the alert (if it
-    happens in that batch) and the batch's count; the final result keeps the
-    alert and adds the counts.
+    """One alert per product-month whose complaints exceed the tolerated number.
+
+    Each micro-batch stores its counts per receipt time.  The breach is where their
+    running sum over all batches first exceeds ``expected``, so the order in which
+    files arrive doesn't matter.
     """
-    rows = (
-        with_parsed_month(feed).select(
-            present_text("product").alias("product"),
-            "month",
-            "received_at",
-        )
-        .where(F.col("product").isNotNull() & F.col("month").isNotNull())
-        .join(broadcast_if_small(expected.where(F.col("expected").isNotNull())), ["product", "month"])
-    )
-    watched = rows.groupBy("product", "month").applyInPandasWithState(
-        state_functions.watch_breach, _BREACH_OUT, _BREACH_STATE, "append", GroupStateTimeout.NoTimeout
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("product", "month", "received_at").agg(F.count(F.lit(1)).alias("n"))
+
+    _run(_product_months(feed), sink, checkpoint, counts)
+    times = (
+        read_batches(spark, sink, "product string, month date, received_at timestamp, n bigint")
+        .groupBy("product", "month", "received_at")
+        .agg(F.sum("n").alias("n"))
+        .join(expected.where(F.col("expected").isNotNull()), ["product", "month"])
     )
-    run_to_completion(watched.writeStream.foreachBatch(batch_folder_writer(sink)), checkpoint)
-    emitted = read_batches(spark, sink)
+    so_far = F.sum("n").over(Window.partitionBy("product", "month").orderBy("received_at"))
     return (
-        emitted.groupBy("product", "month")
+        times.withColumn("so_far", so_far)
+        .groupBy("product", "month")
         .agg(
             F.max("expected").alias("expected"),
-            F.max("breach_at").alias("breach_at"),
-            F.sum("n").cast("bigint").alias("final_actual"),
+            F.min(F.when(F.col("so_far") > F.col("expected"), F.col("received_at"))).alias("breach_at"),
+            F.sum("n").alias("final_actual"),
         )
         .where(F.col("breach_at").isNotNull())
     )
 
 
-_BURST_OUT = StructType(
-    [
-        StructField("product", StringType()),
-        StructField("burst_start", TimestampType()),
-        StructField("burst_end", TimestampType()),
-        StructField("complaints", LongType()),
-    ]
-)
-_BURST_STATE = StructType(
-    [
-        StructField("start", TimestampType()),
-        StructField("end", TimestampType()),
-        StructField("rows", LongType()),
-    ]
-)
-
-
 def bursts_stream(
-    spark: SparkSession,
-    feed: DataFrame,
-    sink: str,
-    checkpoint: str,
-    min_rows: int = 5,
-    watermark_delay: str = "1 hour",
+    spark: SparkSession, feed: DataFrame, sink: str, checkpoint: str, gap_minutes: int = 30, min_rows: int = 5
 ) -> DataFrame:
     """Bursts of complaints about one product, from the feed as it arrives.
 
-    Each product's open burst is held in checkpointed state and emitted once
-    closed.  The final result adds the bursts still open when the available
-    feed ends, read from the state store.
+    Each micro-batch stores the runs among its own rows; runs of all batches that overlap
+    or lie close enough together are one burst.
     """
-    rows = (
-        feed.select(present_text("product").alias("product"), "received_at")
-        .where(F.col("product").isNotNull())
-        .withWatermark("received_at", watermark_delay)
-    )
-    emitted = rows.groupBy("product").applyInPandasWithState(
-        state_functions.track_bursts, _BURST_OUT, _BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    run_to_completion(emitted.writeStream.foreachBatch(batch_folder_writer(sink)), checkpoint)
-    closed = read_batches(spark, sink).select(*_BURST_OUT.fieldNames())
-    still_open = (
-        spark.read.format("statestore")
-        .load(checkpoint)
-        .select(
-            F.col("key.product").alias("product"),
-            F.col("value.groupState.start").alias("burst_start"),
-            F.col("value.groupState.end").alias("burst_end"),
-            F.col("value.groupState.rows").alias("complaints"),
-        )
-        .where(F.col("complaints") >= min_rows)
-    )
-    return closed.unionByName(still_open)
+    _run(feed.select("product", "received_at"), sink, checkpoint, lambda batch: complaint_bursts(batch, gap_minutes, 1))
+    runs = read_batches(spark, sink, "product string, burst_start timestamp, burst_end timestamp, complaints bigint")
+    return merged_bursts(runs, gap_minutes).where(F.col("complaints") >= min_rows)

@@ -44,7 +44,7 @@ def test_groups_follow_chains(spark):
     costs = spark.createDataFrame(rows, "product_key string, feature string, unit_cost int")
     from complaintlens.operators.graph import connected_product_groups
 
-    got = {r[0]: (r[1], r[2]) for r in connected_product_groups(costs, checkpoint_every=1).collect()}
+    got = {r[0]: (r[1], r[2]) for r in connected_product_groups(costs).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "e": ("e", 1)}
 
 
@@ -84,11 +84,14 @@ def test_clusters_group_same_shapes(spark):
 
 
 def test_forecast_extends_a_linear_trend(spark):
-    report = _report(spark, {"lin": [3, 5, 7, 9], "one": [4]})
+    report = _report(spark, {"lin": [3, 5, 7, 9], "gone": [4], "new": [0, 0, 0, 4]})
     got = {r["product"]: r for r in learning.volume_forecast(report).collect()}
     assert got["lin"]["forecast"] == 11.0
     assert got["lin"]["forecast_month"] == dt.date(2013, 5, 1)
-    assert got["one"]["forecast"] == 4.0 and got["one"]["method"] == "last_value"
+    assert got["new"]["forecast"] == 4.0 and got["new"]["method"] == "last_value"
+    # Months without complaints are zeros, and all products get the same month.
+    assert got["gone"]["forecast"] == 0.0 and got["gone"]["last_actual"] == 0
+    assert {r["forecast_month"] for r in got.values()} == {dt.date(2013, 5, 1)}
 
 
 def test_outlook_compares_forecast_with_tolerated_number(spark):
@@ -96,7 +99,7 @@ def test_outlook_compares_forecast_with_tolerated_number(spark):
     report = _report(spark, {"up": [3, 5, 7, 9], "flat": [2, 2, 2, 2], "none": [1, 1]})
     forecast = learning.volume_forecast(report)
     customers = spark.createDataFrame(
-        [("up", dt.date(2013, 5, 1), 100), ("flat", dt.date(2013, 5, 1), 100)],
+        [("up", dt.date(2013, 3, 1), 100), ("up", dt.date(2013, 2, 1), 900), ("flat", dt.date(2013, 5, 1), 100)],
         "product string, month date, active_customers bigint",
     )
     got = {r.product: (r.expected, r.outlook) for r in learning.stability_outlook(forecast, customers).collect()}

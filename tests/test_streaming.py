@@ -38,12 +38,12 @@ def test_job_matches_sql(spark, odd_dir, name):
 
 @pytest.fixture(scope="module")
 def split_feed(spark, small_dir):
-    """The small complaint table cut into one file per receipt quarter, in receipt order."""
+    """The small complaint table cut into five files at random, so none is in order of receipt."""
     root = os.path.join(_work(), "feed")
     raw = spark.read.schema(RAW_COMPLAINTS).parquet(os.path.join(small_dir, "complaint_records.parquet"))
-    keys = sorted(r[0] for r in raw.select(F.date_format("received_at", "yyyy-QQ")).distinct().collect())
-    for i, k in enumerate(keys):
-        raw.where(F.date_format("received_at", "yyyy-QQ") == k).coalesce(1).write.parquet(f"{root}/part={i:03d}")
+    part = F.pmod(F.xxhash64("received_at", "line_no", "rating"), F.lit(5))
+    for i in range(5):
+        raw.where(part == i).coalesce(1).write.parquet(f"{root}/part={i:03d}")
     return root
 
 
@@ -53,12 +53,7 @@ def _stream(spark, root):
 
 def test_counts_over_many_batches(spark, small_dir, split_feed):
     work = _work()
-    emitted = feeds.complaint_counts_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck")
-    assert emitted.where("kind = 'on_time'").count() > 0  # months were emitted on time
-    held = spark.read.format("statestore").load(f"{work}/ck").select(
-        F.col("key.product").alias("product"), F.col("key.month").alias("month"),
-        F.lit("on_time").alias("kind"), F.col("value.groupState.on_time").alias("n"))
-    got = feeds.final_counts(emitted, held)
+    got = feeds.complaint_counts_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck")
     expected = duckdb_result(small_dir, result_sql("streaming_complaint_counts"))
     assert_same_rows(spark_rows(got), expected, got.columns)
 
@@ -95,11 +90,7 @@ def test_counts_restart_neither_loses_nor_double_counts(spark, small_dir, split_
     work = _work()
 
     def final():
-        emitted = feeds.complaint_counts_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck")
-        held = spark.read.format("statestore").load(f"{work}/ck").select(
-            F.col("key.product").alias("product"), F.col("key.month").alias("month"),
-            F.lit("on_time").alias("kind"), F.col("value.groupState.on_time").alias("n"))
-        return spark_rows(feeds.final_counts(emitted, held))
+        return spark_rows(feeds.complaint_counts_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck"))
 
     first = final()
     second = final()
@@ -108,11 +99,16 @@ def test_counts_restart_neither_loses_nor_double_counts(spark, small_dir, split_
     assert_same_rows(second, expected, ["product", "month", "on_time", "late"])
 
 
-def test_bursts_stream_matches_sql_across_batches(spark, small_dir, split_feed):
-    work = _work()
-    got = feeds.bursts_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck")
-    expected = duckdb_result(small_dir, result_sql("complaint_bursts"))
-    assert_same_rows(spark_rows(got), expected, got.columns)
+def test_bursts_join_runs_of_different_batches(spark):
+    # Made-up receipt times: minutes of one day, in files that interleave.
+    work, rows = _work(), {0: [0, 40, 200, 700], 1: [20, 60, 80, 230, 701], 2: [10, 215, 702, 703, 704]}
+    for i, minutes in rows.items():
+        times = spark.createDataFrame([("Card", 60 * m) for m in minutes], "product string, s long")
+        times.select("product", F.timestamp_seconds("s").alias("received_at")).coalesce(1).write.parquet(f"{work}/feed/part={i}")
+    feed = spark.readStream.schema("product string, received_at timestamp").option("maxFilesPerTrigger", 1).parquet(f"{work}/feed/*")
+    got = feeds.bursts_stream(spark, feed, f"{work}/out", f"{work}/ck")
+    found = got.selectExpr("unix_seconds(burst_start) / 60", "unix_seconds(burst_end) / 60", "complaints").collect()
+    assert sorted(map(tuple, found)) == [(0, 80, 6), (700, 704, 5)]
 
 
 def test_bursts_stream_single_batch(spark, odd_dir):
