@@ -21,6 +21,8 @@ from complaintlens.llm.common import map_batches, map_partitions, stored
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
+#: Characters encoded at once: the tokenizer's expression fails on very long runs of white space.
+CHARS_TOGETHER = 50_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -42,6 +44,11 @@ def _encoding(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={START: size, END: size + 1})
 
 
+def _encode(code: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of the whole ``text``; they decode to it wherever it was cut in between."""
+    return [x for at in range(0, len(text), CHARS_TOGETHER) for x in code.encode_ordinary(text[at : at + CHARS_TOGETHER])]
+
+
 def format_turns(turns: DataFrame, ranks_path: str) -> DataFrame:
     """One row per turn: conv_id, turn, ids, text_start, text_end, learned and conv_offset.
 
@@ -59,7 +66,7 @@ def format_turns(turns: DataFrame, ranks_path: str) -> DataFrame:
         rows = {n: [] for n in ("place", "ids", "text_start", "text_end", "learned")}
         for role, text in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             role, text = role or "", text or ""
-            segments = [[start], code.encode_ordinary(escape(role) + "\n"), code.encode_ordinary(escape(text)), [end], code.encode_ordinary("\n")]
+            segments = [[start], _encode(code, escape(role) + "\n"), _encode(code, escape(text)), [end], _encode(code, "\n")]
             bounds = np.cumsum([len(s) for s in segments])
             rows["ids"].append([x for s in segments for x in s])
             rows["text_start"].append(int(bounds[1]))

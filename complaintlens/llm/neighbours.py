@@ -67,8 +67,12 @@ def _nearest(nodes: np.ndarray, small: list[bytes], keep: int) -> Iterator[tuple
         yield node, ids.tobytes(), row.tobytes()
 
 
-def _by_node(df: DataFrame, schema: str, most: int, function: Callable[[int, list[tuple]], Iterator[tuple]]) -> DataFrame:
-    """``function(key, rows)`` for the rows of each first column; at most ``most`` rows are held."""
+def _by_node(df: DataFrame, schema: str, most: int, function: Callable[[int, list[tuple]], Iterator[tuple]], fold: bool = False) -> DataFrame:
+    """``function(key, rows)`` for the rows of each first column; at most ``most`` rows are held.
+
+    With ``fold`` the rows held are replaced by their result when there are so many, and no
+    row is left out; without it the function sees the first ones only.
+    """
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches):
@@ -80,6 +84,8 @@ def _by_node(df: DataFrame, schema: str, most: int, function: Callable[[int, lis
                     if held:
                         out += function(key, held)
                     key, held = row[0], []
+                if fold and len(held) == most:
+                    held = [r[1:] for r in function(key, held)]
                 if len(held) < most:
                     held.append(row[1:])
             yield dict(zip(names, zip(*out))) if out else {n: [] for n in names}
@@ -100,7 +106,7 @@ def _kept(found: DataFrame, keep: int) -> DataFrame:
         yield node, ids[order].tobytes(), distances[first][order].tobytes()
 
     grouped = found.select("node", "ids", "distances").repartition("node").sortWithinPartitions("node")
-    return _by_node(grouped, _GRAPH, 100_000, best)
+    return _by_node(grouped, _GRAPH, 1000, best, fold=True)
 
 
 def _edges(graph: DataFrame) -> DataFrame:

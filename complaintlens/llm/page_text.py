@@ -7,6 +7,7 @@ nearest decided neighbour in the same part of the page.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -61,6 +62,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, int]] = [("", "", 0)]  # (tag, kind, part)
+        self.open_tags: Counter[str] = Counter()
         self.parts = 0
         self.blocks: list[_Block] = []
         self.fresh = True
@@ -95,12 +97,14 @@ class _Blocks(HTMLParser):
             return
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
+            self.open_tags["p"] -= 1
         kind = self._kind(tag, attrs)
         part = self.open[-1][2]
         if kind != self.open[-1][1]:
             self.parts += 1
             part = self.parts
         self.open.append((tag, kind, part))
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -108,10 +112,14 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
             self.fresh = True
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
+        closed = ""
+        while self.open_tags[tag] and closed != tag:
+            closed, _, _ = self.open.pop()
+            self.open_tags[closed] -= 1
+
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![if IE]>`` mean nothing in HTML: they end with the next ``>``."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data):
         _, kind, part = self.open[-1]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +40,12 @@ def _scanner(rules: tuple[Rule, ...]) -> Scanner:
 def text_spans(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the secrets in ``text`` in code points, the end exclusive."""
     data = (text or "").encode("utf-8", "surrogatepass")
-    plain = len(data) == len(text or "")
-    point = (lambda at: at) if plain else (lambda at: len(data[:at].decode("utf-8", "surrogatepass")))
-    return [(rules[k].kind, point(a), point(b)) for a, k, b in _scanner(rules).spans(data)]
+    spans = _scanner(rules).spans(data)
+    if spans and len(data) > len(text):
+        # Bytes before each place that go on with a character are no code points of their own.
+        inner = np.concatenate([[0], np.cumsum((np.frombuffer(data, dtype=np.uint8) & 0xC0) == 0x80)])
+        spans = [(a - int(inner[a]), k, b - int(inner[b])) for a, k, b in spans]
+    return [(rules[k].kind, a, b) for a, k, b in spans]
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:

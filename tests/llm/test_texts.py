@@ -110,3 +110,17 @@ def test_chat_is_a_round_trip(spark):
     for text in (hostile, "<|", "<\\\\\\|", ""):
         assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
     assert chat.read_conversations(chat.format_turns(df.limit(0), path), path).count() == 0
+
+
+def test_chat_encodes_very_long_white_space():
+    code = chat._encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    text = " " * 1_000_000 + "é\n" * 60_000
+    assert code.decode(chat._encode(code, text)) == text
+
+
+def test_page_text_reads_on_after_broken_markup():
+    # Deliberately broken declarations and stray end tags.
+    page = "<article><p>One <![if x]>two</p><![endif]><![ ><p>three</i></b></p><![x[</article>"
+    assert page_text.main_text(page).startswith("One two\nthree")
+    deep = "<article>" + "<b>" * 30_000 + "word" + "</i>" * 30_000 + "</article><p>after"
+    assert page_text.main_text(deep) == "word"
