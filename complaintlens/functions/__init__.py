@@ -8,8 +8,7 @@ from complaintlens.functions.text import (
     product_key,
 )
 from complaintlens.functions.dates import (
-    month_from_date_text,
-    month_from_month_text,
+    month_end_plus,
     month_label,
     month_index,
     parse_month_argument,
@@ -24,8 +23,7 @@ __all__ = [
     "whole_number",
     "strict_whole_number",
     "product_key",
-    "month_from_date_text",
-    "month_from_month_text",
+    "month_end_plus",
     "month_label",
     "month_index",
     "parse_month_argument",

@@ -25,25 +25,6 @@ def _digit_count(trimmed: Column) -> Column:
     return F.length(trimmed) - F.when(signed, 1).otherwise(0)
 
 
-def _year(token: Column) -> Column:
-    """Year from a token under the century rule, NULL when invalid."""
-    trimmed = F.trim(token)
-    value = whole_number(token)
-    n = _digit_count(trimmed)
-    return (
-        F.when(value.isNull(), None)
-        .when(n <= 2, F.when(value < 70, value + 2000).otherwise(value + 1900))
-        .when(n == 4, value)
-    )
-
-
-def _month_from_tokens(parts: Column, min_tokens: int, month_at: int, year_at: int) -> Column:
-    month = whole_number(F.get(parts, month_at))
-    year = _year(F.get(parts, year_at))
-    ok = (F.size(parts) >= min_tokens) & month.between(1, 12) & (year >= 1)
-    return F.when(ok, F.make_date(year, month, F.lit(1)))
-
-
 def with_month(
     df,
     text_col: str,
@@ -54,8 +35,8 @@ def with_month(
 ):
     """Add column ``out``: the month parsed from ``text_col`` split on ``/``.
 
-    Same rule as :func:`month_from_date_text`, computed in stages (tokens,
-    numbers, year, month) so that each token is trimmed, matched and cast
+    At least ``min_tokens`` tokens are needed and further ones are ignored.
+    Computed in stages (tokens, numbers, year, month) so that each token is trimmed, matched and cast
     once per row and the projections stay small enough for whole-stage code
     generation.
     """
@@ -82,22 +63,6 @@ def with_month(
     return staged.select("*", F.explode(F.array(month)).alias(out)).drop(*tmp)
 
 
-def month_from_date_text(c: str | Column = "date_text") -> Column:
-    """First day of the month of an ``M/d/yy`` date; the day is ignored.
-
-    Needs at least three ``/``-separated tokens: token 1 is the month (1-12),
-    token 3 the year.  Further tokens are ignored.  NULL when invalid.
-    """
-    c = F.col(c) if isinstance(c, str) else c
-    return _month_from_tokens(F.split(c, "/"), 3, 0, 2)
-
-
-def month_from_month_text(c: str | Column = "month_text") -> Column:
-    """First day of the month of an ``M/yy`` month; further tokens ignored."""
-    c = F.col(c) if isinstance(c, str) else c
-    return _month_from_tokens(F.split(c, "/"), 2, 0, 1)
-
-
 def month_label(c: str | Column = "month") -> Column:
     """``M/yy`` label of a month date, without a leading zero (``1/13``)."""
     c = F.col(c) if isinstance(c, str) else c
@@ -110,6 +75,12 @@ def month_index(c: str | Column = "month") -> Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
+def month_end_plus(month: Column, days: int) -> Column:
+    """Timestamp of 00:00 UTC, ``days`` days after the first day of the next month."""
+    day = F.unix_date(F.add_months(month, 1)) + F.lit(days)
+    return F.timestamp_micros(day.cast("bigint") * F.lit(_MICROS_PER_DAY))
+
+
 def unix_day(ts: str | Column) -> Column:
     """Whole days since 1970-01-01 UTC of a timestamp, rounded down.
 

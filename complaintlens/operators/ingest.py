@@ -41,16 +41,18 @@ REPORT_NEEDS = {
 }
 
 
-def typed_complaints(raw: DataFrame) -> DataFrame:
+def typed_complaints(raw: DataFrame, dated: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per raw complaint row, repeats kept.
 
     ``month`` is the first day of the complaint month (NULL if the date is not
     a valid ``M/d/yy``); texts are exact or NULL; numbers are whole numbers or
-    NULL.  Projection only: no shuffle.
+    NULL.  Projection only: no shuffle.  Without ``dated`` there is no ``month`` and the
+    dates are neither read nor parsed.  Columns named in ``keep`` stay as they are.
     """
-    return with_month(raw, "date_text", "month", 3, 0, 2).select(
+    rows = with_month(raw, "date_text", "month", 3, 0, 2) if dated else raw
+    return rows.select(
         present_text("complaint_id").alias("complaint_id"),
-        "month",
+        *(["month"] if dated else []),
         present_text("mode").alias("mode"),
         present_text("product").alias("product"),
         present_text("feature").alias("feature"),
@@ -59,6 +61,7 @@ def typed_complaints(raw: DataFrame) -> DataFrame:
         "source_file",
         "line_no",
         "received_at",
+        *keep,
     )
 
 
@@ -70,24 +73,6 @@ def usable_for(report: str) -> Column:
     return cond
 
 
-def dated_rows(typed: DataFrame) -> DataFrame:
-    """Rows with a valid complaint month (the channel report does not need one)."""
-    return typed.where(F.col("month").isNotNull())
-
-
-def split_rejects(typed: DataFrame, required: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """Split typed rows into those with every ``required`` field and the rest.
-
-    The rest carry ``reason``: ``<field>_missing_or_invalid`` for the first
-    required field that is NULL.  Nothing stops at a bad row.
-    """
-    ok = F.lit(True)
-    for field in required:
-        ok = ok & F.col(field).isNotNull()
-    reason = F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f"{f}_missing_or_invalid")) for f in required])
-    return typed.where(ok), typed.where(~ok).withColumn("reason", reason)
-
-
 def one_per_key(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """One row per key holding the largest ``value``: repeated rows never add up."""
     return df.groupBy(*keys).agg(F.max(value).alias(value))
@@ -200,6 +185,17 @@ def active_customers_lookup(raw: DataFrame) -> DataFrame:
     )
 
 
+def channel_customers_lookup(raw: DataFrame) -> DataFrame:
+    """One row per exact (product, month, mode): the largest usable count of the channel's customers."""
+    rows = with_month(raw, "month_text", "month", 2, 0, 1).select(
+        present_text("product").alias("product"),
+        "month",
+        present_text("mode").alias("mode"),
+        whole_number("active_customers").cast("bigint").alias("active_customers"),
+    )
+    return one_per_key(rows.dropna(), ["product", "month", "mode"], "active_customers")
+
+
 def active_customer_rejects(raw: DataFrame) -> DataFrame:
     return (
         active_customer_rows(raw)

@@ -135,3 +135,42 @@ def channel_mix_shift(typed: DataFrame) -> DataFrame:
         .withColumn("share_change", (F.col("share") - F.col("prev_share")) * 100)
         .select("product", "month", "mode", "complaints", "share", "prev_share", "share_change")
     )
+
+
+def channel_complaint_rates(typed: DataFrame, channel_customers: DataFrame) -> DataFrame:
+    """Complaints per thousand customers who used a channel, per product, month and channel.
+
+    Channels without customers have no rate and no row; those without complaints have rate 0.
+    """
+    counts = typed.where("product is not null and month is not null and mode is not null").groupBy("product", "month", "mode").agg(F.count(F.lit(1)).alias("n"))
+    actual = F.coalesce("n", F.lit(0)).cast("bigint")
+    return channel_customers.where("active_customers > 0").join(counts, ["product", "month", "mode"], "left").select(
+        "product", "month", "mode", actual.alias("actual"), "active_customers", (actual * 1000.0 / F.col("active_customers")).alias("per_thousand")
+    )
+
+
+def faster_channel_advice(typed: DataFrame, min_complaints: int = 5) -> DataFrame:
+    """Channels that answer slower than another one rated at least as high, with the time it would save.
+
+    Of all channels rated as high or higher for a product's feature, a window finds the
+    fastest; no channels are paired.
+    """
+    rows = typed.where("product is not null and feature is not null and mode is not null and response_time is not null and rating is not null")
+    groups = (
+        rows.groupBy(product_key("product").alias("product_key"), "feature", F.lower(F.trim("mode")).alias("channel"))
+        .agg(F.count(F.lit(1)).alias("complaints"), F.avg("response_time").alias("avg_response_time"), F.avg("rating").alias("rating"))
+        .where(F.col("complaints") >= min_complaints)
+    )
+    as_good = Window.partitionBy("product_key", "feature").orderBy(F.col("rating").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    fastest = F.min(F.struct("avg_response_time", (-F.col("rating")).alias("worse"), "channel")).over(as_good)
+    saved = F.col("avg_response_time") - F.col("fastest.avg_response_time")
+    return groups.withColumn("fastest", fastest).where(saved > 0).select(
+        "product_key",
+        "feature",
+        "channel",
+        "complaints",
+        "avg_response_time",
+        F.col("fastest.channel").alias("faster_channel"),
+        F.col("fastest.avg_response_time").alias("faster_response_time"),
+        (F.col("complaints") * saved).alias("time_saved"),
+    )

@@ -329,3 +329,53 @@ def complaints_per_thousand(baseline: DataFrame) -> DataFrame:
         "active_customers",
         (F.col("actual").cast("double") * 1000 / ac.cast("double")).alias("per_thousand"),
     )
+
+
+SUMMARY_COLUMNS = ("product_months", "over_standard", "no_baseline", "zero_expected")
+_RATES = -(2**31), 2**31 - 1  # every rate there can be
+_RATES_PER_BUCKET = 1 << 16
+
+
+def summary_at_rates(baseline: DataFrame, rates: DataFrame) -> DataFrame:
+    """The stability report summarized at each ``rate_pct`` of ``rates``, however many there are.
+
+    Each product-month expects nobody, or is over the standard, for one range of rates.  So
+    it adds one where the range starts and takes it off behind the end, and a running sum
+    over these changes gives the count at any rate.  The sum runs in buckets of rates: no
+    task sorts all changes, and there are at most 65,536 buckets.
+    """
+    size = F.abs("active_customers")
+    # Rates up to ``none`` (in size) expect nobody; up to ``over`` the complaints exceed the number.
+    none, over = (int_div(x, F.nullif(size, F.lit(0))) for x in (F.lit(99), F.col("actual") * 100 - 1))
+    positive = F.col("active_customers") > 0
+
+    def span(kind: str, first: Column, last: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), first.cast("bigint").alias("first"), last.cast("bigint").alias("last"))
+
+    low, high = map(F.lit, _RATES)
+    spans = F.array(
+        span("product_months", low, high),
+        F.when(size.isNull(), span("no_baseline", low, high)),
+        F.when(size == 0, span("zero_expected", low, high)).when(size > 0, span("zero_expected", -none, none)),
+        F.when(positive, span("over_standard", none + 1, over)).when(size > 0, span("over_standard", -over, -none - 1)),
+    )
+    ranges = baseline.select(F.explode(spans).alias("s")).select("s.*").where("first <= last")
+    change = F.explode(F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("n")), F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("n"))))
+    changes = ranges.select("kind", change.alias("c")).select("kind", F.greatest("c.at", low).alias("at"), "c.n").where(F.col("at") <= high)
+    asked = rates.select(F.lit(None).cast("string").alias("kind"), F.col("rate_pct").cast("bigint").alias("at"), F.lit(0).alias("n"))
+    points = changes.union(asked.distinct()).groupBy("at").agg(
+        *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(k) for k in SUMMARY_COLUMNS),
+        F.max(F.col("kind").isNull()).alias("asked"),
+    )
+    points = points.withColumn("bucket", F.floor(F.col("at") / _RATES_PER_BUCKET))
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = points.groupBy("bucket").agg(*(F.sum(k).alias(k) for k in SUMMARY_COLUMNS)).select(
+        "bucket", *(F.coalesce(F.sum(k).over(earlier), F.lit(0)).alias(f"{k}_before") for k in SUMMARY_COLUMNS)
+    )
+    so_far = Window.partitionBy("bucket").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    sums = (F.col(f"{k}_before") + F.sum(k).over(so_far) for k in SUMMARY_COLUMNS)
+    return (
+        points.join(buckets, "bucket")
+        .select(F.col("at").cast("int").alias("rate_pct"), "asked", *(x.alias(k) for x, k in zip(sums, SUMMARY_COLUMNS)))
+        .where("asked").drop("asked")
+    )

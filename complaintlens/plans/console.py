@@ -10,11 +10,6 @@ from complaintlens.operators.ingest import feature_complaints, mode_complaints
 from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints
 from complaintlens.sources import tables
 
-# Largest number of distinct rates evaluated in one pass; more are taken in
-# further passes of this size, so the literal rate list stays bounded.
-RATES_PER_PASS = 1_000
-
-
 def _replay(spark: SparkSession, folder: str) -> DataFrame:
     return console.session_replay(tables.report_requests(spark, folder))
 
@@ -61,38 +56,12 @@ def serve_mode_requests(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("request_id", "product", "mode", "avg_rating", "priority")
 
 
-def stability_at_rates(baseline: DataFrame, rates: list[int]) -> DataFrame:
-    """Summary of the stability report at each rate in ``rates``."""
-    graded = stability.with_stability(
-        baseline.withColumn("rate_pct", F.explode(F.array(*[F.lit(int(r)) for r in rates]))),
-        F.col("rate_pct"),
-    )
-    return graded.groupBy("rate_pct").agg(
-        F.count(F.lit(1)).alias("product_months"),
-        F.count(F.when((F.col("status") == "ok") & (F.col("stability_ratio") < 0), 1)).alias("over_standard"),
-        F.count(F.when(F.col("status") == "no_baseline", 1)).alias("no_baseline"),
-        F.count(F.when(F.col("status") == "zero_expected", 1)).alias("zero_expected"),
-    )
-
-
 def stability_request_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """For every served stability request, the stability report summarized at its rate.
-
-    The report at a rate depends only on the rate, so each distinct rate is
-    evaluated once over the product x month grid and joined back to the
-    requests.  The distinct rates (typed by people, few) are the only values
-    brought to the driver, in passes of at most ``RATES_PER_PASS``.
-    """
+    """For every served stability request, the stability report summarized at its rate."""
     requests = console.served(_replay(spark, folder), 1).select("request_id", "rate_pct")
-    rates = sorted(r["rate_pct"] for r in requests.select("rate_pct").distinct().collect())
     baseline = stability.complaint_baseline(typed_complaints(spark, folder), active_customers(spark, folder))
-    schema = "rate_pct int, product_months bigint, over_standard bigint, no_baseline bigint, zero_expected bigint"
-    summary = spark.createDataFrame([], schema)
-    for start in range(0, len(rates), RATES_PER_PASS):
-        summary = summary.unionByName(stability_at_rates(baseline, rates[start : start + RATES_PER_PASS]))
-    return requests.join(summary, "rate_pct").select(
-        "request_id", "rate_pct", "product_months", "over_standard", "no_baseline", "zero_expected"
-    )
+    summary = stability.summary_at_rates(baseline, requests.select("rate_pct"))
+    return requests.join(summary, "rate_pct").select("request_id", "rate_pct", *stability.SUMMARY_COLUMNS)
 
 
 def request_selection_counts(spark: SparkSession, folder: str) -> DataFrame:

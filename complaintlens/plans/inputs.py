@@ -12,6 +12,11 @@ def typed_complaints(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.typed_complaints(tables.complaint_records(spark, folder))
 
 
+def undated_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed complaints for reports over all months: the dates are not read."""
+    return ingest.typed_complaints(tables.complaint_records(spark, folder), dated=False)
+
+
 def active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.active_customers_lookup(tables.active_customer_counts(spark, folder))
 

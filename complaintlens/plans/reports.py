@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import features, modes, stability, statistics
-from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints
+from complaintlens.operators import customers, features, ingest, modes, restatements, stability, statistics
+from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints, undated_complaints
+from complaintlens.sources import tables
 
 
 # -- stability ---------------------------------------------------------------
@@ -150,12 +151,12 @@ def channel_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
 
 def mode_report(spark: SparkSession, folder: str, product: str | None = None) -> DataFrame:
     """Support channels per product ranked by mean rating."""
-    return modes.mode_report(typed_complaints(spark, folder), product)
+    return modes.mode_report(undated_complaints(spark, folder), product)
 
 
 def mode_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each product's complaints per channel."""
-    return modes.mode_share(typed_complaints(spark, folder))
+    return modes.mode_share(undated_complaints(spark, folder))
 
 
 def monthly_mode_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,27 +166,27 @@ def monthly_mode_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_time_by_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Response time per product and channel."""
-    return modes.response_time_by_mode(typed_complaints(spark, folder))
+    return modes.response_time_by_mode(undated_complaints(spark, folder))
 
 
 def complaint_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and ratings by product and channel with subtotals and a total."""
-    return modes.complaint_rollup(typed_complaints(spark, folder))
+    return modes.complaint_rollup(undated_complaints(spark, folder))
 
 
 # -- statistics --------------------------------------------------------------
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return statistics.rating_distribution(typed_complaints(spark, folder))
+    return statistics.rating_distribution(undated_complaints(spark, folder))
 
 
 def rating_response_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return statistics.rating_response_correlation(typed_complaints(spark, folder))
+    return statistics.rating_response_correlation(undated_complaints(spark, folder))
 
 
 def response_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return statistics.response_time_quantiles(typed_complaints(spark, folder))
+    return statistics.response_time_quantiles(undated_complaints(spark, folder))
 
 
 def approx_distinct_complaint_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,3 +237,27 @@ def product_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
             "top_mode",
         )
     )
+
+
+# -- channels, customers and late corrections -----------------------------------
+
+
+def channel_complaint_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints per thousand users of a channel, per product, month and channel."""
+    users = ingest.channel_customers_lookup(tables.read_table(spark, folder, "channel_customer_counts"))
+    return modes.channel_complaint_rates(typed_complaints(spark, folder), users)
+
+
+def faster_channel_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Which channel would answer a feature's complaints faster without being rated worse."""
+    return modes.faster_channel_advice(undated_complaints(spark, folder))
+
+
+def repeat_complainants(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who complained and those who came back within three months."""
+    return customers.repeat_complainants(typed_complaints(spark, folder), tables.read_table(spark, folder, "complaint_customers"))
+
+
+def month_end_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-months whose count changed after closing through late or corrected lines."""
+    return restatements.month_end_restatements(tables.complaint_records(spark, folder), active_customers(spark, folder))

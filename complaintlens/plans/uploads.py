@@ -100,6 +100,12 @@ def stored_uploads(spark: SparkSession, store: str) -> DataFrame:
     return rows.join(committed, "load_id", "left_semi").select(*STORED_COLUMNS)
 
 
+def stored_malformed(spark: SparkSession, store: str) -> DataFrame:
+    """The malformed lines of committed loads, with the reason."""
+    committed = spark.read.parquet(f"{store}/manifest").select("load_id").distinct()
+    return spark.read.parquet(f"{store}/malformed").join(committed, "load_id", "left_semi").drop("load_id")
+
+
 def upload_files_to_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Parse, type and append uploaded complaint files to the stored complaint table."""
     return load_uploads(spark, tables.upload_lines(spark, folder), store or new_work_dir(spark, "uploads"))

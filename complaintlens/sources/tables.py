@@ -71,7 +71,13 @@ REPORT_REQUESTS = StructType(
     ]
 )
 
+COMPLAINT_CUSTOMERS = StructType([StructField("complaint_id", StringType()), StructField("customer_id", LongType())])
+
+CHANNEL_CUSTOMERS = StructType([StructField(name, StringType()) for name in ("product", "mode", "active_customers", "month_text")])
+
 SCHEMAS = {
+    "complaint_customers": COMPLAINT_CUSTOMERS,
+    "channel_customer_counts": CHANNEL_CUSTOMERS,
     "complaint_records": RAW_COMPLAINTS,
     "active_customer_counts": RAW_ACTIVE_CUSTOMERS,
     "service_cost_rates": RAW_SERVICE_COSTS,

@@ -8,22 +8,23 @@ again with the same folders continues where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from complaintlens.functions import present_text, unix_day
+from complaintlens.functions import month_end_plus, present_text, unix_day
 from complaintlens.operators.bursts import complaint_bursts, merged_bursts
 from complaintlens.operators.ingest import reject_reason, with_parsed_month
 from complaintlens.sources.tables import RAW_COMPLAINTS
 from complaintlens.streaming.sinks import (
     batch_folder_writer,
-    latest_per_key,
     read_batches,
     run_to_completion,
 )
 
 _MICROS_PER_DAY = 86_400_000_000
 RAW_COLUMNS = tuple(f.name for f in RAW_COMPLAINTS.fields)
+_STORED = StructType([*RAW_COMPLAINTS.fields, StructField("batch_id", LongType()), StructField("part", LongType())])
 
 
 # -- exact duplicates ----------------------------------------------------------
@@ -46,35 +47,42 @@ def dedup_stream(spark: SparkSession, feed: DataFrame, sink: str, checkpoint: st
 # -- windowed intake counts ---------------------------------------------------------
 
 
+def _utc_midnight(day: Column) -> Column:
+    return F.timestamp_micros(day * F.lit(_MICROS_PER_DAY))
+
+
 def daily_intake_stream(spark: SparkSession, feed: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Rows, distinct files and stability rejects per UTC day of receipt.
 
-    An update-mode aggregation keyed by day; the state is one row per day.
+    Each micro-batch stores its counts per day and file; the result adds them up.
     """
-    agg = with_parsed_month(feed).groupBy(F.window("received_at", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.collect_set("source_file").alias("file_set"),
-        F.count(F.when(reject_reason("stability").isNotNull(), 1)).alias("stability_rejects"),
-    )
-    out = agg.select(
-        F.date_from_unix_date(unix_day(F.col("w.start")).cast("int")).alias("day"),
-        "row_count",
-        F.size("file_set").cast("bigint").alias("files"),
-        "stability_rejects",
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("day", "source_file").agg(
+            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejects")
+        )
+
+    rows = with_parsed_month(feed.where("received_at is not null"))
+    _run(rows.select(unix_day("received_at").alias("day"), "source_file", reject_reason("stability").alias("reason")), sink, checkpoint, counts)
+    files = read_batches(spark, sink, "day bigint, source_file string, n bigint, rejects bigint").groupBy("day", "source_file")
+    return files.agg(F.sum("n").alias("n"), F.sum("rejects").alias("rejects")).groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("day")).agg(
+        F.sum("n").alias("row_count"), F.count("source_file").alias("files"), F.sum("rejects").alias("stability_rejects")
     )
-    run_to_completion(out.writeStream.outputMode("update").foreachBatch(batch_folder_writer(sink)), checkpoint)
-    return latest_per_key(read_batches(spark, sink), ["day"])
 
 
 def weekly_sliding_stream(spark: SparkSession, feed: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Complaints per product over 7-day windows sliding by one day (UTC days)."""
-    rows = feed.select(present_text("product").alias("product"), "received_at").where(F.col("product").isNotNull())
-    agg = rows.groupBy("product", F.window("received_at", "7 days", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("complaints")
+    """Complaints per product over 7-day windows sliding by one day (UTC days).
+
+    Each micro-batch stores its counts per product and day.  Only these few counts, and not
+    the rows, are added to the seven windows they belong to.
+    """
+    rows = feed.select(present_text("product").alias("product"), unix_day("received_at").alias("day")).dropna()
+    _run(rows, sink, checkpoint, lambda batch: batch.groupBy("product", "day").agg(F.count(F.lit(1)).alias("n")))
+    days = read_batches(spark, sink, "product string, day bigint, n bigint").groupBy("product", "day").agg(F.sum("n").alias("n"))
+    windows = days.select("product", "n", F.explode(F.sequence(F.col("day") - 6, F.col("day"))).alias("first"))
+    return windows.groupBy("product", "first").agg(F.sum("n").alias("complaints")).select(
+        "product", _utc_midnight(F.col("first")).alias("window_start"), _utc_midnight(F.col("first") + 7).alias("window_end"), "complaints"
     )
-    out = agg.select("product", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "complaints")
-    run_to_completion(out.writeStream.outputMode("update").foreachBatch(batch_folder_writer(sink)), checkpoint)
-    return latest_per_key(read_batches(spark, sink), ["product", "window_start"])
 
 
 # -- incremental upsert ------------------------------------------------------------
@@ -97,32 +105,46 @@ def latest_version(rows: DataFrame) -> DataFrame:
     )
 
 
-def incremental_load_stream(spark: SparkSession, feed: DataFrame, store: str, checkpoint: str) -> DataFrame:
-    """Merge deliveries batch by batch into a table keyed by (source_file, line_no).
+def incremental_load_stream(spark: SparkSession, feed: DataFrame, store: str, checkpoint: str, parts: int = 16) -> DataFrame:
+    """Merge deliveries batch by batch into a table with one row per (source_file, line_no).
 
-    Each micro-batch is reduced to its latest version per key and written to
-    its own batch folder; readers reduce the batch folders the same way.
-    ``max`` is associative and commutative, so the result does not depend on
-    batch boundaries, order within a batch, or replays.
+    A hash of the key deals the table over ``parts`` parts.  A micro-batch writes a new version
+    of the parts it touches, merged with the rows they had, and leaves the others alone.
+    The version appears when its write commits, and a batch that is run again replaces its own.
     """
-    run_to_completion(
-        feed.writeStream.foreachBatch(batch_folder_writer(store, latest_version)),
-        checkpoint,
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        part = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(parts))
+        new = latest_version(batch).withColumn("part", part).persist()
+        try:
+            merged = new
+            if batch_id > 0:
+                touched = new.select("part").distinct()
+                known = _current_parts(spark, store, batch_id).join(touched, "part", "left_semi")
+                merged = latest_version(new.unionByName(known)).withColumn("part", part)
+            merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{store}/batch_id={batch_id}")
+        finally:
+            new.unpersist()
+
+    run_to_completion(feed.writeStream.foreachBatch(merge), checkpoint)
     return stored_latest(spark, store)
 
 
-def stored_latest(spark: SparkSession, store: str) -> DataFrame:
-    return latest_version(read_batches(spark, store).drop("batch_id")).select(*RAW_COLUMNS)
+def _current_parts(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    """The rows of each part's latest version, of those of batches earlier than ``before``."""
+    versions = spark.read.schema(_STORED).parquet(store)
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
+    latest = versions.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(F.broadcast(latest), ["part", "batch_id"]).select(*RAW_COLUMNS, "part")
 
 
-# -- partial results per micro-batch, combined on read ---------------------------
+def stored_latest(spark: SparkSession, store: str) -> DataFrame:
+    """The stored table: one row per (source_file, line_no)."""
+    return _current_parts(spark, store).drop("part")
 
 
-def _month_end_plus(month_col, days: int):
-    """Timestamp of 00:00 UTC, ``days`` days after the first day of the next month."""
-    day = F.unix_date(F.add_months(month_col, 1)) + F.lit(days)
-    return F.timestamp_micros(day.cast("bigint") * F.lit(_MICROS_PER_DAY))
+# -- partial results per micro-batch, combined on read ---------------------------
 
 
 def _product_months(feed: DataFrame) -> DataFrame:
@@ -146,7 +168,7 @@ def complaint_counts_stream(
     """
 
     def counts(batch: DataFrame) -> DataFrame:
-        late = F.col("received_at") >= _month_end_plus(F.col("month"), late_after_days)
+        late = F.col("received_at") >= month_end_plus(F.col("month"), late_after_days)
         return batch.groupBy("product", "month").agg(
             F.count(F.when(late, 1)).alias("late"), F.count(F.lit(1)).alias("n")
         )

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COLUMN = "batch_id"
 
@@ -35,9 +34,3 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def latest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For update-mode results: the row of the latest batch for each key."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", BATCH_COLUMN)

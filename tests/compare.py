@@ -15,6 +15,8 @@ TABLES = (
     "service_cost_rates",
     "upload_lines",
     "report_requests",
+    "complaint_customers",
+    "channel_customer_counts",
 )
 
 

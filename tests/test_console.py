@@ -117,3 +117,18 @@ def test_replay_matches_a_plain_walk_over_long_sessions(spark):
     )
     got = {r.request_id: (r.seq, r.option, r.status, r.rate_pct) for r in console.session_replay(df).collect()}
     assert got == expected
+
+
+def test_summary_at_many_rates_equals_the_report_at_each(spark):
+    from complaintlens.operators import stability
+
+    # Made-up counts, with no, zero and negative customers.
+    grid = [(n, a) for n in (0, 1, 2, 9, 400) for a in (None, 0, 1, 7, 99, 100, 1234, -50)]
+    baseline = spark.createDataFrame([("p", n, a) for n, a in grid], "product string, actual long, active_customers long")
+    rates = [*range(-300, 1200, 7), 0, 10, 10, 2**31 - 1, -(2**31), 70_000]
+    got = {r["rate_pct"]: tuple(r)[1:] for r in stability.summary_at_rates(baseline, spark.createDataFrame([(r,) for r in rates], "rate_pct int")).collect()}
+    assert len(got) == len(set(rates))
+    for rate in set(rates):
+        expected = [None if a is None else int(abs(a * rate) // 100) * (1 if a * rate >= 0 else -1) for _, a in grid]
+        over = sum(1 for (n, _), e in zip(grid, expected) if e and (e - n) / e < 0)
+        assert got[rate] == (len(grid), over, expected.count(None), expected.count(0)), rate

@@ -37,6 +37,10 @@ JOBS = [
     "product_month_scorecard",
     "feature_cost_trend",
     "channel_mix_shift",
+    "channel_complaint_rates",
+    "faster_channel_advice",
+    "repeat_complainants",
+    "month_end_restatements",
 ]
 
 
