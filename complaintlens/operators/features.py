@@ -165,13 +165,15 @@ def feature_report(
     return feature_report_from_averages(feature_averages(rows), costs, default_cost)
 
 
-def feature_report_from_averages(averages: DataFrame, costs: DataFrame, default_cost: int = 10) -> DataFrame:
+def feature_report_from_averages(
+    averages: DataFrame, costs: DataFrame, default_cost: int = 10, columns: tuple[str, ...] = REPORT_COLUMNS
+) -> DataFrame:
     """The feature report from per-feature averages (``avg_rating``, ``avg_response_time``)."""
     joined = with_unit_cost(averages, costs, default_cost)
     costed = joined.withColumn("avg_cost", service_cost(F.col("avg_response_time"), F.col("unit_cost"))).withColumn(
         "rating_per_cost", rating_per_cost(F.col("avg_rating"), F.col("avg_cost"))
     )
-    return best_feature(with_deviations(costed)).select(*REPORT_COLUMNS)
+    return best_feature(with_deviations(costed)).select(*columns)
 
 
 def selection_size(typed: DataFrame, product: str, month: str | _dt.date | None = None) -> DataFrame:
@@ -287,3 +289,41 @@ def feature_cost_trend(report: DataFrame) -> DataFrame:
         .withColumn("prev_avg_cost", F.max("avg_cost").over(w))
         .withColumn("change_pct", F.when(prev != 0, (F.col("avg_cost") - prev) / prev * 100))
     )
+
+
+def rating_change_drivers(typed: DataFrame) -> DataFrame:
+    """How much each feature moved its product's mean rating since the calendar month before.
+
+    Months count if the product has complaints in the month before too.  A feature's
+    ``contribution`` is its share of the complaints times the distance of its rating from the
+    product's earlier mean, less the same for the earlier month.  So it grows with better
+    ratings and with more complaints about well-rated features, and the contributions sum
+    to ``rating_change``.
+    """
+    counts = feature_complaints(typed).groupBy("product_key", "month", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    # Every count stands in its own month and, as the earlier one, in the month after.
+    nothing = F.lit(0).cast("bigint")
+    own = F.struct("month", F.col("n").alias("n"), F.col("total").alias("total"), nothing.alias("prev_n"), nothing.alias("prev_total"))
+    after = F.struct(
+        F.add_months("month", 1).alias("month"), nothing.alias("n"), nothing.alias("total"), F.col("n").alias("prev_n"), F.col("total").alias("prev_total")
+    )
+    sums = ("n", "total", "prev_n", "prev_total")
+    both = counts.select("product_key", "feature", F.explode(F.array(own, after)).alias("c")).select("product_key", "feature", "c.*")
+    both = both.groupBy("product_key", "month", "feature").agg(*(F.sum(c).alias(c) for c in sums))
+    for c in sums:
+        both = both.withColumn(f"all_{c}", F.sum(c).over(_group()))
+    before = F.col("all_prev_total") / F.col("all_prev_n")
+    contribution = (F.col("total") - F.col("n") * before) / F.col("all_n") - (F.col("prev_total") - F.col("prev_n") * before) / F.col("all_prev_n")
+    return both.where((F.col("all_n") > 0) & (F.col("all_prev_n") > 0)).select(
+        "product_key",
+        "month",
+        "feature",
+        F.col("n").alias("complaints"),
+        F.col("prev_n").alias("prev_complaints"),
+        F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("avg_rating"),
+        F.when(F.col("prev_n") > 0, F.col("prev_total") / F.col("prev_n")).alias("prev_avg_rating"),
+        (F.col("all_total") / F.col("all_n") - before).alias("rating_change"),
+        contribution.alias("contribution"),
+    )

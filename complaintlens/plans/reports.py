@@ -140,6 +140,11 @@ def feature_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_cost_trend(feature_report(spark, folder))
 
 
+def rating_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which features moved a product's mean rating since the month before."""
+    return features.rating_change_drivers(typed_complaints(spark, folder))
+
+
 # -- channels ----------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlens.operators import bursts, stability
-from complaintlens.plans.inputs import active_customers
+from complaintlens.plans.inputs import active_customers, service_costs
 from complaintlens.session import new_work_dir
 from complaintlens.sources import tables
 from complaintlens.streaming import feeds
@@ -50,6 +50,12 @@ def incremental_complaint_load(spark: SparkSession, folder: str, work: str | Non
     return feeds.incremental_load_stream(spark, _feed(spark, folder), sink, ckpt)
 
 
+def live_feature_report(spark: SparkSession, folder: str, work: str | None = None, default_cost: int = 10) -> DataFrame:
+    """The feature report kept current while files arrive, corrected lines replacing earlier ones."""
+    sink, ckpt = _dirs(spark, "live_feature_report", work)
+    return feeds.live_feature_report_stream(spark, _feed(spark, folder), service_costs(spark, folder), sink, ckpt, default_cost)
+
+
 def streaming_complaint_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Complaints per product and month from the feed, late rows counted apart."""
     sink, ckpt = _dirs(spark, "complaint_counts", work)

@@ -100,19 +100,20 @@ _INPUT_CSV_OPTIONS = {
 }
 
 
-def _read_by_position(spark: SparkSession, path: str, names: list[str], escape: str = '"') -> DataFrame:
+def _read_by_position(spark: SparkSession, path: str, names: list[str], escape: str = '"', multi_line: bool = False) -> DataFrame:
     """All-text columns named by position; the header line is skipped, never trusted.
 
     Permissive mode keeps short rows (missing fields NULL) and long rows
-    (extra fields ignored).
+    (extra fields ignored).  ``multi_line`` allows line breaks in quoted fields; each file
+    is then read by one task.
     """
     from pyspark.sql.types import StringType, StructField
 
     schema = StructType([StructField(n, StringType()) for n in names])
-    return spark.read.schema(schema).options(**_INPUT_CSV_OPTIONS).option("escape", escape).csv(path)
+    return spark.read.schema(schema).options(**_INPUT_CSV_OPTIONS).option("escape", escape).option("multiLine", multi_line).csv(path)
 
 
-def read_complaints(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
+def read_complaints(spark: SparkSession, path: str, escape: str = '"', multi_line: bool = False) -> DataFrame:
     """Complaint CSV files (Id, Date, Mode, Product, Feature, ResponseTime, Rating).
 
     Returns the raw complaint table: the seven text fields, the file each row
@@ -124,7 +125,7 @@ def read_complaints(spark: SparkSession, path: str, escape: str = '"') -> DataFr
 
     from complaintlens.sources.tables import COMPLAINT_FIELDS
 
-    rows = _read_by_position(spark, path, list(COMPLAINT_FIELDS), escape)
+    rows = _read_by_position(spark, path, list(COMPLAINT_FIELDS), escape, multi_line)
     return rows.select(
         *COMPLAINT_FIELDS,
         F.col("_metadata.file_name").alias("source_file"),
@@ -133,14 +134,14 @@ def read_complaints(spark: SparkSession, path: str, escape: str = '"') -> DataFr
     )
 
 
-def read_active_customers(spark: SparkSession, path: str) -> DataFrame:
+def read_active_customers(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Customer-count CSV files (Product, ActiveCustomer, Month) as raw text columns."""
-    return _read_by_position(spark, path, ["product", "active_customers", "month_text"])
+    return _read_by_position(spark, path, ["product", "active_customers", "month_text"], multi_line=multi_line)
 
 
-def read_service_costs(spark: SparkSession, path: str) -> DataFrame:
+def read_service_costs(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Service-cost CSV files (Product, Feature, Cost) as raw text columns."""
-    return _read_by_position(spark, path, ["product", "feature", "unit_cost"])
+    return _read_by_position(spark, path, ["product", "feature", "unit_cost"], multi_line=multi_line)
 
 
 def plain_decimal(c):

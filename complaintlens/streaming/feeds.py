@@ -8,13 +8,16 @@ again with the same folders continues where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from complaintlens.functions import month_end_plus, present_text, unix_day
 from complaintlens.operators.bursts import complaint_bursts, merged_bursts
-from complaintlens.operators.ingest import reject_reason, with_parsed_month
+from complaintlens.operators.features import REPORT_COLUMNS, feature_report_from_averages
+from complaintlens.operators.ingest import feature_complaints, reject_reason, typed_complaints, with_parsed_month
 from complaintlens.sources.tables import RAW_COMPLAINTS
 from complaintlens.streaming.sinks import (
     batch_folder_writer,
@@ -105,12 +108,15 @@ def latest_version(rows: DataFrame) -> DataFrame:
     )
 
 
-def incremental_load_stream(spark: SparkSession, feed: DataFrame, store: str, checkpoint: str, parts: int = 16) -> DataFrame:
+def incremental_load_stream(
+    spark: SparkSession, feed: DataFrame, store: str, checkpoint: str, parts: int = 16, after: Callable[[int], None] | None = None
+) -> DataFrame:
     """Merge deliveries batch by batch into a table with one row per (source_file, line_no).
 
     A hash of the key deals the table over ``parts`` parts.  A micro-batch writes a new version
     of the parts it touches, merged with the rows they had, and leaves the others alone.
     The version appears when its write commits, and a batch that is run again replaces its own.
+    ``after`` is called with the batch's number once its parts are stored.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -125,6 +131,8 @@ def incremental_load_stream(spark: SparkSession, feed: DataFrame, store: str, ch
             merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{store}/batch_id={batch_id}")
         finally:
             new.unpersist()
+        if after is not None:
+            after(batch_id)
 
     run_to_completion(feed.writeStream.foreachBatch(merge), checkpoint)
     return stored_latest(spark, store)
@@ -135,8 +143,13 @@ def _current_parts(spark: SparkSession, store: str, before: int | None = None) -
     versions = spark.read.schema(_STORED).parquet(store)
     if before is not None:
         versions = versions.where(F.col("batch_id") < before)
-    latest = versions.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(F.broadcast(latest), ["part", "batch_id"]).select(*RAW_COLUMNS, "part")
+    return _latest_parts(versions).select(*RAW_COLUMNS, "part")
+
+
+def _latest_parts(versions: DataFrame) -> DataFrame:
+    """Of each part the rows that its last batch wrote."""
+    latest = versions.groupBy("part").agg(F.max("batch_id").alias("batch_id"))  # one row per part
+    return versions.join(F.broadcast(latest), ["part", "batch_id"])
 
 
 def stored_latest(spark: SparkSession, store: str) -> DataFrame:
@@ -144,6 +157,49 @@ def stored_latest(spark: SparkSession, store: str) -> DataFrame:
     return _current_parts(spark, store).drop("part")
 
 
+# -- a report kept current ----------------------------------------------------------
+
+LIVE_COLUMNS = (*REPORT_COLUMNS[:3], "complaints", *REPORT_COLUMNS[3:])
+_FEATURE_SUMS = "product_key string, month date, feature string, n bigint, rating bigint, response_time bigint, batch_id bigint, part bigint"
+
+
+def live_feature_report_stream(
+    spark: SparkSession, feed: DataFrame, costs: DataFrame, work: str, checkpoint: str, default_cost: int = 10
+) -> DataFrame:
+    """The feature report over each line's latest version, stored anew after every micro-batch.
+
+    Only the parts of the line table that a batch touched are summed again; the report adds
+    up the sums of all parts.  So a corrected line leaves the row it was counted in, and a
+    batch that is run again replaces its own sums and report.
+    """
+    lines, sums, reports = (f"{work}/{name}" for name in ("lines", "sums", "report"))
+
+    def refresh(batch_id: int) -> None:
+        touched = spark.read.schema(_STORED).parquet(lines).where(F.col("batch_id") == batch_id)
+        counted = feature_complaints(typed_complaints(touched, keep=("part",))).groupBy("part", "product_key", "month", "feature")
+        counted = counted.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating"), F.sum("response_time").alias("response_time"))
+        # A part without a usable line keeps an empty row, which replaces its earlier sums.
+        parts = touched.select("part").distinct().join(counted, "part", "left")
+        parts.write.mode("overwrite").partitionBy("part").parquet(f"{sums}/batch_id={batch_id}")
+        current = _latest_parts(spark.read.schema(_FEATURE_SUMS).parquet(sums)).where("n is not null").groupBy("product_key", "month", "feature")
+        n = F.sum("n")
+        averages = current.agg(
+            n.alias("complaints"), (F.sum("rating") / n).alias("avg_rating"), (F.sum("response_time") / n).alias("avg_response_time")
+        )
+        report = feature_report_from_averages(averages, costs, default_cost, LIVE_COLUMNS)
+        report.write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
+
+    incremental_load_stream(spark, feed, lines, checkpoint, after=refresh)
+    return stored_live_report(spark, reports)
+
+
+def stored_live_report(spark: SparkSession, reports: str) -> DataFrame:
+    """The report as of the last finished micro-batch."""
+    stored = spark.read.parquet(reports)
+    last = stored.agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(F.broadcast(last), "batch_id").select(*LIVE_COLUMNS)
+
+
 # -- partial results per micro-batch, combined on read ---------------------------
 
 

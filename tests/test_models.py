@@ -104,3 +104,24 @@ def test_outlook_compares_forecast_with_tolerated_number(spark):
     )
     got = {r.product: (r.expected, r.outlook) for r in learning.stability_outlook(forecast, customers).collect()}
     assert got == {"up": (10, "likely_over"), "flat": (10, "within"), "none": (None, "no_baseline")}
+
+
+def test_forecast_beats_last_month(spark, data_dir):
+    for folder in ("sf0.001", "sf0.01", "sf0.1"):
+        rows = models.forecast_backtest(spark, os.path.join(data_dir, folder)).toPandas()
+        assert not rows.isna().any().any() and (rows["forecast"] >= 0).all()
+        assert (rows.groupby("product").size() == 12).all()
+        assert (rows["forecast"] - rows["actual"]).abs().sum() <= 0.95 * (rows["naive"] - rows["actual"]).abs().sum()
+
+
+def test_backtest_looks_at_earlier_months_only(spark):
+    counts = [("a", dt.date(y, m, 1), 5 + m) for y in (2015, 2016, 2017, 2018) for m in range(1, 13)]
+    changed = [(p, d, n if d < dt.date(2018, 6, 1) else n * 9) for p, d, n in counts]
+    got = []
+    for rows in (counts, changed):
+        df = spark.createDataFrame([*rows, ("late", dt.date(2018, 2, 1), 3)], "product string, month date, actual bigint")
+        got.append({r.month: r for r in learning.forecast_backtest(df, dt.date(2018, 1, 1), dt.date(2018, 12, 1)).collect()})
+    assert len(got[0]) == 12 and {r.product for r in got[0].values()} == {"a"}
+    for month in (m for m in got[0] if m <= dt.date(2018, 6, 1)):
+        assert got[0][month].forecast == got[1][month].forecast
+    assert got[0][dt.date(2018, 1, 1)].naive == 17

@@ -41,6 +41,7 @@ JOBS = [
     "faster_channel_advice",
     "repeat_complainants",
     "month_end_restatements",
+    "rating_change_drivers",
 ]
 
 

@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from complaintlens.plans import streams
-from complaintlens.plans.inputs import active_customers
-from complaintlens.plans.result_sql import result_sql
+from complaintlens.plans.inputs import active_customers, service_costs
+from complaintlens.plans.result_sql import result_sql, with_common
 from complaintlens.sources.tables import RAW_COMPLAINTS
 from complaintlens.streaming import feeds
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
@@ -122,3 +123,21 @@ def test_bursts_stream_single_batch(spark, odd_dir):
 def test_batch_bursts_match_sql(spark, odd_dir):
     df = streams.complaint_bursts_batch(spark, odd_dir)
     assert_same_rows(spark_rows(df), duckdb_result(odd_dir, result_sql("complaint_bursts")), df.columns)
+
+
+def test_live_report_covers_the_latest_lines(spark, small_dir, split_feed):
+    """Equal to the feature report's SQL over a table of each line's latest version."""
+    work = _work()
+    os.mkdir(f"{work}/tables")
+    source = os.path.join(small_dir, "complaint_records.parquet")
+    with duckdb.connect() as con:
+        con.execute(f"CREATE VIEW complaint_records AS SELECT * FROM read_parquet('{source}')")
+        con.execute(f"COPY ({result_sql('incremental_complaint_load')}) TO '{work}/tables/complaint_records.parquet'")
+    for table in ("service_cost_rates", "active_customer_counts", "report_requests"):
+        os.symlink(os.path.join(small_dir, f"{table}.parquet"), f"{work}/tables/{table}.parquet")
+    expected = duckdb_result(f"{work}/tables", with_common(f"SELECT {', '.join(feeds.LIVE_COLUMNS)} FROM feat"))
+    for _ in range(2):  # the second run finds nothing new
+        got = feeds.live_feature_report_stream(
+            spark, _stream(spark, split_feed), service_costs(spark, small_dir), f"{work}/out", f"{work}/ck"
+        )
+        assert_same_rows(spark_rows(got), expected, got.columns)
