@@ -83,3 +83,13 @@ def shingles(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
             waiting, size = [], 0
     if waiting:
         yield from _together(waiting)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the ``width`` shingles from each of ``starts`` on."""
+    up, down = _power(len(hashes))
+    both = []
+    for values in (hashes, mix(hashes + _BASE)):
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(hashes)])])
+        both.append(mix((total[starts + width] - total[starts]) * down[starts]))
+    return both[0], both[1]
