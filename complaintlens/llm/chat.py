@@ -105,20 +105,22 @@ def read_conversations(formatted: DataFrame, ranks_path: str) -> DataFrame:
 
         for batch in batches:
             done = []
-            for turn in batch.to_pylist():
-                if current is None or current[0] != turn["conv_id"]:
+            all_ids, bounds = batch.column(2).values.to_numpy(), batch.column(2).offsets.to_pylist()
+            others = (batch.column(k).to_pylist() for k in (0, 3, 4, 5))
+            for conv, begin, end, is_learned, low, high in zip(*others, bounds, bounds[1:]):
+                if current is None or current[0] != conv:
                     if current is not None:
                         done.append(closed())
-                    current = [turn["conv_id"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                ids, begin, end = turn["ids"], turn["text_start"], turn["text_end"]
-                head, body = (code.decode_bytes(x).decode() for x in (ids[1:begin], ids[begin:end]))
+                    current = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                ids = all_ids[low:high].tolist()
+                mark, head, body, tail = (code.decode_bytes(x).decode() for x in (ids[:1], ids[1:begin], ids[begin:end], ids[end:]))
                 role, text = unescape(head[:-1]), unescape(body)
                 current[1] += 1
                 current[2].update(f"{role}\n{text}\n".encode())
-                if turn["learned"]:
+                if is_learned:
                     current[3] += len(text)
                     current[4].update(text.encode())
-                current[5] += len(code.decode_bytes(ids).decode())
+                current[5] += len(mark) + len(head) + len(body) + len(tail)
             yield dict(zip(names, zip(*done))) if done else {n: [] for n in names}
         if current is not None:
             yield dict(zip(names, zip(closed())))
