@@ -23,13 +23,17 @@ MASK = 256  # index of a state's rule mask, behind its 256 transitions
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of match: its expression and how long group ``group`` has to be."""
+    """A kind of match: its expression and how long group ``group`` has to be.
+
+    ``rest``, in the full syntax of ``re``, is what belongs to a match behind its end.
+    """
 
     kind: str
     pattern: str
     min_length: int = 1
     group: int = 0
     ignore_case: bool = False
+    rest: str = ""
 
 
 # -- expressions as nested tuples: ("set", frozenset), ("seq", [...]), ("alt", [...]), ("many", x, low, open)
@@ -241,6 +245,7 @@ class Scanner:
         self.forward = _linked(trees, anywhere=True)
         self.backward = [_linked([_reversed(t)], anywhere=False) for t in trees]
         self.exact = [re.compile(r.pattern.encode(), re.I if r.ignore_case else 0) for r in rules]
+        self.rest = [re.compile(r.rest.encode()) for r in rules]
 
     def ends(self, data: bytes) -> bytes:
         """For each byte, the mask of rules with a match that ends with it."""
@@ -266,8 +271,10 @@ class Scanner:
                         break
                 if start is None:
                     continue
-                free = end
                 group = self.exact[k].match(data, start, end)
+                if rule.rest and (more := self.rest[k].match(data, end)):
+                    end = more.end()
+                free = end
                 if group.end(rule.group) - group.start(rule.group) >= rule.min_length:
                     found.append((start, k, end))
         return sorted(found)

@@ -23,11 +23,22 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+#: What stands between the lines of a key: line ends, also written as ``\n``, and marks of quotes, lists and strings.
+_GAP = r"""(?:[\s"'`,;>|#*+]|\\+[nrt]?)"""
+_LINE_END = r"""["',; \t]*(?:\\+r)?(?:\\+n|\r?\n)[ \t"'>|#*]*"""
+#: The key behind its first line: up to the END line or, where that is missing, all lines in base64.
+_KEY = (
+    rf"(?:{_GAP}*+[A-Z][A-Za-z]*-[A-Za-z]+: ?[^\s\\]++){{0,9}}"  # headers of encrypted keys
+    r"""(?:(?:[A-Za-z0-9/=\s"'`,;>|#*+\\]|\.{2,}+)*-----END [A-Z ]*PRIVATE KEY-----"""
+    rf"|(?:{_GAP}*+[A-Za-z0-9+/=]{{40,}}|{_LINE_END}[A-Za-z0-9+/=]+(?={_LINE_END}|\s*\Z))*"
+    # A short last piece in the same line, told from a word by its characters.
+    r"(?:(?<=[A-Za-z0-9+/]{40}) (?=[A-Za-z]*[0-9+/=]|[A-Za-z]*[a-z][A-Z])[A-Za-z0-9+/]+={0,2}(?=\s|\Z))?)"
+)
 #: Further well-known token forms.
 MORE_RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]+", min_length=40),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", min_length=20),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_KEY),
 )
 RULES = BASE_RULES + MORE_RULES
 

@@ -49,6 +49,25 @@ def test_secrets_of_odd_rows(spark):
     assert secret_scan.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_private_keys_go_as_a_whole(spark):
+    # Made-up keys: random characters in the usual lines, not the keys of anything.
+    draw = random.Random(4)
+    lines = ["".join(draw.choice("ABCDEFabcdefXYZxyz0123456789+/") for _ in range(n)) for n in (64, 64, 64, 22)]
+    lines[-1] += "=="
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    keys = [mark.join([begin, *lines, end]) for mark in ("\n", "\r\n", "\\n", "\n    ", "\n> ", " ", '\\n" +\n  "')]
+    keys += ["\n".join([begin, *headers, *lines, end]), "\n".join([begin, "QUJD", "REVG", end])]
+    keys += [mark.join([begin, *lines]) for mark in ("\n", "\r\n", "\\n", " ")] + ["\n".join([begin, *headers, *lines]), "\n".join([begin, "QUJD", "REVG"])]
+    texts = [f"é before {key}\nand some words after." for key in keys] + keys[-6:]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(docs).collect()}
+    for k in range(len(texts)):
+        assert cleaned[k] == ("é before [private_key]\nand some words after." if k < len(keys) else "[private_key]"), texts[k]
+    two = f"{keys[0]}\nbetween them\n{keys[0]}"
+    assert [(a, b) for kind, a, b in secret_scan.text_spans(two) if kind == "private_key"] == [(0, len(keys[0])), (len(two) - len(keys[0]), len(two))]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a = "<p>no</p>";</script></head><body class="has-sidebar">
 <header>Site name</header><nav><a href="/">Home</a></nav><div id="cookie-notice">We use cookies</div>
 <div class="post"><h1>A  title &amp; more</h1><p>Short.<p>It is the story of a man and his dog, and of the house that they have
