@@ -3,6 +3,9 @@
 Pass one decides blocks by their surroundings, length, share of stop words and share of
 linked text.  Pass two gives each block left open, mostly a short one, the label of its
 nearest decided neighbour in the same part of the page.
+
+Marks of menus, side columns and the like count for all they hold, unless it is the page: an
+element around nearly all running text is a wrapper, whatever its name says.
 """
 
 from __future__ import annotations
@@ -24,7 +27,9 @@ STOP_WORDS = frozenset(
     no para pero por se su sus sin son una y""".split()
 )
 #: Elements whose content is never text of the page.
-HIDDEN_TAGS = frozenset("head script style noscript template svg math iframe object select option button textarea canvas audio video".split())
+HIDDEN_TAGS = frozenset("head title script style noscript template svg math iframe object select option button textarea canvas audio video".split())
+#: Elements that can stand in a page's head; any other one ends it, as does text.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noscript script style template title".split())
 #: Elements and words in class, id or role that mark what surrounds the main text.
 FRAME_TAGS = frozenset("nav footer aside form menu dialog".split())
 FRAME_WORDS = frozenset(
@@ -46,14 +51,27 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 LONG_CHARS = 140  # a block this long with enough stop words is text
 STOP_SHARE = 0.2
 LINK_SHARE = 0.5  # above it a block is a menu or a list of links
+WRAPPER_SHARE = 0.8  # of the page's running text; an element with as much is no frame
+
+
+@dataclass
+class _Mark:
+    """An element that says what the text in it is."""
+
+    above: int  # number of the mark around it
+    kind: str  # "main", "frame", or "" for the page itself
+    tag: str = ""
+    holds_main: bool = False  # whether a main element is in it
 
 
 @dataclass
 class _Block:
-    part: int  # number of the surrounding main or frame element; 0 outside of them
-    kind: str  # "main", "frame" or ""
+    mark: int  # number of the innermost mark around it
+    goes_on: bool  # whether only a mark parts it from the block before
     text: list[str] = field(default_factory=list)
     linked: int = 0
+    part: int = 0  # number of the surrounding main or frame element; 0 outside of them
+    kind: str = ""
 
 
 class _Blocks(HTMLParser):
@@ -61,21 +79,19 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = [("", "", 0)]  # (tag, kind, part)
+        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # (tag, hidden, mark)
         self.open_tags: Counter[str] = Counter()
-        self.parts = 0
+        self.marks = [_Mark(0, "")]
         self.blocks: list[_Block] = []
         self.fresh = True
 
     def _kind(self, tag: str, attrs: list) -> str:
-        _, kind, _ = self.open[-1]
-        if kind in ("hidden", "frame"):
-            return kind
+        """What an element says about itself: "hidden", "frame", "main" or nothing."""
         named = dict(attrs)
         style = (named.get("style") or "").replace(" ", "").lower()
         if tag in HIDDEN_TAGS or "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in style:
             return "hidden"
-        if tag in FRAME_TAGS or tag == "header" and kind != "main":
+        if tag in FRAME_TAGS or tag == "header":
             return "frame"
         if tag in MAIN_TAGS:
             return "main"
@@ -86,7 +102,17 @@ class _Blocks(HTMLParser):
                 return "frame"
             if words & MAIN_WORDS:
                 return "main"
-        return kind
+        return ""
+
+    def _mark(self, tag: str, kind: str) -> int:
+        above = self.open[-1][2]
+        if not kind:
+            return above
+        self.marks.append(_Mark(above, kind, tag))
+        while tag == "main" and above and not self.marks[above].holds_main:
+            self.marks[above].holds_main = True
+            above = self.marks[above].above
+        return len(self.marks) - 1
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -98,12 +124,10 @@ class _Blocks(HTMLParser):
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
             self.open_tags["p"] -= 1
-        kind = self._kind(tag, attrs)
-        part = self.open[-1][2]
-        if kind != self.open[-1][1]:
-            self.parts += 1
-            part = self.parts
-        self.open.append((tag, kind, part))
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.handle_endtag("head")
+        kind = "hidden" if self.open[-1][1] else self._kind(tag, attrs)
+        self.open.append((tag, True, 0) if kind == "hidden" else (tag, False, self._mark(tag, kind)))
         self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
@@ -122,13 +146,15 @@ class _Blocks(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data):
-        _, kind, part = self.open[-1]
-        if kind == "hidden":
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
+        _, hidden, mark = self.open[-1]
+        if hidden:
             return
-        if self.fresh or self.blocks[-1].part != part:
-            if not data.strip():
+        if self.fresh or self.blocks[-1].mark != mark:
+            if self.fresh and not data.strip():
                 return
-            self.blocks.append(_Block(part, kind))
+            self.blocks.append(_Block(mark, not self.fresh))
             self.fresh = False
         block = self.blocks[-1]
         block.text.append(data)
@@ -136,17 +162,53 @@ class _Blocks(HTMLParser):
             block.linked += len(data)
 
 
+def _is_running_text(text: str) -> bool:
+    """Whether a text is long and has as many stop words as sentences have."""
+    words = text.lower().split()
+    return len(text) >= LONG_CHARS and sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+
+
+def _placed(marks: list[_Mark], blocks: list[_Block]) -> list[_Block]:
+    """The blocks with their part and kind, those in one part that only a mark parts made one."""
+    running, main = [0] * len(marks), [0] * len(marks)  # characters in each mark, and those of them marked as main text
+    for block in blocks:
+        text = " ".join("".join(block.text).split())
+        if block.linked <= LINK_SHARE * len(text) and _is_running_text(text):
+            running[block.mark] += len(text)
+    for k in range(len(marks) - 1, 0, -1):
+        running[marks[k].above] += running[k]
+        main[marks[k].above] += {"main": running[k], "frame": 0}[marks[k].kind]
+    places, elsewhere = [(0, "")], main[0]
+    for k, mark in enumerate(marks[1:], 1):
+        part, kind = places[mark.above]
+        own = mark.kind
+        if own == "frame" and kind != "frame":
+            most = mark.tag not in FRAME_TAGS - {"form"} | {"header"} and not elsewhere and running[k] > WRAPPER_SHARE * running[0]
+            if mark.holds_main or most:
+                own, elsewhere = kind, elsewhere + main[k]
+            elif mark.tag == "header" and kind == "main":
+                own = kind
+        elif kind == "frame":
+            own = kind
+        places.append((part, kind) if own == kind else (k, own))
+    placed: list[_Block] = []
+    for block in blocks:
+        block.part, block.kind = places[block.mark]
+        if block.goes_on and placed and placed[-1].part == block.part:
+            placed[-1].text += block.text
+            placed[-1].linked += block.linked
+        else:
+            placed.append(block)
+    return placed
+
+
 def _first_label(block: _Block, text: str) -> bool | None:
     """True for main text, False for the rest, None where pass two decides."""
     if block.kind == "frame":
         return False
     if block.linked > LINK_SHARE * len(text):
         return None if block.kind == "main" and len(text) >= LONG_CHARS else False
-    words = text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
-    if len(text) >= LONG_CHARS and stops >= STOP_SHARE * len(words):
-        return True
-    return None
+    return True if _is_running_text(text) else None
 
 
 def main_text(html: str | None) -> str:
@@ -154,7 +216,7 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = [(b, " ".join("".join(b.text).split())) for b in parser.blocks]
+    blocks = [(b, " ".join("".join(b.text).split())) for b in _placed(parser.marks, parser.blocks)]
     blocks = [(b, text) for b, text in blocks if text]
     labels = [_first_label(b, text) for b, text in blocks]
     decided: dict[int, list[int]] = {}

@@ -83,6 +83,19 @@ def test_page_text_keeps_the_article_only(spark):
     assert rows == [(1, text), (1, text), (2, ""), (3, ""), (4, "")]
 
 
+def test_page_text_survives_an_open_head_and_page_wide_wrappers():
+    story = "It is the story of a man and his dog, and of the house that they have been in for all of the long years, and it was not a bad place to be at all."
+    talk = f"<div class='comments'><article><p>{story} I say.</p></article></div>"
+    for start in ("<html><head><title>T</title><body>", "<title>T</title>", "<head><meta charset=utf-8><title>T</title>", "<head><title>T</title><noscript><p>no</p></noscript><body>"):
+        assert page_text.main_text(f"<!doctype html>{start}<article><p>{story}</article>") == story, start
+    menu = "<nav><a href=a>Home</a></nav>"
+    for wrapper in ("div class='has-sidebar'", "form id=aspnet", "div class='header-fixed menu-left'", "div class=ads><div class=widget"):
+        for inner in (f"<article><p>{story}</p></article>", f"<main><p>{story}</p></main>", f"<div class=post><p>{story}</p></div>"):
+            assert page_text.main_text(f"<body><{wrapper}>{menu}{inner}{talk}<footer>Us</footer>") == story, (wrapper, inner)
+    assert page_text.main_text(f"{menu}<div class=post><p>{story}</p></div>{talk}{talk}{talk}") == story
+    assert page_text.main_text(f"{menu}<footer>{story}</footer>") == ""
+
+
 def test_block_without_marks_inherits_from_its_neighbours():
     story = "It is the story of a man and his dog, and of the house that they have been in for all of the long years, and it was not a bad place to be at all."
     page = f"<div>Menu</div><div><a href='a'>Link</a></div><div>{story}</div><div>Yes.</div><div>{story}</div>"
