@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.llm import chat, decontaminate, jaccard_join, neighbours, packing, page_text, passages, quality, secret_scan, warc
+from complaintlens.llm import chat, decontaminate, jaccard_join, language, merkle, neighbours, packing, page_text, passages, quality, secret_scan, warc
 from complaintlens.llm.common import read_table, tokenizer_file, with_row_key
 
 
@@ -81,3 +81,26 @@ def formatted_conversations(turns: DataFrame, tokenizer_folder: str | None = Non
     """What is read back from the turns once they are formatted as chat tokens."""
     path = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_folder)
     return chat.read_conversations(chat.format_turns(turns, path), path)
+
+
+def checked_manifest(docs: DataFrame) -> DataFrame:
+    """The manifest of documents, and whether each one's ``copy`` still leads to its root.
+
+    ``copy`` holds the same fields as somebody else has them.  A null copy doesn't verify.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    copy = F.when(F.col("copy").isNotNull(), merkle.row_digest(*[F.col("copy")[name] for name in fields]))
+    rows = docs.select("doc_id", "lang", merkle.row_digest(*map(F.col, fields)).alias("leaf"), copy.alias("copy"))
+    proved = merkle.with_proofs(rows, F.col("leaf"), "doc_id", "lang")
+    proved = proved.withColumn("folded_root", merkle.folded(F.col("row.copy"), F.col("proof")))
+    digest = merkle.proof_digest(F.col("proof")).alias("proof_sha256")
+    verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified")
+    return proved.select("row.doc_id", F.col("digest").alias("leaf"), "subroot", "root", digest, "folded_root", verified)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those whose language is known."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = language.identify_languages(docs, language.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), "score", F.col("language").isNull().alias("narrow"))
