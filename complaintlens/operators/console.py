@@ -27,12 +27,12 @@ AFTER_EXIT = "after_exit"
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def session_replay(requests: DataFrame, default_rate: int = DEFAULT_RATE_PCT) -> DataFrame:
+def session_replay(requests: DataFrame, default_rate: int = DEFAULT_RATE_PCT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Outcome of every request: served, folders_changed, rate_changed, ended, after_exit.
 
     ``rate_pct`` is the rate in effect for served stability requests and the
     new rate for rate changes.  Columns kept for serving: product_text,
-    month_text.
+    month_text and those named in ``keep``.
 
     A session is walked without sorting it in one task, so that even a session
     holding a large share of all requests spreads over the cluster:
@@ -105,6 +105,7 @@ def session_replay(requests: DataFrame, default_rate: int = DEFAULT_RATE_PCT) ->
             "rate_pct",
             "product_text",
             "month_text",
+            *keep,
         )
     )
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import console, features, modes, stability
-from complaintlens.operators.ingest import feature_complaints, mode_complaints
-from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints
+from complaintlens.operators import console, features, modes, reviews, stability
+from complaintlens.operators.ingest import feature_complaints, mode_complaints, stability_complaints
+from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints, undated_complaints
 from complaintlens.sources import tables
 
 def _replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +98,18 @@ def request_selection_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("month_ok"), F.col("matching")).otherwise(F.lit(0)).cast("bigint").alias("matching"),
         outcome.alias("outcome"),
     )
+
+
+def _served_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.served_reports(console.session_replay(tables.report_requests(spark, folder), keep=("requested_at",)))
+
+
+def complaint_review_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each complaint with the console reports on its product before and after it came."""
+    complaints = undated_complaints(spark, folder).where("product is not null")
+    return reviews.complaint_review_lag(complaints, _served_reports(spark, folder))
+
+
+def session_data_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Console sessions with the complaints that arrived between their reports."""
+    return reviews.session_data_changes(_served_reports(spark, folder), stability_complaints(typed_complaints(spark, folder)))

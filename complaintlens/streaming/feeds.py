@@ -8,10 +8,14 @@ again with the same folders continues where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from complaintlens.functions import month_end_plus, present_text, unix_day
@@ -213,28 +217,70 @@ def _run(feed: DataFrame, sink: str, checkpoint: str, partial) -> None:
     run_to_completion(feed.writeStream.foreachBatch(batch_folder_writer(sink, partial)), checkpoint)
 
 
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows added up per product and month, and the latest time among them.
+
+    The time has a row of its own.  Counts carry none, so that none is too late for the state.
+    """
+    keys, sums = ["product", "month", "due_ms"], ["on_time", "late"]
+    held = latest = None
+    for batch in batches:
+        newest = pc.max(batch.column("received_at"))
+        latest = newest if latest is None else max(latest, newest, key=lambda t: t.value or 0)
+        table = pa.Table.from_batches([batch]).select(keys + sums)
+        table = table if held is None else pa.concat_tables([held, table])
+        held = table.group_by(keys).aggregate([(c, "sum") for c in sums]).select(keys + [f"{c}_sum" for c in sums]).rename_columns(keys + sums)
+    if held is not None:
+        held = held.append_column("received_at", pa.nulls(len(held), latest.type))
+        clock = pa.table([pa.array([v], t) for v, t in zip([None, None, None, 0, 0, latest.as_py()], held.schema.types)], schema=held.schema)
+        yield from pa.concat_tables([held, clock]).to_batches()
+
+
+def _emit_when_due(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keeps a product-month's counts until it is due, emits them once, then what comes later."""
+    product, month, due_ms = key
+    if month is None:
+        return  # the clock
+    on_time, late, emitted = state.get if state.exists else (0, 0, False)
+    if emitted:
+        on_time = late = 0
+    for part in parts:
+        on_time, late = on_time + int(part["on_time"].sum()), late + int(part["late"].sum())
+    due = state.hasTimedOut or due_ms <= state.getCurrentWatermarkMs()
+    if emitted or due:
+        state.update((0, 0, True))
+        yield pd.DataFrame({"product": [product], "month": [month], "on_time": [on_time], "late": [late], "first": [not emitted]})
+    else:
+        state.update((on_time, late, False))
+        state.setTimeoutTimestamp(int(due_ms))
+
+
+_EMITTED = "product string, month date, on_time bigint, late bigint, first boolean"
+
+
 def complaint_counts_stream(
     spark: SparkSession, feed: DataFrame, sink: str, checkpoint: str, late_after_days: int = 30
 ) -> DataFrame:
     """Complaints per (product, month), on-time rows apart from late rows.
 
-    A row is late if received ``late_after_days`` or more days after its month ended.
-    Each micro-batch stores its own counts and the result adds them up, so rows may
-    arrive in any order and a batch that is run again replaces its counts.
+    A row is late if received ``late_after_days`` or more days after its month ended.  That is
+    also when the month is due: once a later row has been received, the state's timer emits the
+    product-month, once (``first``).  What comes afterwards is emitted as an addition.  The result adds these up with
+    the counts of months that aren't due yet, which stay in the checkpointed state.
     """
-
-    def counts(batch: DataFrame) -> DataFrame:
-        late = F.col("received_at") >= month_end_plus(F.col("month"), late_after_days)
-        return batch.groupBy("product", "month").agg(
-            F.count(F.when(late, 1)).alias("late"), F.count(F.lit(1)).alias("n")
-        )
-
-    _run(_product_months(feed), sink, checkpoint, counts)
-    return (
-        read_batches(spark, sink, "product string, month date, late bigint, n bigint")
-        .groupBy("product", "month")
-        .agg((F.sum("n") - F.sum("late")).alias("on_time"), F.sum("late").alias("late"))
+    due = month_end_plus(F.col("month"), late_after_days)
+    is_late = (F.col("received_at") >= due).cast("bigint")
+    rows = _product_months(feed).select(
+        "product", "month", F.unix_millis(due).alias("due_ms"), (1 - is_late).alias("on_time"), is_late.alias("late"), "received_at"
+    )
+    counts = rows.mapInArrow(_partial_counts, rows.schema).withWatermark("received_at", "0 seconds")
+    emitted = counts.groupBy("product", "month", "due_ms").applyInPandasWithState(
+        _emit_when_due, _EMITTED, "on_time bigint, late bigint, emitted boolean", "append", GroupStateTimeout.EventTimeTimeout
     )
+    run_to_completion(emitted.writeStream.outputMode("append").foreachBatch(batch_folder_writer(sink)), checkpoint)
+    held = spark.read.format("statestore").load(checkpoint).select("key.product", "key.month", "value.groupState.*")
+    everything = read_batches(spark, sink, _EMITTED).select("product", "month", "on_time", "late").union(held.drop("emitted"))
+    return everything.groupBy("product", "month").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
 
 
 def standard_breaches_stream(
@@ -242,31 +288,49 @@ def standard_breaches_stream(
 ) -> DataFrame:
     """One alert per product-month whose complaints exceed the tolerated number.
 
-    Each micro-batch stores its counts per receipt time.  The breach is where their
-    running sum over all batches first exceeds ``expected``, so the order in which
-    files arrive doesn't matter.
+    Every micro-batch stores its counts per receipt time and the new total of each
+    product-month.  A total passes ``expected`` in exactly one batch, and this batch writes
+    the alert; one that is run again writes the same.  Should earlier rows arrive after an alert, the result still
+    has the time at which the number was passed in order of receipt.
     """
-
-    def counts(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("product", "month", "received_at").agg(F.count(F.lit(1)).alias("n"))
-
-    _run(_product_months(feed), sink, checkpoint, counts)
-    times = (
-        read_batches(spark, sink, "product string, month date, received_at timestamp, n bigint")
-        .groupBy("product", "month", "received_at")
-        .agg(F.sum("n").alias("n"))
-        .join(expected.where(F.col("expected").isNotNull()), ["product", "month"])
-    )
-    so_far = F.sum("n").over(Window.partitionBy("product", "month").orderBy("received_at"))
-    return (
-        times.withColumn("so_far", so_far)
-        .groupBy("product", "month")
-        .agg(
-            F.max("expected").alias("expected"),
-            F.min(F.when(F.col("so_far") > F.col("expected"), F.col("received_at"))).alias("breach_at"),
-            F.sum("n").alias("final_actual"),
-        )
-        .where(F.col("breach_at").isNotNull())
+    tolerated = expected.where(F.col("expected").isNotNull())
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("product", "month", "received_at").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{sink}/counts/batch_id={batch_id}")
+        new = spark.read.schema(_TIMES).parquet(f"{sink}/counts/batch_id={batch_id}")
+        totals = new.groupBy("product", "month").agg(F.sum("n").alias("added")).withColumn("before", F.lit(0).cast("bigint"))
+        if batch_id > 0:
+            known = spark.read.schema(_TOTALS).parquet(f"{sink}/totals/batch_id={batch_id - 1}")
+            totals = totals.unionByName(known.select("product", "month", F.lit(0).cast("bigint").alias("added"), F.col("total").alias("before")))
+            totals = totals.groupBy("product", "month").agg(F.sum("added").alias("added"), F.sum("before").alias("before"))
+        totals.withColumn("total", F.col("before") + F.col("added")).write.mode("overwrite").parquet(f"{sink}/totals/batch_id={batch_id}")
+        now = spark.read.schema(_TOTALS).parquet(f"{sink}/totals/batch_id={batch_id}").join(tolerated, ["product", "month"])
+        passed = now.where("before <= expected and total > expected")
+        alerts = _breaches(new.join(passed, ["product", "month"]), F.col("before")).select("product", "month", "expected", "breach_at")
+        alerts.write.mode("overwrite").parquet(f"{sink}/alerts/batch_id={batch_id}")
+
+    run_to_completion(_product_months(feed).writeStream.foreachBatch(watch), checkpoint)
+    times = spark.read.schema(_TIMES).parquet(f"{sink}/counts").groupBy("product", "month", "received_at").agg(F.sum("n").alias("n"))
+    alerted = stored_alerts(spark, sink).select("product", "month", "expected")
+    return _breaches(times.join(alerted, ["product", "month"]), F.lit(0))
+
+
+_TIMES = "product string, month date, received_at timestamp, n bigint"
+_TOTALS = "product string, month date, before bigint, added bigint, total bigint"
+
+
+def stored_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts as they were written: product, month, expected, breach_at and the batch's number."""
+    return spark.read.schema("product string, month date, expected bigint, breach_at timestamp, batch_id bigint").parquet(f"{sink}/alerts")
+
+
+def _breaches(times: DataFrame, before: Column) -> DataFrame:
+    """When the counts per receipt time, on top of those ``before``, pass the expected number."""
+    so_far = before + F.sum("n").over(Window.partitionBy("product", "month").orderBy("received_at"))
+    return times.withColumn("so_far", so_far).groupBy("product", "month").agg(
+        F.max("expected").alias("expected"),
+        F.min(F.when(F.col("so_far") > F.col("expected"), F.col("received_at"))).alias("breach_at"),
+        F.sum("n").alias("final_actual"),
     )
 
 

@@ -141,3 +141,52 @@ def test_live_report_covers_the_latest_lines(spark, small_dir, split_feed):
             spark, _stream(spark, split_feed), service_costs(spark, small_dir), f"{work}/out", f"{work}/ck"
         )
         assert_same_rows(spark_rows(got), expected, got.columns)
+
+
+def _stopped_then_finished(monkeypatch, name, stop_at, run):
+    """Runs a stream that is stopped in a batch, after its part was written, and runs it again."""
+    calls, original = [], getattr(feeds, name)
+
+    def stopping(*args):
+        done = original(*args)
+        if name == "batch_folder_writer":
+            def write(batch, batch_id):
+                done(batch, batch_id)
+                if batch_id == stop_at and not calls:
+                    calls.append(batch_id)
+                    raise RuntimeError("stopped between write and commit")
+            return write
+        calls.append(1)
+        if len(calls) == stop_at:
+            done.write.format("noop").mode("overwrite").save()
+            raise RuntimeError("stopped between write and commit")
+        return done
+
+    monkeypatch.setattr(feeds, name, stopping)
+    with pytest.raises(Exception, match="stopped between write and commit"):
+        run()
+    return run()
+
+
+def test_due_months_are_emitted_once_also_after_a_stop(spark, small_dir, split_feed, monkeypatch):
+    work = _work()
+    run = lambda: feeds.complaint_counts_stream(spark, _stream(spark, split_feed), f"{work}/out", f"{work}/ck")
+    got = _stopped_then_finished(monkeypatch, "batch_folder_writer", 2, run)
+    assert_same_rows(spark_rows(got), duckdb_result(small_dir, result_sql("streaming_complaint_counts")), got.columns)
+    first = spark.read.parquet(f"{work}/out").where("first")
+    emitted = first.groupBy("product", "month").count()
+    assert emitted.count() > 0 and emitted.where("count > 1").count() == 0
+    latest = spark.read.schema(RAW_COMPLAINTS).parquet(f"{split_feed}/*").agg(F.max("received_at").alias("latest"))
+    due = got.crossJoin(latest).where("latest >= date_add(add_months(month, 1), 30)")
+    assert emitted.count() == due.count()
+
+
+def test_each_breach_is_alerted_once_also_after_a_stop(spark, small_dir, split_feed, monkeypatch):
+    work = _work()
+    tolerated = active_customers(spark, small_dir).select("product", "month", F.floor(F.col("active_customers") / 10).alias("expected"))
+    run = lambda: feeds.standard_breaches_stream(spark, _stream(spark, split_feed), tolerated, f"{work}/out", f"{work}/ck")
+    got = _stopped_then_finished(monkeypatch, "_breaches", 3, run)
+    assert_same_rows(spark_rows(got), duckdb_result(small_dir, result_sql("streaming_standard_breaches")), got.columns)
+    alerts = feeds.stored_alerts(spark, f"{work}/out")
+    assert alerts.count() == got.count() == alerts.select("product", "month").distinct().count()
+    assert alerts.select("batch_id").distinct().count() > 1
