@@ -1,6 +1,7 @@
 """Column expressions shared by every job (parsing, keys, formatting)."""
 
 from complaintlens.functions.text import (
+    folded_text,
     is_present,
     present_text,
     whole_number,
@@ -18,6 +19,7 @@ from complaintlens.functions.dates import (
 from complaintlens.functions.formatting import two_decimals_text
 
 __all__ = [
+    "folded_text",
     "is_present",
     "present_text",
     "whole_number",

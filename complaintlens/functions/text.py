@@ -61,3 +61,8 @@ def strict_whole_number(c: str | Column) -> Column:
 def product_key(c: str | Column = "product") -> Column:
     """Case-folded product used by the feature report: lower-cased, untrimmed."""
     return F.lower(_col(c))
+
+
+def folded_text(c: str | Column) -> Column:
+    """Lower-cased without surrounding white space: how texts are compared across spellings."""
+    return F.lower(F.btrim(_col(c), F.lit(" \t\n\x0b\f\r")))

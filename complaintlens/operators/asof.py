@@ -61,3 +61,19 @@ def events_so_far(rows: DataFrame, events: DataFrame, keys: list[str], at: str,
     so_far = F.sum("value").over(Window.partitionBy("key", "bucket").orderBy("at"))
     walked = both.withColumn("here", so_far).where("row is not null").join(buckets, ["key", "bucket"], "left")
     return walked.select("row", (F.coalesce("here", F.lit(0)) + F.coalesce("earlier", F.lit(0))).alias("so_far"))
+
+
+def with_following(rows: DataFrame, keys: list[str], at: str, tie: str, width: int = 30 * 24 * HOUR) -> DataFrame:
+    """``rows`` with ``following``: the next row of the same keys in order of ``at`` and ``tie``, null for the last.
+
+    A window per key and bucket finds most of them.  Only the first and last rows of buckets
+    are then put in order per key.
+    """
+    bucket = F.floor(F.unix_micros(at) / F.lit(width)).cast("bigint")
+    inside = Window.partitionBy(*keys, "__bucket").orderBy(at, tie)
+    whole = F.struct(*rows.columns)
+    found = rows.withColumn("__bucket", bucket).withColumn("following", F.lead(whole).over(inside)).withColumn("__first", F.row_number().over(inside) == 1)
+    edge = F.col("__first") | F.col("following").isNull()
+    across = F.lead(whole).over(Window.partitionBy(*keys).orderBy(at, tie))
+    edges = found.where(edge).withColumn("following", F.coalesce("following", across))
+    return found.where(~edge).union(edges).drop("__bucket", "__first")

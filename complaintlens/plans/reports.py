@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import customers, features, ingest, modes, restatements, stability, statistics
+from complaintlens.operators import features, ingest, modes, restatements, shifts, stability, statistics
 from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints, undated_complaints
 from complaintlens.sources import tables
 
@@ -89,6 +89,11 @@ def complaints_per_thousand_customers(spark: SparkSession, folder: str) -> DataF
     return stability.complaints_per_thousand(_baseline(spark, folder))
 
 
+def complaint_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a product's complaints moved to a lasting new level."""
+    return shifts.level_shifts(stability_report(spark, folder))
+
+
 # -- features ----------------------------------------------------------------
 
 
@@ -258,11 +263,6 @@ def faster_channel_advice(spark: SparkSession, folder: str) -> DataFrame:
     return modes.faster_channel_advice(undated_complaints(spark, folder))
 
 
-def repeat_complainants(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers who complained and those who came back within three months."""
-    return customers.repeat_complainants(typed_complaints(spark, folder), tables.read_table(spark, folder, "complaint_customers"))
-
-
 def month_end_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Product-months whose count changed after closing through late or corrected lines."""
     return restatements.month_end_restatements(tables.complaint_records(spark, folder), active_customers(spark, folder))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from complaintlens.plans import reports
+from complaintlens.plans import console, customers, reports
 from complaintlens.plans.result_sql import result_sql
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
 
@@ -40,6 +40,9 @@ JOBS = [
     "channel_complaint_rates",
     "faster_channel_advice",
     "repeat_complainants",
+    "time_to_next_complaint",
+    "complaint_review_lag",
+    "session_data_changes",
     "month_end_restatements",
     "rating_change_drivers",
 ]
@@ -49,7 +52,8 @@ JOBS = [
 @pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
 def test_job_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    df = getattr(reports, name)(spark, folder)
+    module = next(m for m in (reports, customers, console) if hasattr(m, name))
+    df = getattr(module, name)(spark, folder)
     sql = result_sql(name)
     assert sql is not None
     expected = duckdb_result(folder, sql)
