@@ -100,21 +100,29 @@ def frequent_features(typed: DataFrame, support: float = 0.05) -> DataFrame:
     )
 
 
+#: Equal rows whose keys are held at once.
+_COPIES = 1 << 16
+
+
 def stratified_sample(typed: DataFrame, k: int = 100, seed: int = 42) -> DataFrame:
     """Up to ``k`` rows per product_key, uniformly at random without replacement.
 
     Each row gets a key hashed from the seed, its values and, for equal rows, a
     running number, so the same rows are drawn however the input is split; the ``k``
-    smallest keys per product are kept.  The filter on ``row_number`` lets Spark insert a partial
-    per-partition top-k before the shuffle, so a hot product ships at most
-    ``k`` rows per input partition.
+    smallest keys per product are kept.  Equal rows are counted before the shuffle and only
+    their ``k`` smallest keys are made rows again.  The filter on ``row_number`` lets Spark take a
+    partial top-k of every partition, so a hot product ships at most ``k`` rows of each.
     """
     rows = typed.where(F.col("product").isNotNull()).withColumn("product_key", product_key("product"))
     w = Window.partitionBy("product_key").orderBy("_u")
+    copies = F.sequence("_first", F.least(F.col("_n"), F.col("_first") + (_COPIES - 1)))
+    keys = F.transform(copies, lambda copy: F.xxhash64("_row", copy.cast("int")))
     return (
-        rows.withColumn("_row", F.xxhash64(F.lit(seed), *TYPED_COLUMNS))
-        .withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
-        .withColumn("_u", F.xxhash64("_row", "_copy"))
+        rows.groupBy("product_key", *TYPED_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_row", F.xxhash64(F.lit(seed), *TYPED_COLUMNS))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"), F.lit(_COPIES))))
+        .withColumn("_u", F.explode(F.slice(F.array_sort(keys), 1, k)))
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= k)
         .select("product_key", *TYPED_COLUMNS)

@@ -9,6 +9,7 @@ from complaintlens.operators import console, features, modes, reviews, stability
 from complaintlens.operators.ingest import feature_complaints, mode_complaints, stability_complaints
 from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints, undated_complaints
 from complaintlens.sources import tables
+from complaintlens.sources.store import stored
 
 def _replay(spark: SparkSession, folder: str) -> DataFrame:
     return console.session_replay(tables.report_requests(spark, folder))
@@ -26,7 +27,7 @@ def serve_feature_requests(spark: SparkSession, folder: str) -> DataFrame:
     the complaint rows of requested groups are aggregated: the rows are
     semi-joined to the (few) distinct requested keys first.
     """
-    requests = console.served(_replay(spark, folder), 2).where(F.col("month_arg").isNotNull())
+    requests = stored(console.served(_replay(spark, folder), 2).where(F.col("month_arg").isNotNull()), "feature-requests")
     keys = requests.select(F.col("product_arg").alias("product_key"), F.col("month_arg").alias("month")).distinct()
     rows = feature_complaints(typed_complaints(spark, folder)).join(keys, ["product_key", "month"], "left_semi")
     report = features.feature_report_from_averages(features.feature_averages(rows), service_costs(spark, folder))

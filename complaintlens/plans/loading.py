@@ -137,7 +137,7 @@ def load_inputs(spark: SparkSession, folder: str, store: str | None = None) -> D
 
 def mode_ratings_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Mean rating per product and channel, stored as tab-separated text and read back."""
-    lines = modes.mode_ratings_lines(ingest.typed_complaints(tables.complaint_records(spark, folder)))
+    lines = modes.mode_ratings_lines(ingest.typed_complaints(tables.complaint_records(spark, folder), dated=False))
     path = out or new_work_dir(spark, "mode_ratings")
     csv_files.write_mode_ratings(lines, path)
     return csv_files.read_tab_separated(spark, path, MODE_RATINGS)

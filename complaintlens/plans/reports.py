@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from complaintlens.operators import features, ingest, modes, restatements, shifts, stability, statistics
 from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints, undated_complaints
 from complaintlens.sources import tables
+from complaintlens.sources.store import stored
 
 
 # -- stability ---------------------------------------------------------------
@@ -26,7 +27,8 @@ def _baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def stability_matrix(spark: SparkSession, folder: str, rate_pct: int = 10) -> DataFrame:
     """The stability ratio pivoted to one row per product and a column per month."""
-    return stability.stability_matrix(stability_report(spark, folder, rate_pct))
+    # The pivot asks for the months first: the small report is stored, not computed twice.
+    return stability.stability_matrix(stored(stability_report(spark, folder, rate_pct), "stability-report"))
 
 
 def report_axes(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(app_name: str = "complaintlens", master: str | None = None) -> SparkSession:
@@ -54,7 +54,7 @@ def shared_root(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a folder shared by all executors; "
             "stored tables and stream checkpoints are kept there"
         )
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="complaintlens-")
         spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[key], "checkpoints"))
