@@ -11,6 +11,7 @@ results have exact distances.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 from complaintlens.llm.common import map_partitions, stored
 
 NEIGHBOURS = 20  # kept per node
-ROUNDS = 5
+TOLERANCE = 0.002  # rounds end when all distances together shrink by less
 PLANES = 16  # random planes per first graph, and such graphs
 FIRST_GRAPHS = 4
 TOGETHER = 256  # vectors compared with one another in a first graph
-#: Nodes a search keeps per query, and how many of them it goes on from at once.
-BEAM, STEP = 320, 80
+#: A search keeps ``BEAM`` times the number of nodes to the power of ``GROWTH``: where vectors have
+#: no clusters, a fixed number would find less and less as they get more.
+BEAM, GROWTH = 0.7, 0.6
+#: Share of them that it goes on from at once, and nodes it starts from besides the query's own.
+STEP, STARTS = 0.25, 16
 
 _GRAPH = "node bigint, ids binary, distances binary"
 
@@ -68,10 +72,10 @@ def _nearest(nodes: np.ndarray, small: list[bytes], keep: int) -> Iterator[tuple
 
 
 def _by_node(df: DataFrame, schema: str, most: int, function: Callable[[int, list[tuple]], Iterator[tuple]], fold: bool = False) -> DataFrame:
-    """``function(key, rows)`` for the rows of each first column; at most ``most`` rows are held.
+    """``function(key, rows)`` for the rows of each first column, at most ``most`` of them at once.
 
-    With ``fold`` the rows held are replaced by their result when there are so many, and no
-    row is left out; without it the function sees the first ones only.
+    With ``fold`` the rows held are replaced by their result when there are so many; without
+    it the next rows make a group of their own.  No row is left out.
     """
     names = [c.split()[0] for c in schema.split(", ")]
 
@@ -84,10 +88,11 @@ def _by_node(df: DataFrame, schema: str, most: int, function: Callable[[int, lis
                     if held:
                         out += function(key, held)
                     key, held = row[0], []
-                if fold and len(held) == most:
-                    held = [r[1:] for r in function(key, held)]
-                if len(held) < most:
-                    held.append(row[1:])
+                if len(held) == most:
+                    done = function(key, held)
+                    held = [r[1:] for r in done] if fold else []
+                    out += [] if fold else done
+                held.append(row[1:])
             yield dict(zip(names, zip(*out))) if out else {n: [] for n in names}
         if held and (out := list(function(key, held))):
             yield dict(zip(names, zip(*out)))
@@ -122,7 +127,17 @@ def _edges(graph: DataFrame) -> DataFrame:
     return map_partitions(graph, "a bigint, b bigint", run).distinct()
 
 
-def neighbour_graph(nodes: DataFrame, keep: int = NEIGHBOURS, rounds: int = ROUNDS, seed: int = 11) -> DataFrame:
+def _total_distance(graph: DataFrame) -> float:
+    """Sum over all lists; it falls while lists get better."""
+
+    def run(batches):
+        for batch in batches:
+            yield {"total": [float(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.float32).sum(dtype=np.float64))]}
+
+    return map_partitions(graph.select("distances"), "total double", run).agg(F.sum("total")).first()[0] or 0.0
+
+
+def neighbour_graph(nodes: DataFrame, keep: int = NEIGHBOURS, seed: int = 11) -> DataFrame:
     """Stored graph of about the ``keep`` nearest others of each node: node, ids, distances."""
     first = None
     for k in range(FIRST_GRAPHS):
@@ -147,8 +162,12 @@ def neighbour_graph(nodes: DataFrame, keep: int = NEIGHBOURS, rounds: int = ROUN
         first = part if first is None else first.union(part)
     graph = stored(_kept(first, keep), "neighbour-graph")
     small = nodes.select(F.col("node").alias("b"), "small")
-    for turn in range(rounds):
-        # A node in very many lists is compared with a part of them; its own list is always there.
+    # Lists that aren't full yet make the first sum too low to compare with.
+    before, turn = float("inf"), 0
+    while turn < 2 or (total := _total_distance(graph)) < (1 - TOLERANCE) * before:
+        before = total if turn >= 2 else before
+        turn += 1
+        # All nodes around one are dealt into groups, anew in every round, and compared within them.
         around = _edges(graph).join(small, "b").select("a", "b", "small").repartition("a").sortWithinPartitions("a", F.xxhash64("b", F.lit(turn)))
         found = _by_node(
             around, _GRAPH, 3 * keep, lambda _, rows: _nearest(np.array([r[0] for r in rows]), [r[1] for r in rows], keep // 2) if len(rows) > 1 else iter(())
@@ -157,7 +176,7 @@ def neighbour_graph(nodes: DataFrame, keep: int = NEIGHBOURS, rounds: int = ROUN
     return graph
 
 
-def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM, step: int = STEP) -> DataFrame:
+def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
     """query, node and exact distance of the ``beam`` nearest nodes found for each node in ``queries``."""
     edges = stored(_edges(graph), "neighbour-edges")
     start = nodes.join(queries, "node", "left_semi").select(F.col("node").alias("query"), F.col("x").alias("at"))
@@ -166,6 +185,11 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = B
     square = F.aggregate(F.zip_with("at", "x", lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda total, v: total + v)
     nearest = Window.partitionBy("query").orderBy("distance", "node")
     known = start.select("query", F.col("query").alias("node"), F.lit(0.0).alias("distance"), F.lit(False).alias("done"))
+    # Some more places to start from, the same for all: the graph may have islands.
+    anywhere = nodes.orderBy(F.xxhash64("node")).limit(STARTS).select("node", "x")
+    elsewhere = start.crossJoin(F.broadcast(anywhere)).where("node <> query").select("query", "node", F.sqrt(square).alias("distance"), F.lit(False).alias("done"))
+    known = stored(known.union(elsewhere), "search-found")
+    step = math.ceil(STEP * beam)
     while True:
         open_nodes = known.where("not done").withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= step).select("query", "node")
         open_nodes = stored(open_nodes, "search-front")
@@ -189,7 +213,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, count: int = 10) -> Da
     nodes = _nodes(vectors, count + 1)
     ids = vectors.select("vec_id", F.transform(F.col("embedding").cast("array<double>"), lambda v: v + 0.0).alias("x")).where(F.col("vec_id") % every == 0)
     asked = stored(ids.distinct().join(nodes.select("x", "node"), "x").select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")), "queries")
-    found = search(nodes, neighbour_graph(nodes), asked.select(F.col("query").alias("node")).distinct())
+    beam = max(4 * count, math.ceil(BEAM * nodes.count() ** GROWTH))
+    found = search(nodes, neighbour_graph(nodes), asked.select(F.col("query").alias("node")).distinct(), beam)
     members = found.join(nodes.select("node", F.posexplode("vec_ids").alias("at", "vec_id")), "node").join(asked, "query")
     # The query's own row is no candidate: one member with its id and vector goes.
     own = F.row_number().over(Window.partitionBy("query_id", "query", "node", "vec_id").orderBy("at"))

@@ -10,6 +10,7 @@ element around nearly all running text is a wrapper, whatever its name says.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -46,13 +47,30 @@ BLOCK_TAGS = frozenset(
     h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
     ul""".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose start ends an open one of those named, unless one of the last group lies between.
+CLOSES = {tag: (frozenset(["p"]), frozenset("button td th caption".split())) for tag in BLOCK_TAGS - frozenset("body caption html legend li dt dd summary tbody td tfoot th thead tr".split())} | {
+    "li": (frozenset(["li"]), frozenset("ul ol menu".split())),
+    "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "td": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
+    "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    "a": (frozenset(["a"]), frozenset("td th caption".split())),
+}
+#: Words that an id can have besides those above and still only name a frame.
+PLAIN_WORDS = frozenset("area bar block bottom box buttons container inner left link links list main outer panel right section site top wrap wrapper".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 LONG_CHARS = 140  # a block this long with enough stop words is text
 STOP_SHARE = 0.2
 LINK_SHARE = 0.5  # above it a block is a menu or a list of links
+SENTENCE_CHARS = (8, 400)  # fewest and most characters of a sentence on average
 WRAPPER_SHARE = 0.8  # of the page's running text; an element with as much is no frame
 
+_NAME_PART = re.compile(r"[\s_-]+")
+_SENTENCE_END = re.compile(r"[.!?…։۔।]+(?=[\s\"'”’»)]|$)|[。！？]")
+
 
 @dataclass
 class _Mark:
@@ -96,8 +114,11 @@ class _Blocks(HTMLParser):
         if tag in MAIN_TAGS:
             return "main"
         if attrs and tag not in ("html", "body"):
-            text = " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()
-            words = set(text.replace("-", " ").replace("_", " ").split())
+            words, name = (set(_NAME_PART.split(" ".join(named.get(k) or "" for k in keys).lower())) for keys in (("class", "role"), ("id",)))
+            # An id often is the heading's text; it marks a frame only if it says nothing else.
+            if tag in HEADING_TAGS or any(part and part not in FRAME_WORDS | PLAIN_WORDS and not part.isdigit() for part in name):
+                name = name - FRAME_WORDS
+            words |= name
             if words & FRAME_WORDS and not ({"content", "main"} & words):
                 return "frame"
             if words & MAIN_WORDS:
@@ -121,15 +142,23 @@ class _Blocks(HTMLParser):
             if tag == "br" and self.blocks and not self.fresh:
                 self.blocks[-1].text.append(" ")
             return
-        if tag == "p" and self.open[-1][0] == "p":
-            self.open.pop()
-            self.open_tags["p"] -= 1
+        if tag in CLOSES:
+            self._end_open(*CLOSES[tag])
         if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
             self.handle_endtag("head")
         kind = "hidden" if self.open[-1][1] else self._kind(tag, attrs)
         self.open.append((tag, True, 0) if kind == "hidden" else (tag, False, self._mark(tag, kind)))
         self.open_tags[tag] += 1
 
+    def _end_open(self, tags: frozenset[str], between: frozenset[str]) -> None:
+        """Ends the innermost open element of ``tags``, whose end tag was left out."""
+        if any(self.open_tags[tag] for tag in tags):
+            for tag, _, _ in reversed(self.open):
+                if tag in tags:
+                    self.handle_endtag(tag)
+                if tag in tags or tag in between:
+                    return
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
@@ -158,14 +187,22 @@ class _Blocks(HTMLParser):
             self.fresh = False
         block = self.blocks[-1]
         block.text.append(data)
-        if any(tag == "a" for tag, _, _ in self.open[-4:]):
+        if self.open_tags["a"]:
             block.linked += len(data)
 
 
 def _is_running_text(text: str) -> bool:
-    """Whether a text is long and has as many stop words as sentences have."""
+    """Whether a text is long and has as many stop words as sentences have.
+
+    In a language without known stop words it has to consist of sentences of common lengths.
+    """
+    if len(text) < LONG_CHARS:
+        return False
     words = text.lower().split()
-    return len(text) >= LONG_CHARS and sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+    if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
+        return True
+    sentences = len(_SENTENCE_END.findall(text))
+    return sentences > 1 and SENTENCE_CHARS[0] <= len(text) / sentences <= SENTENCE_CHARS[1]
 
 
 def _placed(marks: list[_Mark], blocks: list[_Block]) -> list[_Block]:
@@ -207,7 +244,7 @@ def _first_label(block: _Block, text: str) -> bool | None:
     if block.kind == "frame":
         return False
     if block.linked > LINK_SHARE * len(text):
-        return None if block.kind == "main" and len(text) >= LONG_CHARS else False
+        return None if block.kind == "main" else False
     return True if _is_running_text(text) else None
 
 

@@ -156,3 +156,31 @@ def test_page_text_reads_on_after_broken_markup():
     assert page_text.main_text(page).startswith("One two\nthree")
     deep = "<article>" + "<b>" * 30_000 + "word" + "</i>" * 30_000 + "</article><p>after"
     assert page_text.main_text(deep) == "word"
+
+
+STORY = "It is the story of a man and his dog, and of the house that they have been in for all of the long years, and it was not a bad place to be at all."
+
+
+def test_page_text_keeps_linked_and_named_parts_of_an_article():
+    lines = ["Read <a href=a>the whole long report of the year</a>", "<a href=b>A linked heading</a>", f"<a href=c><b><i><u><s>{STORY}</s></u></i></b></a>"]
+    for line in lines:
+        text = " ".join(re.sub("<[^>]*>", "", line).split())
+        assert page_text.main_text(f"<article><p>{STORY}</p><p>{line}</p><p>{STORY}</p></article>") == f"{STORY}\n{text}\n{STORY}"
+    for start in ('<h2 id="related-work">', '<h2 id="search">', '<section id="share-prices">'):
+        assert page_text.main_text(f"<article><p>{STORY}</p>{start}Title</{start[1:3]}></article>") == f"{STORY}\nTitle"
+    assert page_text.main_text(f'<article><p>{STORY}</p><div id="share-buttons">Share</div></article>') == STORY
+    linked = f"<div><div><a href=x><b><i><u><s>{STORY}</s></u></i></b></a></div></div>"
+    assert page_text.main_text(f"<div>{STORY}</div>{linked}") == STORY
+
+
+def test_page_text_ends_elements_whose_end_tags_are_left_out():
+    assert page_text.main_text(f"<p class=share>Share this<div>{STORY}</div>") == STORY
+    assert page_text.main_text(f"<article><ul><li class=promo>Buy now<li>{STORY}<li>Two<ul><li>Three</ul><li>Four</ul></article>") == f"{STORY}\nTwo\nThree\nFour"
+    assert page_text.main_text(f"<article><dl><dt class=ads>Ad<dd>{STORY}</dl><table><tr><td class=ads>Ad<td>One<tr><td>Two</table></article>") == f"{STORY}\nOne\nTwo"
+
+
+def test_page_text_finds_articles_in_other_languages():
+    russian = "Старый дом стоял на берегу реки много лет. Никто не помнил, кто построил его! Дети играли у воды каждое лето. Зимой там было тихо и темно, только ветер шумел в трубе."
+    chinese = "老房子在河边站了很多年。没有人记得是谁建造的。孩子们每年夏天都在水边玩耍。冬天那里又安静又黑暗。" * 4
+    for story in (russian, chinese):
+        assert page_text.main_text(f"<nav>Menu</nav><div>{story}</div><div>Menu | Menu | Menu</div>").startswith(story)
