@@ -31,7 +31,7 @@ from complaintlens.streaming.sinks import (
 
 _MICROS_PER_DAY = 86_400_000_000
 RAW_COLUMNS = tuple(f.name for f in RAW_COMPLAINTS.fields)
-_STORED = StructType([*RAW_COMPLAINTS.fields, StructField("batch_id", LongType()), StructField("part", LongType())])
+_STORED = StructType([*RAW_COMPLAINTS.fields, StructField("batch_id", LongType())])
 
 
 # -- exact duplicates ----------------------------------------------------------
@@ -113,58 +113,56 @@ def latest_version(rows: DataFrame) -> DataFrame:
 
 
 def incremental_load_stream(
-    spark: SparkSession, feed: DataFrame, store: str, checkpoint: str, parts: int = 16, after: Callable[[int], None] | None = None
+    spark: SparkSession, feed: DataFrame, store: str, checkpoint: str, after: Callable[[int], None] | None = None
 ) -> DataFrame:
     """Merge deliveries batch by batch into a table with one row per (source_file, line_no).
 
-    A hash of the key deals the table over ``parts`` parts.  A micro-batch writes a new version
-    of the parts it touches, merged with the rows they had, and leaves the others alone.
-    The version appears when its write commits, and a batch that is run again replaces its own.
-    ``after`` is called with the batch's number once its parts are stored.
+    A micro-batch adds the latest versions among its own rows, and the names of their files.
+    It reads and rewrites nothing else, so it costs what it brings, and one that is run again
+    replaces its own part.  ``after`` is called with the batch's number once that is stored.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        part = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(parts))
-        new = latest_version(batch).withColumn("part", part).persist()
-        try:
-            merged = new
-            if batch_id > 0:
-                touched = new.select("part").distinct()
-                known = _current_parts(spark, store, batch_id).join(touched, "part", "left_semi")
-                merged = latest_version(new.unionByName(known)).withColumn("part", part)
-            merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{store}/batch_id={batch_id}")
-        finally:
-            new.unpersist()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        latest_version(batch).write.mode("overwrite").parquet(f"{store}/lines/batch_id={batch_id}")
+        lines = spark.read.schema(RAW_COMPLAINTS).parquet(f"{store}/lines/batch_id={batch_id}")
+        lines.select("source_file").distinct().write.mode("overwrite").parquet(f"{store}/files/batch_id={batch_id}")
         if after is not None:
             after(batch_id)
 
-    run_to_completion(feed.writeStream.foreachBatch(merge), checkpoint)
+    run_to_completion(feed.writeStream.foreachBatch(add), checkpoint)
     return stored_latest(spark, store)
 
 
-def _current_parts(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
-    """The rows of each part's latest version, of those of batches earlier than ``before``."""
-    versions = spark.read.schema(_STORED).parquet(store)
-    if before is not None:
-        versions = versions.where(F.col("batch_id") < before)
-    return _latest_parts(versions).select(*RAW_COLUMNS, "part")
+def _stored_lines(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(_STORED).parquet(f"{store}/lines")
 
 
-def _latest_parts(versions: DataFrame) -> DataFrame:
-    """Of each part the rows that its last batch wrote."""
-    latest = versions.groupBy("part").agg(F.max("batch_id").alias("batch_id"))  # one row per part
-    return versions.join(F.broadcast(latest), ["part", "batch_id"])
+def _stored_files(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema("source_file string, batch_id bigint").parquet(f"{store}/files")
 
 
 def stored_latest(spark: SparkSession, store: str) -> DataFrame:
-    """The stored table: one row per (source_file, line_no)."""
-    return _current_parts(spark, store).drop("part")
+    """The stored table: one row per (source_file, line_no).
+
+    Only lines of files that came in more than one batch can have several versions.
+    """
+    lines = _stored_lines(spark, store).select(*RAW_COLUMNS)
+    again = _stored_files(spark, store).groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return lines.join(again, "source_file", "left_anti").select(*RAW_COLUMNS).union(
+        latest_version(lines.join(again, "source_file", "left_semi")).select(*RAW_COLUMNS)
+    )
 
 
 # -- a report kept current ----------------------------------------------------------
 
 LIVE_COLUMNS = (*REPORT_COLUMNS[:3], "complaints", *REPORT_COLUMNS[3:])
-_FEATURE_SUMS = "product_key string, month date, feature string, n bigint, rating bigint, response_time bigint, batch_id bigint, part bigint"
+_GROUP, _SUMS = ("product_key", "month", "feature"), ("n", "rating", "response_time")
+_FEATURE_SUMS = "product_key string, month date, feature string, n bigint, rating bigint, response_time bigint"
+
+
+def _feature_sums(lines: DataFrame, sign: int) -> DataFrame:
+    rows = feature_complaints(typed_complaints(lines)).withColumn("n", F.lit(1))
+    return rows.groupBy(*_GROUP).agg(*[(sign * F.sum(c)).cast("bigint").alias(c) for c in _SUMS])
 
 
 def live_feature_report_stream(
@@ -172,23 +170,28 @@ def live_feature_report_stream(
 ) -> DataFrame:
     """The feature report over each line's latest version, stored anew after every micro-batch.
 
-    Only the parts of the line table that a batch touched are summed again; the report adds
-    up the sums of all parts.  So a corrected line leaves the row it was counted in, and a
-    batch that is run again replaces its own sums and report.
+    A batch takes what its files counted for before off the sums and adds what they count for
+    now.  So it reads only the files it brings, a corrected line leaves the row it was
+    counted in, and a batch that is run again replaces its own sums and report.
     """
     lines, sums, reports = (f"{work}/{name}" for name in ("lines", "sums", "report"))
 
     def refresh(batch_id: int) -> None:
-        touched = spark.read.schema(_STORED).parquet(lines).where(F.col("batch_id") == batch_id)
-        counted = feature_complaints(typed_complaints(touched, keep=("part",))).groupBy("part", "product_key", "month", "feature")
-        counted = counted.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating"), F.sum("response_time").alias("response_time"))
-        # A part without a usable line keeps an empty row, which replaces its earlier sums.
-        parts = touched.select("part").distinct().join(counted, "part", "left")
-        parts.write.mode("overwrite").partitionBy("part").parquet(f"{sums}/batch_id={batch_id}")
-        current = _latest_parts(spark.read.schema(_FEATURE_SUMS).parquet(sums)).where("n is not null").groupBy("product_key", "month", "feature")
-        n = F.sum("n")
-        averages = current.agg(
-            n.alias("complaints"), (F.sum("rating") / n).alias("avg_rating"), (F.sum("response_time") / n).alias("avg_response_time")
+        files = _stored_files(spark, lines).where(F.col("batch_id") <= batch_id)
+        now = files.where(F.col("batch_id") == batch_id).select("source_file")
+        earlier = files.where(F.col("batch_id") < batch_id).join(now, "source_file").select("batch_id").distinct()
+        batches = [r["batch_id"] for r in earlier.collect()]  # those in which these files came before
+        stored = _stored_lines(spark, lines)
+        before = stored.where(F.col("batch_id").isin(batches)).join(now, "source_file", "left_semi").select(*RAW_COLUMNS)
+        new = stored.where(F.col("batch_id") == batch_id).select(*RAW_COLUMNS)
+        changed = _feature_sums(latest_version(before), -1).union(_feature_sums(latest_version(before.union(new)), 1))
+        if batch_id > 0:
+            changed = changed.union(spark.read.schema(_FEATURE_SUMS).parquet(f"{sums}/batch_id={batch_id - 1}"))
+        current = changed.groupBy(*_GROUP).agg(*[F.sum(c).alias(c) for c in _SUMS]).where("n > 0")
+        current.write.mode("overwrite").parquet(f"{sums}/batch_id={batch_id}")
+        current = spark.read.schema(_FEATURE_SUMS).parquet(f"{sums}/batch_id={batch_id}")
+        averages = current.select(
+            *_GROUP, F.col("n").alias("complaints"), (F.col("rating") / F.col("n")).alias("avg_rating"), (F.col("response_time") / F.col("n")).alias("avg_response_time")
         )
         report = feature_report_from_averages(averages, costs, default_cost, LIVE_COLUMNS)
         report.write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")

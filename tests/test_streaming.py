@@ -190,3 +190,19 @@ def test_each_breach_is_alerted_once_also_after_a_stop(spark, small_dir, split_f
     alerts = feeds.stored_alerts(spark, f"{work}/out")
     assert alerts.count() == got.count() == alerts.select("product", "month").distinct().count()
     assert alerts.select("batch_id").distinct().count() > 1
+
+
+def test_a_batch_leaves_other_files_alone(spark, small_dir):
+    work = _work()
+    rows = spark.read.schema(RAW_COMPLAINTS).parquet(os.path.join(small_dir, "complaint_records.parquet"))
+
+    def deliver(part, df):
+        df.coalesce(1).write.parquet(f"{work}/feed/part={part}")
+        got = feeds.incremental_load_stream(spark, _stream(spark, f"{work}/feed"), f"{work}/out", f"{work}/ck")
+        return got, {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(f"{work}/out") for f in files}
+
+    first, before = deliver(0, rows)
+    n = first.count()
+    second, after = deliver(1, rows.limit(1).withColumn("source_file", F.lit("new.csv")))
+    assert second.count() == n + 1
+    assert before.items() <= after.items()
