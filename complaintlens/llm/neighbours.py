@@ -25,9 +25,9 @@ TOLERANCE = 0.002  # rounds end when all distances together shrink by less
 PLANES = 16  # random planes per first graph, and such graphs
 FIRST_GRAPHS = 4
 TOGETHER = 256  # vectors compared with one another in a first graph
-#: A search keeps ``BEAM`` times the number of nodes to the power of ``GROWTH``: where vectors have
-#: no clusters, a fixed number would find less and less as they get more.
-BEAM, GROWTH = 0.7, 0.6
+#: A search keeps so many nodes for every doubling of their number: a fixed beam would find less
+#: and less as the vectors get more.
+BEAM = 26
 #: Share of them that it goes on from at once, and nodes it starts from besides the query's own.
 STEP, STARTS = 0.25, 16
 
@@ -213,7 +213,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, count: int = 10) -> Da
     nodes = _nodes(vectors, count + 1)
     ids = vectors.select("vec_id", F.transform(F.col("embedding").cast("array<double>"), lambda v: v + 0.0).alias("x")).where(F.col("vec_id") % every == 0)
     asked = stored(ids.distinct().join(nodes.select("x", "node"), "x").select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")), "queries")
-    beam = max(4 * count, math.ceil(BEAM * nodes.count() ** GROWTH))
+    beam = max(4 * count, math.ceil(BEAM * math.log2(nodes.count() + 1)))
     found = search(nodes, neighbour_graph(nodes), asked.select(F.col("query").alias("node")).distinct(), beam)
     members = found.join(nodes.select("node", F.posexplode("vec_ids").alias("at", "vec_id")), "node").join(asked, "query")
     # The query's own row is no candidate: one member with its id and vector goes.
