@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import features, ingest, modes, restatements, shifts, stability, statistics
+from complaintlens.operators import causes, features, ingest, modes, restatements, shifts, stability, statistics
 from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints, undated_complaints
 from complaintlens.sources import tables
 from complaintlens.sources.store import stored
@@ -96,6 +96,11 @@ def complaint_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return shifts.level_shifts(stability_report(spark, folder))
 
 
+def breach_root_causes(spark: SparkSession, folder: str, rate_pct: int = 10) -> DataFrame:
+    """For each month over the standard, the narrowest part of the complaints behind most of the rise."""
+    return causes.breach_root_causes(typed_complaints(spark, folder), products_over_standard(spark, folder, rate_pct))
+
+
 # -- features ----------------------------------------------------------------
 
 

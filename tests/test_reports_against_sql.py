@@ -42,6 +42,7 @@ JOBS = [
     "repeat_complainants",
     "time_to_next_complaint",
     "complaint_review_lag",
+    "breach_root_causes",
     "session_data_changes",
     "month_end_restatements",
     "rating_change_drivers",
