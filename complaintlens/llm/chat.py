@@ -11,6 +11,7 @@ import base64
 import functools
 import hashlib
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import tiktoken
@@ -21,8 +22,10 @@ from complaintlens.llm.common import map_batches, map_partitions, stored
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
-#: Characters encoded at once: the tokenizer's expression fails on very long runs of white space.
+#: Characters encoded at once, up to the next break between words.
 CHARS_TOGETHER = 50_000
+#: What the tokenizer's expression calls white space.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -37,16 +40,36 @@ def unescape(text: str) -> str:
 
 
 @functools.cache
-def _encoding(ranks_path: str) -> tiktoken.Encoding:
+def _encoding(ranks_path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     size = max(ranks.values()) + 1
-    return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={START: size, END: size + 1})
+    return tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={START: size, END: size + 1})
 
 
-def _encode(code: tiktoken.Encoding, text: str) -> list[int]:
-    """Ids of the whole ``text``; they decode to it wherever it was cut in between."""
-    return [x for at in range(0, len(text), CHARS_TOGETHER) for x in code.encode_ordinary(text[at : at + CHARS_TOGETHER])]
+def _parts(text: str) -> Iterator[str]:
+    """``text`` cut where no token can reach across.
+
+    Tokens start anew where white space begins.  Very long white space is a token group of its
+    own, but for its last character if a word follows.
+    """
+    for part in re.split(f"([{SPACE}]{{{CHARS_TOGETHER},}}(?![^{SPACE}]))", text):
+        start = 0
+        while found := re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])").search(part, start + CHARS_TOGETHER):
+            yield part[start : found.start()]
+            start = found.start()
+        yield part[start:]
+
+
+def _encode(ranks_path: str, text: str) -> list[int]:
+    """Ids of the whole ``text``, however long it is."""
+    code = _encoding(ranks_path)
+    if len(text) <= CHARS_TOGETHER:
+        return code.encode_ordinary(text)
+    # The tokenizer's expression fails on very long white space, which needs no splitting.
+    unsplit = _encoding(ranks_path, "(?s).+")
+    is_space = re.compile(f"[{SPACE}]*").fullmatch
+    return [x for part in _parts(text) for x in (unsplit if is_space(part) else code).encode_ordinary(part)]
 
 
 def format_turns(turns: DataFrame, ranks_path: str) -> DataFrame:
@@ -66,7 +89,7 @@ def format_turns(turns: DataFrame, ranks_path: str) -> DataFrame:
         rows = {n: [] for n in ("place", "ids", "text_start", "text_end", "learned")}
         for role, text in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             role, text = role or "", text or ""
-            segments = [[start], _encode(code, escape(role) + "\n"), _encode(code, escape(text)), [end], _encode(code, "\n")]
+            segments = [[start], _encode(ranks_path, escape(role) + "\n"), _encode(ranks_path, escape(text)), [end], _encode(ranks_path, "\n")]
             bounds = np.cumsum([len(s) for s in segments])
             rows["ids"].append([x for s in segments for x in s])
             rows["text_start"].append(int(bounds[1]))

@@ -72,6 +72,14 @@ def with_row_key(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")))
 
 
+def new_column(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def broadcast_if_small(df: DataFrame, bytes_per_row: int) -> DataFrame:
     """``df`` marked for broadcast if its counted rows fit ``BROADCAST_BYTES``, else as it is.
 

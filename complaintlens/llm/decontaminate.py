@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from complaintlens.llm.common import broadcast_if_small, stored, with_row_key
+from complaintlens.llm.common import BROADCAST_BYTES, broadcast_if_small, new_column, stored, with_row_key
 
 #: Words of a benchmark item that count as a quotation when they occur in a row.
 WINDOW = 13
@@ -45,13 +45,17 @@ def _windows(items: DataFrame) -> DataFrame:
 def _occurrences(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
     """row, start and window wherever a window with runs of ``length`` words occurs."""
     own = windows.select("window").distinct().select("window", F.posexplode(_runs("window", length)).alias("place", "run"))
-    known = broadcast_if_small(own.select("run").distinct(), 64)
+    known = own.select("run").distinct()
     tokens = docs.select("row", words(F.col("text")).alias("tokens"))
     runs = tokens.select("row", "tokens", F.posexplode_outer(_runs("tokens", length)).alias("at", "run"))
+    if known.count() * 64 <= BROADCAST_BYTES:
+        runs = runs.join(F.broadcast(known), "run")
+    else:  # only places are shuffled by run; each text's words meet them once
+        runs = runs.drop("tokens").join(known, "run").join(tokens, "row")
     # As many words on either side as a window around the run can reach.
     first = F.greatest(F.col("at") - (WINDOW - length), F.lit(0))
     near = F.slice("tokens", first + 1, F.col("at") - first + WINDOW)
-    found = stored(runs.join(known, "run").select("row", "at", "run", first.alias("first"), near.alias("near")), "benchmark-runs")
+    found = stored(runs.select("row", "at", "run", first.alias("first"), near.alias("near")), "benchmark-runs")
 
     counts = found.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
     rarest = (
@@ -113,6 +117,8 @@ def judge_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that :func:`judge_contamination` calls contaminated."""
-    keyed = with_row_key(docs, "row")
-    bad = stored(judge_contamination(keyed, items).where("contaminated").select("row"), "contaminated")
-    return keyed.join(broadcast_if_small(bad, 200), "row", "left_anti").drop("row")
+    key = new_column(docs, "row_key")
+    keyed = with_row_key(docs, key)
+    judged = judge_contamination(keyed.select(F.col(key).alias("row"), "doc_id", "text"), items)
+    bad = stored(judged.where("contaminated").select(F.col("row").alias(key)), "contaminated")
+    return keyed.join(broadcast_if_small(bad, 200), key, "left_anti").drop(key)

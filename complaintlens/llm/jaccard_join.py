@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from complaintlens.llm.common import map_partitions, stored
+from complaintlens.llm.common import broadcast_if_small, map_partitions, new_column, stored, with_row_key
 from complaintlens.llm.shingles import shingles
 from complaintlens.operators.components import connected_components
 
@@ -212,12 +212,11 @@ def one_per_group(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows and columns are otherwise unchanged; documents without words all stay.
     """
-    from complaintlens.llm.common import broadcast_if_small, with_row_key
-
-    keyed = with_row_key(docs, "row")
-    groups = stored(similar_groups(keyed, percent).where("node is not null"), "similar-groups")
+    key = new_column(docs, "row_key")
+    keyed = with_row_key(docs, key)
+    groups = stored(similar_groups(keyed.select(F.col(key).alias("row"), "doc_id", "text"), percent).where("node is not null"), "similar-groups")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     kept = groups.groupBy("component").agg(F.min(place).alias("kept"))
     crowded = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    dropped = groups.join(crowded, "component").join(kept, "component").where(F.col("row") != F.col("kept.row")).select("row")
-    return keyed.join(broadcast_if_small(stored(dropped, "dropped-copies"), 200), "row", "left_anti").drop("row")
+    dropped = groups.join(crowded, "component").join(kept, "component").where(F.col("row") != F.col("kept.row")).select(F.col("row").alias(key))
+    return keyed.join(broadcast_if_small(stored(dropped, "dropped-copies"), 200), key, "left_anti").drop(key)

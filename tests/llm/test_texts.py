@@ -145,9 +145,22 @@ def test_chat_is_a_round_trip(spark):
 
 
 def test_chat_encodes_very_long_white_space():
-    code = chat._encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    code = chat._encoding(path)
     text = " " * 1_000_000 + "é\n" * 60_000
-    assert code.decode(chat._encode(code, text)) == text
+    assert code.decode(chat._encode(path, text)) == text
+
+
+def test_chat_ids_of_long_texts_are_those_of_the_whole(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    code = chat._encoding(path)
+    draw = random.Random(2)
+    parts = ["word", "it's", " ", "  ", "\n", "\t", "\u3000", "\x1c", "é", "12", "...", "<|", " " * 9, "\n" * 8]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(1, 40))) for _ in range(3000)]
+    whole = [code.encode_ordinary(t) for t in texts]
+    for together in (2, 7, 20):
+        monkeypatch.setattr(chat, "CHARS_TOGETHER", together)
+        assert [chat._encode(path, t) for t in texts] == whole
 
 
 def test_page_text_reads_on_after_broken_markup():
