@@ -47,20 +47,25 @@ def nearest_events(rows: DataFrame, events: DataFrame, keys: list[str], at: str,
     return walked.join(buckets, ["key", "bucket"], "left").select("row", F.coalesce("before", "earlier").alias("last"), F.coalesce("after", "later").alias("next"))
 
 
-def events_so_far(rows: DataFrame, events: DataFrame, keys: list[str], at: str, event_at: str, width: int = HOUR) -> DataFrame:
+def events_so_far(rows: DataFrame, events: DataFrame, keys: list[str], at: str, event_at: str, width: int = HOUR, sums: tuple[str, ...] = ()) -> DataFrame:
     """``row`` (the row as it came) with ``so_far``: the events of its keys up to and including its time.
 
     The events between two times are the difference of two such counts, however many there are.
-    Without ``keys`` all events count.  Rows with a null key or time have none.
+    Without ``keys`` all events count.  Rows with a null key or time have none.  ``sums`` names
+    columns of the events that are added up likewise, each as ``<name>_so_far``.
     """
-    counted = events.groupBy(*keys, event_at).agg(F.count(F.lit(1)).alias("n"))
-    both = _together(rows, counted, keys, at, event_at, F.col("n"), width)
+    names = ["so_far", *(f"{c}_so_far" for c in sums)]
+    totals = [F.count(F.lit(1)), *(F.sum(c) for c in sums)]
+    counted = events.groupBy(*keys, event_at).agg(*(total.alias(name) for total, name in zip(totals, names)))
+    both = _together(rows, counted, keys, at, event_at, F.struct(*names), width)
     up = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = both.groupBy("key", "bucket").agg(F.sum("value").alias("n")).select("key", "bucket", F.sum("n").over(up).alias("earlier"))
+    buckets = both.groupBy("key", "bucket").agg(*(F.sum(f"value.{n}").alias(n) for n in names))
+    buckets = buckets.select("key", "bucket", *(F.sum(n).over(up).alias(f"earlier_{n}") for n in names))
     # The frame goes by time, so it includes all events of the row's own time.
-    so_far = F.sum("value").over(Window.partitionBy("key", "bucket").orderBy("at"))
-    walked = both.withColumn("here", so_far).where("row is not null").join(buckets, ["key", "bucket"], "left")
-    return walked.select("row", (F.coalesce("here", F.lit(0)) + F.coalesce("earlier", F.lit(0))).alias("so_far"))
+    own = Window.partitionBy("key", "bucket").orderBy("at")
+    walked = both.select("*", *(F.sum(f"value.{n}").over(own).alias(f"here_{n}") for n in names)).where("row is not null")
+    both_parts = [(F.coalesce(f"here_{n}", F.lit(0)) + F.coalesce(f"earlier_{n}", F.lit(0))).alias(n) for n in names]
+    return walked.join(buckets, ["key", "bucket"], "left").select("row", *both_parts)
 
 
 def with_following(rows: DataFrame, keys: list[str], at: str, tie: str, width: int = 30 * 24 * HOUR) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.functions import product_key
-from complaintlens.operators.asof import events_so_far, nearest_events
+from complaintlens.operators.asof import HOUR, events_so_far, nearest_events
 from complaintlens.operators.console import SERVED
+from complaintlens.operators.features import feature_averages, feature_report_from_averages
 
 
 def served_reports(replay: DataFrame) -> DataFrame:
@@ -47,3 +48,38 @@ def session_data_changes(reports: DataFrame, complaints: DataFrame) -> DataFrame
     on_products = reports.where("product_key is not null").select("session_id", "product_key").distinct().join(sessions, "session_id")
     counted = sessions.join(arrived(sessions, [], "arrived"), "session_id").join(arrived(on_products, ["product_key"], "arrived_on_request"), "session_id", "left")
     return counted.fillna(0, ["arrived_on_request"]).select("session_id", "first_report_at", "last_report_at", "arrived", "arrived_on_request")
+
+
+def _answers(averages: DataFrame, costs: DataFrame, when: str) -> DataFrame:
+    """Complaints and best feature of each product and month."""
+    report = feature_report_from_averages(averages, costs, columns=("product_key", "month", "feature", "complaints", "is_best"))
+    best = F.max(F.when(F.col("is_best"), F.col("feature")))
+    return report.groupBy("product_key", "month").agg(F.sum("complaints").alias(f"complaints_{when}"), best.alias(f"best_{when}"))
+
+
+def outdated_report_answers(requests: DataFrame, complaints: DataFrame, costs: DataFrame) -> DataFrame:
+    """Feature reports whose best feature was another one when they were served than it is now.
+
+    ``requests`` has request_id, requested_at, product_key and month; those without complaints
+    now have no row.  ``complaints`` are those of the feature report.  What had arrived by a
+    request comes from running totals per feature, so no complaint is paired with a request.
+    A report without a best feature differs from one that has one.
+    """
+    keys = ["product_key", "month"]
+    asked = complaints.join(requests.select(*keys).distinct(), keys, "left_semi")
+    now = feature_averages(asked)
+    times = requests.select(*keys, "requested_at").distinct().join(now.select(*keys, "feature"), keys)
+    so_far = events_so_far(times, asked, [*keys, "feature"], "requested_at", "received_at", 24 * HOUR, ("rating", "response_time"))
+    then = so_far.where("so_far > 0").select(
+        "row.product_key",
+        # Each time has a report of its own, as each month has.
+        F.struct("row.month", "row.requested_at").alias("month"),
+        "row.feature",
+        (F.col("rating_so_far") / F.col("so_far")).alias("avg_rating"),
+        (F.col("response_time_so_far") / F.col("so_far")).alias("avg_response_time"),
+        F.col("so_far").alias("complaints"),
+    )
+    then = _answers(then, costs, "then").select("product_key", "month.*", "complaints_then", "best_then")
+    both = requests.join(_answers(now, costs, "now"), keys).join(then, [*keys, "requested_at"], "left").fillna(0, ["complaints_then"])
+    outdated = (~F.col("best_then").eqNullSafe(F.col("best_now"))).alias("outdated")
+    return both.select("request_id", *keys, "complaints_then", "complaints_now", "best_then", "best_now", outdated)

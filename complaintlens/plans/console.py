@@ -114,3 +114,11 @@ def complaint_review_lag(spark: SparkSession, folder: str) -> DataFrame:
 def session_data_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Console sessions with the complaints that arrived between their reports."""
     return reviews.session_data_changes(_served_reports(spark, folder), stability_complaints(typed_complaints(spark, folder)))
+
+
+def outdated_report_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Served feature reports whose advice changed through complaints that arrived later."""
+    times = tables.report_requests(spark, folder).select("request_id", "requested_at")
+    requests = console.served(_replay(spark, folder), 2).where("month_arg is not null").join(times, "request_id")
+    requests = stored(requests.select("request_id", "requested_at", F.col("product_arg").alias("product_key"), F.col("month_arg").alias("month")), "answered-requests")
+    return reviews.outdated_report_answers(requests, feature_complaints(typed_complaints(spark, folder)), service_costs(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import causes, features, ingest, modes, restatements, shifts, stability, statistics
+from complaintlens.operators import causes, features, ingest, modes, restatements, shifts, stability, statistics, targets
 from complaintlens.plans.inputs import active_customers, service_costs, typed_complaints, undated_complaints
 from complaintlens.sources import tables
 from complaintlens.sources.store import stored
@@ -273,3 +273,8 @@ def faster_channel_advice(spark: SparkSession, folder: str) -> DataFrame:
 def month_end_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Product-months whose count changed after closing through late or corrected lines."""
     return restatements.month_end_restatements(tables.complaint_records(spark, folder), active_customers(spark, folder))
+
+
+def response_time_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and feature, the response time beyond which ratings get worse."""
+    return targets.response_time_targets(ingest.feature_complaints(typed_complaints(spark, folder)))

@@ -46,6 +46,8 @@ JOBS = [
     "session_data_changes",
     "month_end_restatements",
     "rating_change_drivers",
+    "response_time_targets",
+    "outdated_report_answers",
 ]
 
 
