@@ -41,9 +41,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page written to WARC archives and read back through their index."""
-    archive = warc.write_archive(read_table(spark, folder, "pages"))
-    records = warc.read_records(warc.read_blocks(archive))
+    """Every page written to WARC archives and read back by looking up its URL in their index."""
+    pages = read_table(spark, folder, "pages")
+    archive = warc.write_archive(pages)
+    # Pages without a URL are filed under the empty one.
+    records = warc.read_records(warc.look_up(archive, pages.select(F.coalesce("url", F.lit("")).alias("url"))))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
