@@ -170,6 +170,21 @@ def test_exact_repeats_are_covered_to_their_ends(spark):
     assert missed_repeats(spark, texts, least=600) == []
 
 
+def test_edited_copies_among_many_looser_ones_are_found(spark):
+    """Pairs of texts share 90 words but one; what all texts have in common is too loose to count."""
+    draw = random.Random(21)
+    core, texts = prose(90, draw).split(), []
+    for k in range(40):
+        words = list(core)
+        for at in (5, 17, 29, 58, 70, 82):
+            words[at + draw.randrange(4)] = f"own{k}x{at}"
+        for copy in range(2):
+            texts.append(" ".join([prose(40, draw), *words[:45], f"copy{k}x{copy}", *words[46:], prose(40, draw)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"] for r in passages.shared_passages(docs).collect()}
+    assert set(range(80)) - found == set()
+
+
 def test_few_words_said_over_and_over_are_found(spark):
     """Texts that repeat two words have hundreds of equal stretches; each is covered to its end."""
     draw = random.Random(9)
