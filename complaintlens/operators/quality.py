@@ -18,6 +18,7 @@ from complaintlens.operators.ingest import (
     service_cost_rows,
     with_parsed_month,
 )
+from complaintlens.sources.store import stored
 from complaintlens.sources.tables import COMPLAINT_FIELDS, RAW_COMPLAINTS
 
 RAW_COLUMNS = tuple(f.name for f in RAW_COMPLAINTS.fields)
@@ -42,10 +43,14 @@ def _all_equal(c: str) -> Column:
 def redelivered_lines(raw: DataFrame) -> DataFrame:
     """Lines of a file delivered more than once with differing content.
 
-    Copies are collapsed first; then each (source_file, line_no) is checked
+    Lines are counted by their key alone first, and only those that came more than once are
+    looked at.  Of these, copies are collapsed; then each (source_file, line_no) is checked
     field by field with min/max/null counts, so no group is ever collected.
     """
-    distinct = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    again = raw.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = stored(again.select(F.col("source_file").alias("file"), F.col("line_no").alias("line")), "redelivered-lines")
+    same_line = F.col("source_file").eqNullSafe(F.col("file")) & F.col("line_no").eqNullSafe(F.col("line"))
+    distinct = raw.join(again, same_line, "left_semi").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_line = distinct.groupBy("source_file", "line_no").agg(
         F.sum("n").alias("deliveries"),
         F.count(F.lit(1)).alias("versions"),
