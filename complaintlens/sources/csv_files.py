@@ -1,6 +1,6 @@
 """CSV and tab-separated text in and out.
 
-Exports are written by Spark's CSV writer, one file per task, with a header
+Exports are written by Spark's CSV writer, in files of bounded length with a header
 line; fields holding the separator, a quote or a line break are quoted and
 inner quotes doubled.  NULL is written as an empty unquoted field and an empty
 string as ``""``, so the two stay apart when the files are read back.
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
+#: Records per exported file.  One task reads a file back, since fields may hold line breaks.
+FILE_RECORDS = 250_000
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -33,6 +35,7 @@ def export_csv(df: DataFrame, path: str, overwrite: bool = False) -> str:
         df.write.mode("overwrite" if overwrite else "errorifexists")
         .options(**_CSV_OPTIONS)
         .option("emptyValue", '""')
+        .option("maxRecordsPerFile", FILE_RECORDS)
         .csv(path)
     )
     return path

@@ -1,12 +1,16 @@
 """Loading and data-quality jobs against their SQL statements, plus storage checks."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
+from complaintlens.operators import quality as quality_operators
 from complaintlens.plans import loading, quality
 from complaintlens.plans.result_sql import result_sql
+from complaintlens.sources import csv_files
+from complaintlens.sources.tables import RAW_COMPLAINTS
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
 
 JOBS = {
@@ -81,3 +85,20 @@ def test_mode_ratings_written_as_plain_decimals(spark):
     back = {r.product_mode: r.avg_rating for r in csv_files.read_tab_separated(spark, out, MODE_RATINGS).collect()}
     assert back == {f"P_{i}": v for i, v in enumerate(values)}
     assert df.where(F.col("avg_rating").isNull()).count() == 0
+
+
+def test_exported_files_have_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_RECORDS", 10)
+    csv_files.export_csv(spark.range(35).coalesce(1), f"{tmp_path}/out")
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 4
+    assert csv_files.read_csv(spark, f"{tmp_path}/out", spark.range(1).schema).count() == 35
+
+
+def test_redelivered_lines_looks_at_lines_that_came_again_only(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(quality_operators, "stored", lambda df, purpose: kept.append(df) or df)
+    at = dt.datetime(2020, 1, 1)
+    rows = [(str(k), *["x"] * 6, "f", line, at) for k, line in ((1, 1), (2, 2), (2, 2), (3, 3), (4, 3), (5, None), (6, None))]
+    found = quality_operators.redelivered_lines(spark.createDataFrame(rows, RAW_COMPLAINTS)).collect()
+    assert {(r["line_no"], r["deliveries"], r["versions"], *r["changed_columns"]) for r in found} == {(3, 2, 2, "complaint_id"), (None, 2, 2, "complaint_id")}
+    assert {r["line"] for r in kept[0].collect()} == {2, 3, None}
