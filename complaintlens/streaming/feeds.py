@@ -97,15 +97,18 @@ def weekly_sliding_stream(spark: SparkSession, feed: DataFrame, sink: str, check
 _VERSION_ORDER = ("received_at", "complaint_id", "date_text", "mode", "product", "feature", "response_time", "rating")
 
 
-def latest_version(rows: DataFrame) -> DataFrame:
+def latest_version(rows: DataFrame, last_field: str = "rating") -> DataFrame:
     """Per (source_file, line_no), the row with the latest received_at.
 
     Ties go to the row greater in the remaining columns in table order (text
     by byte order, NULL lowest): the maximum of a struct compares exactly so.
+    Fields after ``last_field`` are left out.  They come last in the comparison, so the
+    others are the same without them, and less is moved.
     """
-    best = F.max(F.struct(*[F.col(c) for c in _VERSION_ORDER])).alias("v")
+    order = _VERSION_ORDER[: _VERSION_ORDER.index(last_field) + 1]
+    best = F.max(F.struct(*[F.col(c) for c in order])).alias("v")
     return rows.groupBy("source_file", "line_no").agg(best).select(
-        *[F.col(f"v.{c}").alias(c) for c in ("complaint_id", "date_text", "mode", "product", "feature", "response_time", "rating")],
+        *[F.col(f"v.{c}").alias(c) for c in order[1:]],
         "source_file",
         "line_no",
         F.col("v.received_at").alias("received_at"),
@@ -184,7 +187,14 @@ def live_feature_report_stream(
         stored = _stored_lines(spark, lines)
         before = stored.where(F.col("batch_id").isin(batches)).join(now, "source_file", "left_semi").select(*RAW_COLUMNS)
         new = stored.where(F.col("batch_id") == batch_id).select(*RAW_COLUMNS)
-        changed = _feature_sums(latest_version(before), -1).union(_feature_sums(latest_version(before.union(new)), 1))
+        if batches:
+            # Only lines of files that came before can have another version.
+            known = files.where(F.col("batch_id") < batch_id).select("source_file").distinct()
+            again = latest_version(before.union(new.join(known, "source_file", "left_semi").select(*RAW_COLUMNS)))
+            new = new.join(known, "source_file", "left_anti").select(*RAW_COLUMNS).union(again.select(*RAW_COLUMNS))
+        changed = _feature_sums(new, 1)
+        if batches:
+            changed = changed.union(_feature_sums(latest_version(before), -1))
         if batch_id > 0:
             changed = changed.union(spark.read.schema(_FEATURE_SUMS).parquet(f"{sums}/batch_id={batch_id - 1}"))
         current = changed.groupBy(*_GROUP).agg(*[F.sum(c).alias(c) for c in _SUMS]).where("n > 0")

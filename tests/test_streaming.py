@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from complaintlens.plans import streams
 from complaintlens.plans.inputs import active_customers, service_costs
 from complaintlens.plans.result_sql import result_sql, with_common
+from complaintlens.sources import tables
 from complaintlens.sources.tables import RAW_COMPLAINTS
 from complaintlens.streaming import feeds
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
@@ -206,3 +207,18 @@ def test_a_batch_leaves_other_files_alone(spark, small_dir):
     second, after = deliver(1, rows.limit(1).withColumn("source_file", F.lit("new.csv")))
     assert second.count() == n + 1
     assert before.items() <= after.items()
+
+
+def test_live_report_compares_versions_only_for_files_that_came_before(spark, small_dir, monkeypatch):
+    compared = []
+    latest = feeds.latest_version
+    monkeypatch.setattr(feeds, "latest_version", lambda rows, *more: compared.append(rows) or latest(rows, *more))
+    streams.live_feature_report(spark, small_dir).count()
+    assert len(compared) == 2  # those of the batch, and the stored table's
+
+
+def test_latest_version_of_the_first_fields(spark, small_dir):
+    raw = tables.complaint_records(spark, small_dir)
+    short = feeds.latest_version(raw, "product")
+    assert short.columns == ["complaint_id", "date_text", "mode", "product", "source_file", "line_no", "received_at"]
+    assert feeds.latest_version(raw).select(*short.columns).exceptAll(short).isEmpty()
