@@ -68,12 +68,15 @@ def events_so_far(rows: DataFrame, events: DataFrame, keys: list[str], at: str,
     return walked.join(buckets, ["key", "bucket"], "left").select("row", *both_parts)
 
 
-def with_following(rows: DataFrame, keys: list[str], at: str, tie: str, width: int = 30 * 24 * HOUR) -> DataFrame:
+def with_following(rows: DataFrame, keys: list[str], at: str, tie: str, width: int | None = 30 * 24 * HOUR) -> DataFrame:
     """``rows`` with ``following``: the next row of the same keys in order of ``at`` and ``tie``, null for the last.
 
     A window per key and bucket finds most of them.  Only the first and last rows of buckets
-    are then put in order per key.
+    are then put in order per key.  Without a ``width`` there are no buckets, and every row moves
+    only once: better where no key has very many rows.
     """
+    if width is None:
+        return rows.withColumn("following", F.lead(F.struct(*rows.columns)).over(Window.partitionBy(*keys).orderBy(at, tie)))
     bucket = F.floor(F.unix_micros(at) / F.lit(width)).cast("bigint")
     inside = Window.partitionBy(*keys, "__bucket").orderBy(at, tie)
     whole = F.struct(*rows.columns)

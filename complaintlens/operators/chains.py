@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from complaintlens.functions import folded_text, product_key
-from complaintlens.operators.asof import with_following
+from complaintlens.operators.asof import HOUR, with_following
 from complaintlens.operators.customers import customer_links
 from complaintlens.sources.store import stored
 
 DAY = 86_400_000_000  # microseconds
+#: Complaints of one customer that are put in order in one task; more are in buckets of time.
+CUSTOMER_COMPLAINTS = 500_000
 #: A page rank is final once it moves by less than this in total.
 SETTLED = 1e-10
 #: Steps of a walk between two stored rounds.
@@ -33,13 +35,19 @@ def linked_complaints(lines: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def time_to_next_complaint(linked: DataFrame, until: DataFrame) -> DataFrame:
+def bucket_width(links: DataFrame) -> int | None:
+    """Width of the buckets for :func:`with_following`; None where no customer has very many complaints."""
+    most = links.where("customer_id is not null").groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return 30 * 24 * HOUR if (most or 0) > CUSTOMER_COMPLAINTS else None
+
+
+def time_to_next_complaint(linked: DataFrame, until: DataFrame, width: int | None = 30 * 24 * HOUR) -> DataFrame:
     """Per channel and day, the share of complaints followed by another about the product by then.
 
     A customer's last complaint about a product stays open until the time in ``until`` (one
     row, ``end``) and counts as at risk up to its age: the estimate is Kaplan and Meier's.
     """
-    chained = with_following(linked, ["customer_id", "product_key"], "received_at", "complaint_id").crossJoin(F.broadcast(until))
+    chained = with_following(linked, ["customer_id", "product_key"], "received_at", "complaint_id", width).crossJoin(F.broadcast(until))
     length = F.unix_micros(F.coalesce("following.received_at", "end")) - F.unix_micros("received_at")
     days = chained.groupBy("channel", F.floor(length / F.lit(DAY)).cast("int").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count("following").alias("returned")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from complaintlens.functions import present_text
 from complaintlens.operators import chains, customers, ingest
 from complaintlens.plans.inputs import typed_complaints
 from complaintlens.session import new_work_dir
@@ -17,8 +18,9 @@ def _links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _linked(spark: SparkSession, folder: str) -> DataFrame:
-    lines = ingest.typed_complaints(latest_version(tables.complaint_records(spark, folder)), dated=False)
-    return chains.linked_complaints(lines, _links(spark, folder))
+    lines = latest_version(tables.complaint_records(spark, folder), "product")
+    texts = [present_text(c).alias(c) for c in ("complaint_id", "product", "mode")]
+    return chains.linked_complaints(lines.select("source_file", "line_no", "received_at", *texts), _links(spark, folder))
 
 
 def repeat_complainants(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +31,7 @@ def repeat_complainants(spark: SparkSession, folder: str) -> DataFrame:
 def time_to_next_complaint(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel, the share of customers who complain about the same product again within so many days."""
     until = tables.complaint_records(spark, folder).agg(F.max("received_at").alias("end"))
-    return chains.time_to_next_complaint(_linked(spark, folder), until)
+    return chains.time_to_next_complaint(_linked(spark, folder), until, chains.bucket_width(_links(spark, folder)))
 
 
 def channel_paths(spark: SparkSession, folder: str) -> DataFrame:
