@@ -118,14 +118,14 @@ def _step(scores: DataFrame, pointers: DataFrame, products: int, damping: float)
     )
 
 
-def trouble_sources(linked: DataFrame, damping: float = 0.85) -> DataFrame:
+def trouble_sources(linked: DataFrame, damping: float = 0.85, width: int | None = 30 * 24 * HOUR) -> DataFrame:
     """Products that customers' complaints lead back to, by page rank.
 
     Where a customer's complaint is directly followed by one about another product, the later
     product points to the earlier one, weighted by the customers who did so.  ``score`` is the
     long-run share of steps of a walk along the pointers.
     """
-    moves = with_following(linked, ["customer_id"], "received_at", "complaint_id").select("customer_id", "product_key", F.col("following.product_key").alias("later"))
+    moves = with_following(linked, ["customer_id"], "received_at", "complaint_id", width).select("customer_id", "product_key", F.col("following.product_key").alias("later"))
     moves = stored(moves.distinct(), "moves")
     on = moves.where("later <> product_key")
     weights = on.groupBy(F.col("later").alias("source"), F.col("product_key").alias("target")).agg(F.count(F.lit(1)).alias("weight"))

@@ -41,7 +41,7 @@ def channel_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def trouble_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Products after which customers go on to complain about other products."""
-    return chains.trouble_sources(_linked(spark, folder))
+    return chains.trouble_sources(_linked(spark, folder), width=chains.bucket_width(_links(spark, folder)))
 
 
 def features_complained_together(spark: SparkSession, folder: str) -> DataFrame:
