@@ -5,6 +5,9 @@ A chain is one customer's complaints in order of receipt, about one product or a
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,16 +68,34 @@ def _next_of_each(rows: DataFrame, channels: list[str]) -> DataFrame:
     return rows.select("chain", "place", F.filter(F.array(*nearest), lambda n: n["place"].isNotNull()).alias("next"))
 
 
-def channel_paths(linked: DataFrame, least_chains: int = 10, least_share: float = 0.01) -> DataFrame:
+def _paths_of_short_chains(linked: DataFrame, least_chains: int, least_share: float) -> DataFrame:
+    """:func:`channel_paths` with a chain's channels in one row, so only counts of paths move."""
+    step = F.struct("received_at", "complaint_id", "channel")
+    chained = linked.groupBy("customer_id", "product_key").agg(F.array_sort(F.collect_list(step))["channel"].alias("channels")).where(F.size("channels") > 1)
+    chained = stored(chained.select(F.transform("channels", lambda c: F.array(c)).alias("sequence")), "chains")
+    total = chained.count()
+    if total == 0:
+        return chained.select(F.flatten("sequence").alias("path"), F.lit(0).cast("bigint").alias("chains"), F.lit(0.0).alias("share"))
+    enough = max(least_chains, math.ceil(least_share * total - 1e-9))
+    # Half a chain less than enough, so that rounding loses no path.  Chains are never brought together by path.
+    search = PrefixSpan(minSupport=min(1.0, (enough - 0.5) / total), maxPatternLength=2**31 - 1, maxLocalProjDBSize=1)
+    found = search.findFrequentSequentialPatterns(chained).where((F.size("sequence") > 1) & (F.col("freq") >= enough))
+    return found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("chains"), (F.col("freq") / total).alias("share"))
+
+
+def channel_paths(linked: DataFrame, least_chains: int = 10, least_share: float = 0.01, long_chains: bool = True) -> DataFrame:
     """Sequences of two or more channels that enough chains of two or more complaints go through.
 
     Other complaints may lie between a path's steps.  Paths grow by one channel per round, only
     where the shorter path is frequent itself.  A chain is known by where it first completes a
     path, and each of its complaints knows the nearest later one through every channel.  So a round
-    joins one row per chain and path, however long the chain is.
+    joins one row per chain and path, however long the chain is.  Without ``long_chains`` a
+    chain has to fit into a row, which moves much less.
     """
+    if not long_chains:
+        return _paths_of_short_chains(linked, least_chains, least_share)
     chain = Window.partitionBy("customer_id", "product_key")
-    places = F.struct("received_at", "complaint_id").alias("place")
+    places = F.row_number().over(chain.orderBy("received_at", "complaint_id")).alias("place")  # short, as it moves in every round
     rows = linked.select(F.struct("customer_id", "product_key").alias("chain"), places, "channel", F.count(F.lit(1)).over(chain).alias("n"))
     rows = stored(rows.where("n > 1").drop("n"), "chains")
     total = rows.select("chain").distinct().count()

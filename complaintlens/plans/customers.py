@@ -36,7 +36,7 @@ def time_to_next_complaint(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent ways through the support channels of customers who complain about a product again."""
-    return chains.channel_paths(_linked(spark, folder))
+    return chains.channel_paths(_linked(spark, folder), long_chains=chains.bucket_width(_links(spark, folder)) is not None)
 
 
 def trouble_sources(spark: SparkSession, folder: str) -> DataFrame:

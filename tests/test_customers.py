@@ -1,6 +1,7 @@
 """Jobs about customers, clean lines and level shifts, against plain Python over the tables with odd rows."""
 
 import collections
+import datetime as dt
 import itertools
 import math
 import os
@@ -9,7 +10,8 @@ import tempfile
 
 import pytest
 
-from complaintlens.operators import cleaning, shifts
+from complaintlens.operators import chains, cleaning, shifts
+from complaintlens.operators.asof import with_following
 from complaintlens.plans import cleaning as cleaning_jobs
 from complaintlens.plans import customers, reports
 from complaintlens.plans.result_sql import result_sql, with_common
@@ -192,3 +194,34 @@ def test_clean_table_holds_every_usable_line_once(spark, odd_dir):
         assert r["product"] == right[name]
     assert any(name != product for name, product in right.items())
     assert len(os.listdir(out)) == 3
+
+
+def _random_complaints(spark):
+    draw = random.Random(4)
+    start = dt.datetime(2018, 1, 1)
+    rows = [
+        (f"c{k}", draw.randrange(60), draw.choice("pq"), draw.choice(["email", "phone", "branch"]), start + dt.timedelta(hours=draw.randrange(9000)))
+        for k in range(600)
+    ]
+    return spark.createDataFrame(rows, "complaint_id string, customer_id long, product_key string, channel string, received_at timestamp")
+
+
+def test_channel_paths_move_no_chains_once_these_are_rows(spark):
+    linked = _random_complaints(spark)
+    long, short = ({(tuple(r["path"]), r["chains"], r["share"]) for r in chains.channel_paths(linked, 10, 0.05, long_chains=x).collect()} for x in (True, False))
+    assert long == short and max(len(path) for path, *_ in long) > 3
+
+
+def test_following_complaints_are_the_same_with_one_move(spark):
+    linked = _random_complaints(spark)
+    keys = ["customer_id", "product_key"]
+    once = with_following(linked, keys, "received_at", "complaint_id", None)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(str, once.collect())) == sorted(map(str, with_following(linked, keys, "received_at", "complaint_id").collect()))
+
+
+def test_customers_with_very_many_complaints_get_buckets(spark, monkeypatch):
+    links = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), ("d", None)], "complaint_id string, customer_id long")
+    assert chains.bucket_width(links) is None
+    monkeypatch.setattr(chains, "CUSTOMER_COMPLAINTS", 1)
+    assert chains.bucket_width(links) > 0
