@@ -113,13 +113,14 @@ def stratified_sample(typed: DataFrame, k: int = 100, seed: int = 42) -> DataFra
     their ``k`` smallest keys are made rows again.  The filter on ``row_number`` lets Spark take a
     partial top-k of every partition, so a hot product ships at most ``k`` rows of each.
     """
-    rows = typed.where(F.col("product").isNotNull()).withColumn("product_key", product_key("product"))
+    rows = typed.where(F.col("product").isNotNull())
     w = Window.partitionBy("product_key").orderBy("_u")
     copies = F.sequence("_first", F.least(F.col("_n"), F.col("_first") + (_COPIES - 1)))
     keys = F.transform(copies, lambda copy: F.xxhash64("_row", copy.cast("int")))
     return (
-        rows.groupBy("product_key", *TYPED_COLUMNS)
+        rows.groupBy(*TYPED_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("product_key", product_key("product"))
         .withColumn("_row", F.xxhash64(F.lit(seed), *TYPED_COLUMNS))
         .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"), F.lit(_COPIES))))
         .withColumn("_u", F.explode(F.slice(F.array_sort(keys), 1, k)))
