@@ -4,9 +4,12 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from complaintlens.operators import learning
 from complaintlens.plans import models
+from complaintlens.plans.inputs import typed_complaints
 from complaintlens.plans.result_sql import result_sql, with_common
 from tests.compare import duckdb_result
 
@@ -125,3 +128,20 @@ def test_backtest_looks_at_earlier_months_only(spark):
     for month in (m for m in got[0] if m <= dt.date(2018, 6, 1)):
         assert got[0][month].forecast == got[1][month].forecast
     assert got[0][dt.date(2018, 1, 1)].naive == 17
+
+
+def test_no_task_learns_from_a_large_part_of_the_complaints(spark, small_dir, monkeypatch):
+    class Caught(Exception):
+        pass
+
+    def caught(_, rows):
+        raise Caught(rows)
+
+    monkeypatch.setattr(learning, "ROWS_TOGETHER", 200)
+    monkeypatch.setattr(learning.Pipeline, "fit", caught)
+    with pytest.raises(Caught) as fit:
+        models.rating_model(spark, small_dir)
+    parts = [r["count"] for r in fit.value.args[0].groupBy(F.spark_partition_id()).count().collect()]
+    rows = learning.rating_rows(typed_complaints(spark, small_dir))
+    assert sum(parts) == rows.where("line_no % 5 <> 0").count() > 1000
+    assert max(parts) < 400
