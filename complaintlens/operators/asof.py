@@ -56,7 +56,8 @@ def events_so_far(rows: DataFrame, events: DataFrame, keys: list[str], at: str,
     """
     names = ["so_far", *(f"{c}_so_far" for c in sums)]
     totals = [F.count(F.lit(1)), *(F.sum(c) for c in sums)]
-    counted = events.groupBy(*keys, event_at).agg(*(total.alias(name) for total, name in zip(totals, names)))
+    # Few events have the same time, so they are moved before they are added up, not held by who reads them.
+    counted = events.repartition(*keys, event_at).groupBy(*keys, event_at).agg(*(total.alias(name) for total, name in zip(totals, names)))
     both = _together(rows, counted, keys, at, event_at, F.struct(*names), width)
     up = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = both.groupBy("key", "bucket").agg(*(F.sum(f"value.{n}").alias(n) for n in names))

@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from complaintlens.operators.asof import events_so_far
 from complaintlens.plans import loading, reports
+from complaintlens.sources import tables
 
 
 def plan_text(df) -> str:
@@ -63,3 +65,15 @@ def test_serving_aggregates_only_requested_groups(spark, small_dir):
 
     text = plan_text(console.serve_feature_requests(spark, small_dir))
     assert "LeftSemi" in text
+
+
+def before_first_shuffle(df) -> str:
+    """The steps of the plan between the first table's scan and its shuffle."""
+    tree = plan_text(df).split("\n\n")[0]
+    return tree.split("Scan parquet")[0].rsplit("Exchange", 1)[1]
+
+
+def test_events_are_moved_before_they_are_counted(spark, small_dir):
+    complaints = tables.complaint_records(spark, small_dir).select("product", "received_at")
+    times = spark.range(1).select(F.lit("a").alias("product"), F.current_timestamp().alias("at"))
+    assert "Aggregate" not in before_first_shuffle(events_so_far(times, complaints, ["product"], "at", "received_at"))
