@@ -104,10 +104,13 @@ def latest_version(rows: DataFrame, last_field: str = "rating") -> DataFrame:
     by byte order, NULL lowest): the maximum of a struct compares exactly so.
     Fields after ``last_field`` are left out.  They come last in the comparison, so the
     others are the same without them, and less is moved.
+
+    Most lines have one version, so nothing is combined before the rows of a line are together:
+    that would sort all rows that a task reads, and save none.
     """
     order = _VERSION_ORDER[: _VERSION_ORDER.index(last_field) + 1]
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("v")
-    return rows.groupBy("source_file", "line_no").agg(best).select(
+    return rows.repartition("source_file", "line_no").groupBy("source_file", "line_no").agg(best).select(
         *[F.col(f"v.{c}").alias(c) for c in order[1:]],
         "source_file",
         "line_no",

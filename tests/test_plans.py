@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from complaintlens.operators.asof import events_so_far
 from complaintlens.plans import loading, reports
 from complaintlens.sources import tables
+from complaintlens.streaming.feeds import latest_version
 
 
 def plan_text(df) -> str:
@@ -77,3 +78,8 @@ def test_events_are_moved_before_they_are_counted(spark, small_dir):
     complaints = tables.complaint_records(spark, small_dir).select("product", "received_at")
     times = spark.range(1).select(F.lit("a").alias("product"), F.current_timestamp().alias("at"))
     assert "Aggregate" not in before_first_shuffle(events_so_far(times, complaints, ["product"], "at", "received_at"))
+
+
+def test_lines_are_moved_before_versions_are_compared(spark, small_dir):
+    complaints = tables.complaint_records(spark, small_dir)
+    assert "Aggregate" not in before_first_shuffle(latest_version(complaints))
