@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from complaintlens.operators.asof import events_so_far
+from complaintlens.operators.cleaning import checked_lines
 from complaintlens.plans import loading, reports
 from complaintlens.sources import tables
 from complaintlens.streaming.feeds import latest_version
@@ -83,3 +84,8 @@ def test_events_are_moved_before_they_are_counted(spark, small_dir):
 def test_lines_are_moved_before_versions_are_compared(spark, small_dir):
     complaints = tables.complaint_records(spark, small_dir)
     assert "Aggregate" not in before_first_shuffle(latest_version(complaints))
+
+
+def test_cleaning_moves_lines_before_versions_are_compared(spark, small_dir):
+    checked = checked_lines(latest_version(tables.complaint_records(spark, small_dir)))
+    assert "Aggregate" not in before_first_shuffle(checked)
