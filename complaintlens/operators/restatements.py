@@ -18,8 +18,9 @@ def month_end_restatements(raw: DataFrame, customers: DataFrame, close_after_day
     holds.  A delivery is the one known at closing if it came before and the next one didn't.
     """
     line = ("source_file", "line_no", "received_at")
+    # All deliveries of a line are brought together once, for both steps.
     # Of deliveries of the same time the one greater in its fields, taken in order, holds.
-    deliveries = raw.groupBy(*line).agg(F.max(F.struct(*COMPLAINT_FIELDS)).alias("value"))
+    deliveries = raw.repartition("source_file", "line_no").groupBy(*line).agg(F.max(F.struct(*COMPLAINT_FIELDS)).alias("value"))
     by_time = Window.partitionBy("source_file", "line_no").orderBy(F.col("received_at").asc_nulls_first())
     known = deliveries.select(*line, "value.*", F.lead("received_at").over(by_time).alias("next_at"))
     typed = stability_complaints(typed_complaints(known, keep=("next_at",)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from complaintlens.operators.asof import events_so_far
 from complaintlens.operators.cleaning import checked_lines
+from complaintlens.operators.restatements import month_end_restatements
 from complaintlens.plans import loading, reports
 from complaintlens.sources import tables
 from complaintlens.streaming.feeds import latest_version
@@ -89,3 +90,11 @@ def test_lines_are_moved_before_versions_are_compared(spark, small_dir):
 def test_cleaning_moves_lines_before_versions_are_compared(spark, small_dir):
     checked = checked_lines(latest_version(tables.complaint_records(spark, small_dir)))
     assert "Aggregate" not in before_first_shuffle(checked)
+
+
+def test_restatements_move_deliveries_once(spark, small_dir):
+    customers = spark.createDataFrame([], "product string, month date, active_customers bigint")
+    report = month_end_restatements(tables.complaint_records(spark, small_dir), customers)
+    assert "Aggregate" not in before_first_shuffle(report)
+    tree = plan_text(report).split("\n\n")[0].split("Scan parquet")[0]
+    assert tree.split("Window", 1)[1].count("Exchange") == 1
