@@ -185,6 +185,19 @@ def test_edited_copies_among_many_looser_ones_are_found(spark):
     assert set(range(80)) - found == set()
 
 
+def test_texts_with_only_a_line_in_common_are_not_compared_as_a_whole(spark, monkeypatch):
+    """Sixty texts have the same 25 words; two others have 90 words but one in common."""
+    draw = random.Random(17)
+    line, words = prose(25, draw), prose(90, draw).split()
+    texts = [f"{prose(60, draw)} {line} {prose(60, draw)}" for _ in range(60)]
+    texts += [" ".join([prose(30, draw), *words[:45], f"copy{k}", *words[46:], prose(30, draw)]) for k in range(2)]
+    compared, compare = [], passages._compared
+    monkeypatch.setattr(passages, "_compared", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in passages.shared_passages(docs).collect()} == {60, 61}
+    assert compared[-1] <= 1  # after the hubs
+
+
 def test_few_words_said_over_and_over_are_found(spark):
     """Texts that repeat two words have hundreds of equal stretches; each is covered to its end."""
     draw = random.Random(9)
