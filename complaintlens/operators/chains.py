channel_paths: look once at customers who went through the same channels

Symptom: channel_paths read every customer's chain of complaints eight times to find the frequent paths.
Evidence: 1.06 million chains at 4.3 million complaints, but only 66,030 different orders of channels. The passes over the chains made 8.5 of 21.3 million rows read.
Fix: Chains with the same channels in the same order are stored as one row with their number. Paths grow over these rows, and only where the shorter path is frequent.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1392 -> 1288 s, shuffle 6.53 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 0.88 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6709 -> 5577 s, shuffle 40.68 -> 41.02 GB, spill 0.00 -> 0.00 GB, read 18.67 -> 5.29 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1368 -> 1228 s, shuffle 6.53 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 0.88 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -6,8 +6,8 @@ A chain is one customer's complaints in order of receipt, about one product or a
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,18 +69,29 @@ def _next_of_each(rows: DataFrame, channels: list[str]) -> DataFrame:
 
 
 def _paths_of_short_chains(linked: DataFrame, least_chains: int, least_share: float) -> DataFrame:
-    """:func:`channel_paths` with a chain's channels in one row, so only counts of paths move."""
+    """:func:`channel_paths` with a chain's channels in one row.
+
+    Chains that go through the same channels in the same order are one row with their number,
+    so customers who do the same are looked at once.  After that only counts of paths move.
+    """
     step = F.struct("received_at", "complaint_id", "channel")
     chained = linked.groupBy("customer_id", "product_key").agg(F.array_sort(F.collect_list(step))["channel"].alias("channels")).where(F.size("channels") > 1)
-    chained = stored(chained.select(F.transform("channels", lambda c: F.array(c)).alias("sequence")), "chains")
-    total = chained.count()
-    if total == 0:
-        return chained.select(F.flatten("sequence").alias("path"), F.lit(0).cast("bigint").alias("chains"), F.lit(0.0).alias("share"))
+    chained = stored(chained.groupBy("channels").agg(F.count(F.lit(1)).alias("chains")), "chains")
+    total = chained.agg(F.sum("chains")).first()[0] or 0
     enough = max(least_chains, math.ceil(least_share * total - 1e-9))
-    # Half a chain less than enough, so that rounding loses no path.  Chains are never brought together by path.
-    search = PrefixSpan(minSupport=min(1.0, (enough - 0.5) / total), maxPatternLength=2**31 - 1, maxLocalProjDBSize=1)
-    found = search.findFrequentSequentialPatterns(chained).where((F.size("sequence") > 1) & (F.col("freq") >= enough))
-    return found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("chains"), (F.col("freq") / total).alias("share"))
+    # ``rest`` is what follows the place where a chain first completes the path.
+    found, paths = chained.select(F.array().cast("array<string>").alias("path"), F.col("channels").alias("rest"), "chains"), []
+    while True:
+        steps = found.select("path", "rest", "chains", F.explode(F.array_distinct("rest")).alias("next"))
+        after = F.slice("rest", F.array_position("rest", F.col("next")).cast("int") + 1, F.size("rest"))
+        found = steps.select(F.concat("path", F.array("next")).alias("path"), after.alias("rest"), "chains")
+        listed = stored(found.groupBy("path").agg(F.sum("chains").alias("chains")).where(F.col("chains") >= enough), "paths")
+        paths.append(listed)
+        known = [F.array(*map(F.lit, r["path"])) for r in listed.select("path").collect()]  # few, however many chains there are
+        if not known:
+            break
+        found = found.where(F.col("path").isin(known))
+    return reduce(DataFrame.union, paths).where(F.size("path") > 1).select("path", "chains", (F.col("chains") / total).alias("share"))
 
 
 def channel_paths(linked: DataFrame, least_chains: int = 10, least_share: float = 0.01, long_chains: bool = True) -> DataFrame:

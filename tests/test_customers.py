@@ -212,6 +212,20 @@ def test_channel_paths_move_no_chains_once_these_are_rows(spark):
     assert long == short and max(len(path) for path, *_ in long) > 3
 
 
+def test_chains_through_the_same_channels_are_looked_at_once(spark, monkeypatch):
+    start, kept = dt.datetime(2018, 1, 1), {}
+    ways = [["email", "phone"]] * 30 + [["phone", "email", "phone"]] * 20 + [["branch"]] * 9
+    rows = [(f"c{k}-{n}", k, "p", channel, start + dt.timedelta(hours=n)) for k, way in enumerate(ways) for n, channel in enumerate(way)]
+    linked = spark.createDataFrame(rows, "complaint_id string, customer_id long, product_key string, channel string, received_at timestamp")
+    monkeypatch.setattr(chains, "stored", lambda df, purpose: kept.setdefault(purpose, []).append(store.stored(df, purpose)) or kept[purpose][-1])
+    got = {tuple(r["path"]): (r["chains"], r["share"]) for r in chains.channel_paths(linked, long_chains=False).collect()}
+    both, some = (50, 1.0), (20, 0.4)
+    assert got == {("email", "phone"): both, ("phone", "email"): some, ("phone", "phone"): some, ("phone", "email", "phone"): some}
+    assert sorted(r["chains"] for r in kept["chains"][0].collect()) == [20, 30]
+    nothing = chains.channel_paths(linked.where("channel = 'branch'"), long_chains=False)
+    assert nothing.dtypes == [("path", "array<string>"), ("chains", "bigint"), ("share", "double")] and nothing.count() == 0
+
+
 def test_following_complaints_are_the_same_with_one_move(spark):
     linked = _random_complaints(spark)
     keys = ["customer_id", "product_key"]
