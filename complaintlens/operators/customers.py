features_complained_together: keep each customer's features as one list

Symptom: features_complained_together read the stored pairs of customers and features four times: for the number of customers, twice for the frequent features, and for the lists of features.
Evidence: These reads of 3.17 million pairs made 12.7 of 25.6 million rows read at 4.3 million complaints.
Fix: Only one list of features per customer is stored. Their number is that of the customers, and the search for frequent sets, which counts single features anyway, gives these counts too.
Effect: at 1 GB of input CPU 1798 -> 1614 s, shuffle 4.03 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.61 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 9782 -> 9602 s, shuffle 22.52 -> 22.09 GB, spill 4.62 -> 0.00 GB, read 8.82 -> 4.63 GB, longest task 363 -> 353 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 1692 -> 1553 s, shuffle 4.04 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.88 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -50,22 +50,21 @@ def features_complained_together(typed: DataFrame, links: DataFrame, least_custo
     """Sets of two or more features that enough customers have complained about, and their lift.
 
     ``lift`` is how many times as many customers complained about the whole set as if its
-    features had nothing to do with one another.  Only features that are frequent by themselves
-    are looked at, once per customer, so one with very many complaints is still a short list.
+    features had nothing to do with one another.  A customer's features are one list, each in it
+    once, so one with very many complaints is still a short list.  The search over these lists
+    counts the single features too.
     """
     complaints = stability_complaints(typed).where("complaint_id is not null and feature is not null")
     complaints = complaints.select("complaint_id", folded_text("feature").alias("feature")).distinct()
-    pairs = stored(complaints.join(customer_links(links), "complaint_id").select("customer_id", "feature").distinct(), "customer-features")
-    total = pairs.select("customer_id").distinct().count()
+    pairs = complaints.join(customer_links(links), "complaint_id").select("customer_id", "feature").distinct()
+    baskets = stored(pairs.groupBy("customer_id").agg(F.collect_list("feature").alias("items")).select("items"), "customer-baskets")
+    total = baskets.count()
     enough = max(least_customers, math.ceil(least_share * total - 1e-9))
-    single = pairs.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough)
-    baskets = pairs.join(single, "feature").groupBy("customer_id").agg(F.collect_list("feature").alias("items")).where(F.size("items") > 1)
-    baskets = stored(baskets.select("items"), "customer-baskets")
-    n = baskets.count()
     # Half a customer less than enough, so that rounding loses no set.
-    growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (enough - 0.5) / max(n, 1)))
-    sets = growth.fit(baskets).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= enough))
-    sets = sets.select(F.array_sort("items").alias("features"), F.col("freq").alias("customers"))
+    growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (enough - 0.5) / max(total, 1)))
+    sets = stored(growth.fit(baskets).freqItemsets.where(F.col("freq") >= enough), "feature-sets")
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("feature"), F.col("freq").alias("n"))
+    sets = sets.where(F.size("items") > 1).select(F.array_sort("items").alias("features"), F.col("freq").alias("customers"))
     chance = sets.select("features", "customers", F.explode("features").alias("feature")).join(single, "feature").groupBy("features", "customers")
     return chance.agg((F.col("customers") / total / F.product(F.col("n") / total)).alias("lift"))
 

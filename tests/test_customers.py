@@ -11,6 +11,7 @@ import tempfile
 import pytest
 
 from complaintlens.operators import chains, cleaning, shifts
+from complaintlens.operators import customers as complainants
 from complaintlens.operators.asof import with_following
 from complaintlens.plans import cleaning as cleaning_jobs
 from complaintlens.plans import customers, reports
@@ -107,6 +108,20 @@ def test_features_complained_together(spark, odd_dir, monthly):
         assert math.isclose(row["lift"], row["customers"] / total / math.prod(single[f] / total for f in items), rel_tol=1e-9)
 
 
+def test_features_of_a_customer_are_kept_as_one_list(spark, monkeypatch):
+    kept, month = [], dt.date(2020, 1, 1)
+    about = [["wifi", " WiFi ", "card"]] * 20 + [["card", "app"]] * 5 + [["app", None]] * 15
+    rows = [(f"c{k}-{n}", month, "p", feature) for k, features in enumerate(about) for n, feature in enumerate(features)]
+    typed = spark.createDataFrame(rows * 2 + [(None, month, "p", "app"), ("x", None, "p", "app")], "complaint_id string, month date, product string, feature string")
+    links = [(r[0], int(r[0][1:].split("-")[0])) for r in rows] * 2 + [("c0-0", None), (None, 1), ("x", 99)]
+    monkeypatch.setattr(complainants, "stored", lambda df, purpose: kept.append(store.stored(df, purpose)) or kept[-1])
+    links = spark.createDataFrame(links, "complaint_id string, customer_id long")
+    got = complainants.features_complained_together(typed, links).collect()
+    assert [(r["features"], r["customers"], round(r["lift"], 9)) for r in got] == [(["card", "wifi"], 20, 1.6)]  # 20 / 40 / (25 / 40 * 20 / 40)
+    assert max(df.count() for df in kept) == 40
+    assert complainants.features_complained_together(typed.limit(0), links).count() == 0
+
+
 def test_complainants_of_any_period_within_the_bound(spark, odd_dir, monthly):
     who = collections.defaultdict(lambda: collections.defaultdict(set))
     for r in monthly:
