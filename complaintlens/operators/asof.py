outdated_report_answers: move complaints once to count what had arrived

Symptom: outdated_report_answers shuffled seven times as many MB as it read.
Evidence: Complaints moved once to be added up per time, then again with the requests to be put in order, and a third time for the totals of each stretch of time. That was 347 of 434 MB shuffled at 4.3 million complaints.
Fix: Complaints and request times are dealt by key and stretch of time once, and both the totals and the counts up to a request are taken there. Only totals of stretches that have a request move on to the last join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1360 -> 965 s, shuffle 5.54 -> 2.58 GB, spill 0.05 -> 0.00 GB, read 0.80 -> 0.65 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 948 -> 407 MB; at 6 GB of input CPU 6984 -> 4844 s, shuffle 47.65 -> 26.66 GB, spill 0.58 -> 0.00 GB, read 4.80 -> 3.90 GB, longest task 100 -> 28 s, peak JVM execution memory of a task 3510 -> 579 MB; with hot keys, at 1 GB of input CPU 1154 -> 914 s, shuffle 5.33 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.64 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 1015 -> 407 MB.

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 HOUR = 3_600_000_000  # microseconds
 
 
-def _together(rows: DataFrame, events: DataFrame, keys: list[str], at: str, event_at: str, value: Column, width: int) -> DataFrame:
-    """Rows and events in one table: key, at, bucket, and either ``row`` or ``value``."""
+def _bucket(width: int) -> Column:
+    return F.floor(F.unix_micros("at") / F.lit(width)).cast("bigint").alias("bucket")
+
+
+def _together(rows: DataFrame, events: DataFrame, keys: list[str], at: str, event_at: str, value: Column) -> DataFrame:
+    """Rows and events in one table: key, at, and either ``row`` or ``value``."""
     key = F.struct(*keys) if keys else F.struct(F.lit(0))
-    events = events.where(F.col(event_at).isNotNull()).dropna(subset=keys or None).select(key.alias("key"), F.col(event_at).alias("at"), value.alias("value"))
+    events = events.dropna(subset=[*keys, event_at]).select(key.alias("key"), F.col(event_at).alias("at"), value.alias("value"))
     rows = rows.select(key.alias("key"), F.col(at).alias("at"), F.struct(*rows.columns).alias("row"))
-    both = events.unionByName(rows, allowMissingColumns=True)
-    return both.withColumn("bucket", F.floor(F.unix_micros("at") / F.lit(width)).cast("bigint"))
+    return events.unionByName(rows, allowMissingColumns=True)
 
 
 def nearest_events(rows: DataFrame, events: DataFrame, keys: list[str], at: str, event_at: str, event_id: str, width: int = HOUR) -> DataFrame:
@@ -31,7 +34,7 @@ def nearest_events(rows: DataFrame, events: DataFrame, keys: list[str], at: str,
     id the next.  Rows with a null key or time have neither.  Repeated rows come back as often.
     """
     event = F.struct(F.col(event_at).alias("at"), F.col(event_id).alias("id"))
-    both = _together(rows, events, keys, at, event_at, event, width).withColumn("is_row", F.col("value").isNull())
+    both = _together(rows, events, keys, at, event_at, event).select("*", _bucket(width), F.col("value").isNull().alias("is_row"))
     # Of equal times the smallest id comes next, so the later buckets' first event has it too.
     buckets = both.groupBy("key", "bucket").agg(F.min("value").alias("first"), F.max("value").alias("last"))
     up, down = Window.partitionBy("key").orderBy("bucket"), Window.partitionBy("key").orderBy(F.desc("bucket"))
@@ -55,16 +58,16 @@ def events_so_far(rows: DataFrame, events: DataFrame, keys: list[str], at: str,
     columns of the events that are added up likewise, each as ``<name>_so_far``.
     """
     names = ["so_far", *(f"{c}_so_far" for c in sums)]
-    totals = [F.count(F.lit(1)), *(F.sum(c) for c in sums)]
-    # Few events have the same time, so they are moved before they are added up, not held by who reads them.
-    counted = events.repartition(*keys, event_at).groupBy(*keys, event_at).agg(*(total.alias(name) for total, name in zip(totals, names)))
-    both = _together(rows, counted, keys, at, event_at, F.struct(*names), width)
+    one = F.struct(F.lit(1).alias("so_far"), *(F.col(c).alias(f"{c}_so_far") for c in sums))
+    both = _together(rows, events, keys, at, event_at, one).select("key", "at", "row", "value.*")
+    # What is in a bucket is brought together once, for its total and for the counts within it.
+    both = both.repartition("key", _bucket(width)).select("*", _bucket(width))
     up = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = both.groupBy("key", "bucket").agg(*(F.sum(f"value.{n}").alias(n) for n in names))
-    buckets = buckets.select("key", "bucket", *(F.sum(n).over(up).alias(f"earlier_{n}") for n in names))
+    buckets = both.groupBy("key", "bucket").agg(F.count("row").alias("rows"), *(F.sum(n).alias(n) for n in names))
+    buckets = buckets.select("key", "bucket", "rows", *(F.sum(n).over(up).alias(f"earlier_{n}") for n in names)).where("rows > 0").drop("rows")
     # The frame goes by time, so it includes all events of the row's own time.
     own = Window.partitionBy("key", "bucket").orderBy("at")
-    walked = both.select("*", *(F.sum(f"value.{n}").over(own).alias(f"here_{n}") for n in names)).where("row is not null")
+    walked = both.select("key", "bucket", "row", *(F.sum(n).over(own).alias(f"here_{n}") for n in names)).where("row is not null")
     both_parts = [(F.coalesce(f"here_{n}", F.lit(0)) + F.coalesce(f"earlier_{n}", F.lit(0))).alias(n) for n in names]
     return walked.join(buckets, ["key", "bucket"], "left").select("row", *both_parts)
 

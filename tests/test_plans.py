@@ -82,6 +82,13 @@ def test_events_are_moved_before_they_are_counted(spark, small_dir):
     assert "Aggregate" not in before_first_shuffle(events_so_far(times, complaints, ["product"], "at", "received_at"))
 
 
+def test_events_are_moved_once_to_be_counted(spark, small_dir):
+    complaints = tables.complaint_records(spark, small_dir).select("product", "received_at")
+    times = spark.range(1).select(F.lit("a").alias("product"), F.current_timestamp().alias("at"))
+    tree = plan_text(events_so_far(times, complaints, ["product"], "at", "received_at")).split("\n\n")[0]
+    assert tree.split("Scan parquet")[0].split("Window", 1)[1].count("Exchange") == 1
+
+
 def test_lines_are_moved_before_versions_are_compared(spark, small_dir):
     complaints = tables.complaint_records(spark, small_dir)
     assert "Aggregate" not in before_first_shuffle(latest_version(complaints))

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from fractions import Fraction
 
+from complaintlens.operators.asof import HOUR, events_so_far
 from complaintlens.operators.reviews import outdated_report_answers
 from complaintlens.operators.targets import response_time_targets
 
@@ -50,3 +51,20 @@ def test_answers_count_what_had_arrived(spark):
     )
     rows = {r["request_id"]: (r["complaints_then"], r["complaints_now"], r["best_then"], r["best_now"], r["outdated"]) for r in got.collect()}
     assert rows == {1: (0, 3, None, "b", True), 2: (1, 3, "a", "b", True), 3: (1, 3, "a", "b", True), 4: (3, 3, "b", "b", False)}
+
+
+def test_events_so_far_of_repeated_and_incomplete_rows(spark):
+    draw, start = random.Random(5), dt.datetime(1969, 12, 31, 20)
+    times = [None, *(start + dt.timedelta(minutes=20 * k) for k in range(40))]
+    events = [(draw.choice(["a", "b", None]), draw.choice(times), draw.choice([1, 2, None])) for _ in range(300)]
+    rows = [(draw.choice(["a", "b", "c", None]), draw.choice(times)) for _ in range(60)] * 2
+    events_table = spark.createDataFrame(events, "k string, t timestamp, v int")
+    rows_table = spark.createDataFrame(rows, "k string, at timestamp")
+
+    def counted(k, at, keys):
+        own = [v for key, t, v in events if at and t and t <= at and (not keys or key and key == k)]
+        return k, at, len(own), sum(v or 0 for v in own)
+
+    for keys in (["k"], []):
+        got = events_so_far(rows_table, events_table, keys, "at", "t", HOUR, ("v",)).select("row.k", "row.at", "so_far", "v_so_far").collect()
+        assert sorted(map(str, map(tuple, got))) == sorted(str(counted(k, at, keys)) for k, at in rows)
