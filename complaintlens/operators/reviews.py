outdated_report_answers: compute the averages per feature once

Symptom: outdated_report_answers read and parsed the complaint table three times.
Evidence: Two of the three scans computed the same averages per feature, once for today's answers and once for the list of features that the earlier answers are about.
Fix: The averages, one row per feature of a requested product and month, are stored and used for both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1360 -> 965 s, shuffle 5.54 -> 2.58 GB, spill 0.05 -> 0.00 GB, read 0.80 -> 0.65 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 948 -> 407 MB; at 6 GB of input CPU 6984 -> 4844 s, shuffle 47.65 -> 26.66 GB, spill 0.58 -> 0.00 GB, read 4.80 -> 3.90 GB, longest task 100 -> 28 s, peak JVM execution memory of a task 3510 -> 579 MB; with hot keys, at 1 GB of input CPU 1154 -> 914 s, shuffle 5.33 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.64 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 1015 -> 407 MB.

@@ -9,6 +9,7 @@ from complaintlens.functions import product_key
 from complaintlens.operators.asof import HOUR, events_so_far, nearest_events
 from complaintlens.operators.console import SERVED
 from complaintlens.operators.features import feature_averages, feature_report_from_averages
+from complaintlens.sources.store import stored
 
 
 def served_reports(replay: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def outdated_report_answers(requests: DataFrame, complaints: DataFrame, costs: D
     """
     keys = ["product_key", "month"]
     asked = complaints.join(requests.select(*keys).distinct(), keys, "left_semi")
-    now = feature_averages(asked)
+    now = stored(feature_averages(asked), "feature-averages")  # small, and needed for both answers
     times = requests.select(*keys, "requested_at").distinct().join(now.select(*keys, "feature"), keys)
     so_far = events_so_far(times, asked, [*keys, "feature"], "requested_at", "received_at", 24 * HOUR, ("rating", "response_time"))
     then = so_far.where("so_far > 0").select(

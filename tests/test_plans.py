@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from complaintlens.operators.asof import events_so_far
 from complaintlens.operators.cleaning import checked_lines
 from complaintlens.operators.restatements import month_end_restatements
-from complaintlens.plans import loading, reports
+from complaintlens.plans import console, loading, reports
 from complaintlens.sources import tables
 from complaintlens.streaming.feeds import latest_version
 
@@ -64,8 +64,6 @@ def test_windows_are_partitioned(spark, small_dir):
 
 
 def test_serving_aggregates_only_requested_groups(spark, small_dir):
-    from complaintlens.plans import console
-
     text = plan_text(console.serve_feature_requests(spark, small_dir))
     assert "LeftSemi" in text
 
@@ -89,6 +87,12 @@ def test_events_are_moved_once_to_be_counted(spark, small_dir):
     assert tree.split("Scan parquet")[0].split("Window", 1)[1].count("Exchange") == 1
 
 
+def test_answers_then_and_now_share_the_averages(spark, small_dir):
+    text = plan_text(console.outdated_report_answers(spark, small_dir))
+    scans = [line for line in text.splitlines() if line.startswith("Location") and "complaint_records" in line]
+    assert len(scans) == 2  # both of what had arrived, over one shuffle
+
+
 def test_lines_are_moved_before_versions_are_compared(spark, small_dir):
     complaints = tables.complaint_records(spark, small_dir)
     assert "Aggregate" not in before_first_shuffle(latest_version(complaints))
